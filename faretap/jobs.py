@@ -172,3 +172,184 @@ def attribute_halte_routes(spark: SparkSession, source_dir: str) -> DataFrame:
         read_input(spark, source_dir, "routes"),
     )
     return halte.select(ORDER_COLUMN, "shelter_name_var", "route_code", "route_name")
+
+
+# ---------------------------------------------------------------- audits
+
+
+def _raw(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    return read_input(spark, source_dir, "transaksi_halte" if feed == "halte" else "transaksi_bus")
+
+
+def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed: rows read, duplicates removed, rows loaded, customer taps."""
+    from faretap.operators import quality
+
+    return _both_feeds(lambda f: quality.row_count_audit(_raw(spark, source_dir, f), f))
+
+
+def duplicate_uuid_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed, each repeated uuid with copies, kept record and resend check."""
+    from faretap.operators import quality
+
+    return _both_feeds(lambda f: quality.duplicate_uuid_summary(_raw(spark, source_dir, f), f))
+
+
+def cross_feed_uuid_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """uuids kept in both feeds, which every report counts twice."""
+    from faretap.operators import quality
+
+    return quality.cross_feed_uuid_overlap(_raw(spark, source_dir, "halte"), _raw(spark, source_dir, "bus"))
+
+
+def lookup_key_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated and null join keys of the three lookups."""
+    from faretap.operators import quality
+
+    routes = read_input(spark, source_dir, "routes")
+    shelters = read_input(spark, source_dir, "shelter_corridor")
+    assignments = cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus"))
+    return (
+        quality.key_profile(routes, "routes", ["route_code"])
+        .unionByName(quality.key_profile(shelters, "shelter_corridor", ["shelter_name_var"]))
+        .unionByName(
+            quality.key_profile(assignments, "realisasi_bus", ["tanggal_realisasi", "bus_body_no"])
+        )
+    )
+
+
+def assignment_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buses with more than one assignment row on a day, with the routes."""
+    from faretap.operators import quality
+
+    return quality.assignment_conflicts(
+        cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus"))
+    )
+
+
+def unmatched_bus_taps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer bus taps without an assignment that day, per day and bus."""
+    from faretap.operators import quality
+
+    return quality.unmatched_bus_taps(
+        _customers(spark, source_dir, "bus"),
+        cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus")),
+    )
+
+
+def unknown_shelters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shelter names of customer station taps missing from the lookup."""
+    from faretap.operators import quality
+
+    return quality.unknown_shelters(
+        _customers(spark, source_dir, "halte"), read_input(spark, source_dir, "shelter_corridor")
+    )
+
+
+def card_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw card type spellings of kept rows and what they would merge to."""
+    from faretap.operators import quality
+
+    cols = ["card_type_var"]
+    kept = cleaned_feed(spark, source_dir, "halte").select(*cols).unionByName(
+        cleaned_feed(spark, source_dir, "bus").select(*cols)
+    )
+    return quality.card_type_variants(kept)
+
+
+def body_number_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw spellings of each standard body number in taps and assignments."""
+    from faretap.operators import quality
+
+    return quality.body_number_variants(
+        _raw(spark, source_dir, "bus"), read_input(spark, source_dir, "realisasi_bus")
+    )
+
+
+def validate_fact_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned fact values longer than their warehouse column."""
+    from faretap.operators import quality
+
+    return _both_feeds(
+        lambda f: quality.fact_length_violations(cleaned_feed(spark, source_dir, f), f)
+    )
+
+
+def bad_time_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered records whose tap time is missing or unparseable."""
+    from faretap.operators import quality
+
+    return _both_feeds(lambda f: quality.bad_time_rows(_raw(spark, source_dir, f), f))
+
+
+# ---------------------------------------------------------------- ridership
+
+
+def _customer_rows_both(spark: SparkSession, source_dir: str, cols: list[str]) -> DataFrame:
+    def one(feed: str) -> DataFrame:
+        return _customers(spark, source_dir, feed).withColumn("feed", F.lit(feed)).select(*cols)
+
+    return _both_feeds(one)
+
+
+def top_shelters_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten busiest shelters of each day by customer station taps."""
+    from faretap.operators import ridership
+
+    return ridership.top_shelters_daily(_customers(spark, source_dir, "halte"))
+
+
+def hourly_ridership_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer taps and revenue by feed, hour of day and gate direction."""
+    from faretap.operators import ridership
+
+    cols = ["feed", "waktu_transaksi", "gate_in_boo", "uuid", "fare_int"]
+    return ridership.hourly_profile(_customer_rows_both(spark, source_dir, cols))
+
+
+def card_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per card: taps, spend, active days, first and last tap."""
+    from faretap.operators import ridership
+
+    cols = ["card_number_var", "fare_int", "waktu_transaksi"]
+    return ridership.card_activity(_customer_rows_both(spark, source_dir, cols))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tap day and feed, customer taps that reached the back office late."""
+    from faretap.operators import ridership
+
+    cols = ["feed", "tanggal", "insert_on_dtm"]
+    return ridership.late_arrivals(_customer_rows_both(spark, source_dir, cols))
+
+
+def approx_distinct_cards_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct cards with customer taps per day, both feeds."""
+    from faretap.operators import ridership
+
+    taps = _customer_rows_both(spark, source_dir, ["tanggal", "card_number_var"])
+    return ridership.distinct_cards(taps.where(F.col("tanggal").isNotNull()), ["tanggal"])
+
+
+def approx_distinct_cards_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct cards per day and attributed route."""
+    from faretap.operators import ridership
+
+    routed = _routed(spark, source_dir, extra=["card_number_var"]).where(
+        F.col("tanggal").isNotNull() & F.col("gate_in_boo").isNotNull()
+    )
+    return ridership.distinct_cards(routed, ["tanggal", "route_code"])
+
+
+def approx_shelter_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shelters carrying at least one percent of customer station taps."""
+    from faretap.operators import ridership
+
+    return ridership.shelter_heavy_hitters(_customers(spark, source_dir, "halte"))
+
+
+def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the five inputs, failing on the first unreadable one."""
+    from faretap.sources.tables import input_row_counts
+
+    return input_row_counts(read_inputs(spark, source_dir))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from faretap.functions import standardize_body_number
 from faretap.operators.lookups import checked_broadcast, null_safe_equal
+from faretap.operators.sql_fragments import KEPT_FEEDS_SQL, service_day_sql
 from faretap.schemas import UNKNOWN_ROUTE
 
 
@@ -114,3 +115,24 @@ def routed_taps(
     bus = attribute_bus(bus_customers, assignments, routes, standardize_assignments)
     halte = attribute_halte(halte_customers, shelter_corridor, routes)
     return bus.select(*cols).unionByName(halte.select(*cols))
+
+
+# ---------------------------------------------------------------- SQL statements of the attribution
+
+ATTRIBUTE_BUS_ROUTES_SQL = f"""WITH {KEPT_FEEDS_SQL},
+assign AS (
+  SELECT {service_day_sql('tanggal_realisasi')} AS day, bus_body_no AS bus, rute_realisasi
+  FROM realisasi_bus
+)
+SELECT b.src_order, b.tanggal, b.no_body_var_std,
+       coalesce(r.route_code, 'UNKNOWN') AS route_code, coalesce(r.route_name, 'UNKNOWN') AS route_name
+FROM (SELECT * FROM bus_kept WHERE is_pelanggan) b
+LEFT JOIN assign a ON a.day IS NOT DISTINCT FROM b.tanggal AND a.bus IS NOT DISTINCT FROM b.no_body_var_std
+LEFT JOIN routes r ON r.route_code IS NOT DISTINCT FROM a.rute_realisasi"""
+
+ATTRIBUTE_HALTE_ROUTES_SQL = f"""WITH {KEPT_FEEDS_SQL}
+SELECT h.src_order, h.shelter_name_var,
+       coalesce(r.route_code, 'UNKNOWN') AS route_code, coalesce(r.route_name, 'UNKNOWN') AS route_name
+FROM (SELECT * FROM halte_kept WHERE is_pelanggan) h
+LEFT JOIN shelter_corridor s ON s.shelter_name_var IS NOT DISTINCT FROM h.shelter_name_var
+LEFT JOIN routes r ON r.route_code IS NOT DISTINCT FROM CAST(s.corridor_code AS VARCHAR)"""

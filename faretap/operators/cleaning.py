@@ -18,6 +18,13 @@ from faretap.functions import (
     standardize_body_number,
 )
 from faretap.operators.dedup import keep_first
+from faretap.operators.sql_fragments import (
+    KEPT_FEEDS_SQL,
+    body_number_sql,
+    customer_sql,
+    parse_time_sql,
+    service_day_sql,
+)
 from faretap.schemas import BUS_FACT_COLUMNS, HALTE_FACT_COLUMNS, ORDER_COLUMN
 
 
@@ -86,3 +93,33 @@ def customer_taps(halte_clean: DataFrame, bus_clean: DataFrame) -> DataFrame:
     halte = customer_rows(halte_clean).withColumn("feed", F.lit("halte")).select(*TAP_SHAPE)
     bus = customer_rows(bus_clean).withColumn("feed", F.lit("bus")).select(*TAP_SHAPE)
     return halte.unionByName(bus)
+
+
+# ---------------------------------------------------------------- SQL statements of the cleaning steps
+
+DEDUP_KEEP_FIRST_SQL = f"""WITH {KEPT_FEEDS_SQL}
+SELECT 'halte' AS feed, uuid, src_order FROM halte_kept
+UNION ALL SELECT 'bus', uuid, src_order FROM bus_kept"""
+
+FLAG_CUSTOMERS_SQL = f"""
+SELECT 'halte' AS feed, src_order, {customer_sql()} AS is_pelanggan FROM transaksi_halte
+UNION ALL SELECT 'bus', src_order, {customer_sql()} FROM transaksi_bus"""
+
+PARSE_TIMESTAMPS_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, src_order,
+       {parse_time_sql('waktu_transaksi')} AS waktu_transaksi,
+       {parse_time_sql('insert_on_dtm')} AS insert_on_dtm,
+       CAST({parse_time_sql('waktu_transaksi')} AS DATE) AS tanggal
+FROM transaksi_{feed}"""
+    for feed in ("halte", "bus")
+)
+
+PARSE_ASSIGNMENT_DATE_SQL = f"""
+SELECT {service_day_sql('tanggal_realisasi')} AS tanggal_realisasi, bus_body_no, rute_realisasi
+FROM realisasi_bus"""
+
+STANDARDIZE_BODY_NUMBERS_SQL = f"""
+SELECT src_order, no_body_var, {body_number_sql('no_body_var')} AS no_body_var_std
+FROM transaksi_bus"""
+
+CUSTOMER_TAPS_SQL = f"WITH {KEPT_FEEDS_SQL}\nSELECT * FROM taps"

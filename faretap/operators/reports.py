@@ -101,3 +101,20 @@ REPORT_ROUTE_STANDARDIZED_SQL = f"WITH {KEPT_FEEDS_SQL}, {routed_sql(True)}\n" +
     "routed", REPORT_KEYS["route"]
 )
 DAILY_TOTALS_SQL = f"WITH {KEPT_FEEDS_SQL}\n" + measure_sql("taps", ["tanggal", "gate_in_boo"])
+
+RECONCILE_REPORTS_SQL = f"""WITH {KEPT_FEEDS_SQL}, {routed_sql()},
+ct AS (SELECT tanggal, gate_in_boo, count(uuid) AS t, coalesce(sum(fare_int), 0) AS a FROM taps
+       WHERE tanggal IS NOT NULL AND card_type_var IS NOT NULL AND gate_in_boo IS NOT NULL GROUP BY 1, 2),
+fa AS (SELECT tanggal, gate_in_boo, count(uuid) AS t, coalesce(sum(fare_int), 0) AS a FROM taps
+       WHERE tanggal IS NOT NULL AND fare_int IS NOT NULL AND gate_in_boo IS NOT NULL GROUP BY 1, 2),
+ro AS (SELECT tanggal, gate_in_boo, count(uuid) AS t, coalesce(sum(fare_int), 0) AS a FROM routed
+       WHERE tanggal IS NOT NULL AND gate_in_boo IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT tanggal, gate_in_boo FROM ct UNION SELECT tanggal, gate_in_boo FROM fa UNION SELECT tanggal, gate_in_boo FROM ro)
+SELECT k.tanggal, k.gate_in_boo,
+       CAST(coalesce(ct.t, 0) AS BIGINT) AS card_type_taps, CAST(coalesce(ct.a, 0) AS BIGINT) AS card_type_amount,
+       CAST(coalesce(fa.t, 0) AS BIGINT) AS fare_taps, CAST(coalesce(fa.a, 0) AS BIGINT) AS fare_amount,
+       CAST(coalesce(ro.t, 0) AS BIGINT) AS route_taps, CAST(coalesce(ro.a, 0) AS BIGINT) AS route_amount,
+       coalesce(ct.t, 0) = coalesce(fa.t, 0) AND coalesce(fa.t, 0) = coalesce(ro.t, 0)
+       AND coalesce(ct.a, 0) = coalesce(fa.a, 0) AND coalesce(fa.a, 0) = coalesce(ro.a, 0) AS agree
+FROM k LEFT JOIN ct USING (tanggal, gate_in_boo) LEFT JOIN fa USING (tanggal, gate_in_boo)
+LEFT JOIN ro USING (tanggal, gate_in_boo) ORDER BY 1, 2"""
