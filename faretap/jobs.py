@@ -353,3 +353,171 @@ def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     from faretap.sources.tables import input_row_counts
 
     return input_row_counts(read_inputs(spark, source_dir))
+
+
+# ---------------------------------------------------------------- warehouse and publishing
+
+
+def _fresh_warehouse(spark: SparkSession):
+    from faretap.sinks.warehouse import Warehouse
+
+    return Warehouse.fresh(spark)
+
+
+def run_daily_etl(spark: SparkSession, source_dir: str, warehouse=None, csv_dir: str | None = None) -> DataFrame:
+    """Full daily refresh; returns rows written per target table.
+
+    Without arguments, tables go to a new database and CSV files to a new
+    folder under the shared work folder.
+    """
+    from faretap.plans.daily import run_daily_etl as run
+    from faretap.sinks.warehouse import new_run_dir
+
+    warehouse = warehouse or _fresh_warehouse(spark)
+    csv_dir = csv_dir or new_run_dir(spark, "reports")
+    return run(spark, source_dir, warehouse, csv_dir)
+
+
+def load_warehouse(spark: SparkSession, source_dir: str, warehouse=None, csv_dir: str | None = None) -> DataFrame:
+    """Store both cleaned feeds, then replace and publish each report."""
+    from faretap.plans.daily import clean_transactions as clean
+    from faretap.plans.daily import load_warehouse as load
+    from faretap.sinks.warehouse import new_run_dir
+
+    warehouse = warehouse or _fresh_warehouse(spark)
+    csv_dir = csv_dir or new_run_dir(spark, "reports")
+    return load(spark, clean(read_inputs(spark, source_dir)), warehouse, csv_dir)
+
+
+def replace_reports(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Replace each report table with freshly computed rows."""
+    from faretap.plans.daily import build_reports as build
+    from faretap.plans.daily import clean_transactions as clean
+    from faretap.plans.daily import written_rows
+    from faretap.schemas import REPORT_TABLES
+
+    warehouse = warehouse or _fresh_warehouse(spark)
+    c = clean(read_inputs(spark, source_dir))
+    for name, rows in build(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor).items():
+        warehouse.replace_report(name, rows)
+    return written_rows(warehouse, list(REPORT_TABLES.values()), label="table_name")
+
+
+def csv_report_sink(spark: SparkSession, source_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Write report_<name>.csv for each report; returns every written line."""
+    from faretap.plans.daily import build_reports as build
+    from faretap.plans.daily import clean_transactions as clean
+    from faretap.sinks.csv_report import report_lines, write_lines_file
+    from faretap.sinks.warehouse import new_run_dir
+
+    csv_dir = csv_dir or new_run_dir(spark, "reports")
+    c = clean(read_inputs(spark, source_dir))
+    out = None
+    for name, rows in build(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor).items():
+        lines = report_lines(name, rows)
+        write_lines_file(spark, lines, csv_dir, f"report_{name}.csv")
+        out = lines if out is None else out.unionByName(lines)
+    return out
+
+
+def _store_facts(spark: SparkSession, source_dir: str, feed: str, warehouse=None) -> DataFrame:
+    warehouse = warehouse or _fresh_warehouse(spark)
+    warehouse.create_fact_table(feed)
+    warehouse.append_facts(feed, cleaned_feed(spark, source_dir, feed))
+    return warehouse.facts(feed)
+
+
+def store_halte_facts(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Store the cleaned station feed as the halte fact table; returns it."""
+    return _store_facts(spark, source_dir, "halte", warehouse)
+
+
+def store_bus_facts(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Store the cleaned on-board feed as the bus fact table; returns it."""
+    return _store_facts(spark, source_dir, "bus", warehouse)
+
+
+def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both cleaned feeds in one table (feed column added, body number null
+    for station taps), after checking every assignment day parses."""
+    from faretap.plans.daily import clean_transactions as clean
+
+    inputs = read_inputs(spark, source_dir)
+    cleaning.check_assignments(inputs.realisasi_bus)
+    c = clean(inputs)
+    return c.halte.withColumn("feed", F.lit("halte")).unionByName(
+        c.bus.withColumn("feed", F.lit("bus")), allowMissingColumns=True
+    )
+
+
+def build_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three reports in one long table, one ``report`` value each."""
+    from faretap.plans.daily import build_reports as build
+    from faretap.plans.daily import clean_transactions as clean
+
+    c = clean(read_inputs(spark, source_dir))
+    built = build(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor)
+    out = None
+    for name, rows in built.items():
+        part = rows.withColumn("report", F.lit(name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select(
+        "report", "tanggal", "card_type_var", "route_code", "route_name", "tarif", "gate_in_boo",
+        "jumlah_pelanggan", "total_amount",
+    )
+
+
+# ---------------------------------------------------------------- incremental loads
+
+
+def _lookups(spark: SparkSession, source_dir: str):
+    return (
+        cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus")),
+        read_input(spark, source_dir, "routes"),
+        read_input(spark, source_dir, "shelter_corridor"),
+    )
+
+
+def incremental_fact_merge(spark: SparkSession, source_dir: str, batches: int = 4, warehouse=None) -> DataFrame:
+    """Merge each feed into the fact tables as ``batches`` consecutive
+    deliveries; returns the stored (feed, uuid, src_order)."""
+    from faretap.plans import incremental
+
+    warehouse = warehouse or _fresh_warehouse(spark)
+    feeds = {f: _raw(spark, source_dir, f) for f in ("halte", "bus")}
+    incremental.apply_deliveries(spark, warehouse, feeds, batches)
+    return incremental.stored_keys(warehouse)
+
+
+def incremental_report_refresh(spark: SparkSession, source_dir: str, batches: int = 4, warehouse=None) -> DataFrame:
+    """Merge deliveries and rebuild only the report days each one touches;
+    returns the card-type report table after the last delivery."""
+    from faretap.plans import incremental
+
+    warehouse = warehouse or _fresh_warehouse(spark)
+    feeds = {f: _raw(spark, source_dir, f) for f in ("halte", "bus")}
+    incremental.apply_deliveries(spark, warehouse, feeds, batches, lookups=_lookups(spark, source_dir))
+    return warehouse.report("card_type")
+
+
+def rebuild_report_days(spark: SparkSession, source_dir: str, first_day=None, last_day=None,
+                        warehouse=None) -> DataFrame:
+    """Store the facts, then rebuild the reports for tap days in
+    [first_day, last_day] (by default every tap day in the feeds); returns
+    the recomputed card-type rows."""
+    from faretap.plans import incremental
+
+    warehouse = warehouse or _fresh_warehouse(spark)
+    for feed in ("halte", "bus"):
+        if not warehouse.exists(f"dummy_transaksi_{feed}"):
+            warehouse.create_fact_table(feed)
+            warehouse.append_facts(feed, cleaned_feed(spark, source_dir, feed))
+    if first_day is None or last_day is None:
+        span = _customer_taps(spark, source_dir).agg(F.min("tanggal"), F.max("tanggal")).first()
+        first_day = first_day or span[0]
+        last_day = last_day or span[1]
+    if first_day is None:
+        return spark.createDataFrame([], "tanggal date, card_type_var string, gate_in_boo boolean, "
+                                         "jumlah_pelanggan bigint, total_amount bigint")
+    incremental.rebuild_report_days(warehouse, first_day, last_day, *_lookups(spark, source_dir))
+    return warehouse.report("card_type").where(F.col("tanggal").between(F.lit(first_day), F.lit(last_day)))
