@@ -521,3 +521,27 @@ def rebuild_report_days(spark: SparkSession, source_dir: str, first_day=None, la
                                          "jumlah_pelanggan bigint, total_amount bigint")
     incremental.rebuild_report_days(warehouse, first_day, last_day, *_lookups(spark, source_dir))
     return warehouse.report("card_type").where(F.col("tanggal").between(F.lit(first_day), F.lit(last_day)))
+
+
+# ---------------------------------------------------------------- delivered CSV extracts
+
+
+def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed tap rows of every readable data line of the delivered extracts."""
+    from faretap.sources import extracts
+
+    return extracts.scan_extracts(read_input(spark, source_dir, "feed_lines"))
+
+
+def csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data lines of the delivered extracts that cannot be read, with reason."""
+    from faretap.sources import extracts
+
+    return extracts.rejected_lines(read_input(spark, source_dir, "feed_lines"))
+
+
+def feed_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each extract file's header checked against its feed's column list."""
+    from faretap.sources import extracts
+
+    return extracts.header_check(read_input(spark, source_dir, "feed_lines"))

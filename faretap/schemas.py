@@ -35,6 +35,7 @@ FEED_COLUMNS = {"halte": HALTE_COLUMNS, "bus": BUS_COLUMNS}
 # Types of the raw feed columns; anything not listed is text.
 RAW_TYPES = {
     "src_order": "bigint",
+    "line_no": "bigint",
     "balance_before_int": "int",
     "fare_int": "int",
     "balance_after_int": "int",
@@ -113,6 +114,7 @@ INPUT_COLUMNS = {
     **LOOKUP_COLUMNS,
     "transaksi_halte": [ORDER_COLUMN] + HALTE_COLUMNS,
     "transaksi_bus": [ORDER_COLUMN] + BUS_COLUMNS,
+    "feed_lines": ["file_name", "line_no", "line"],
 }
 INPUT_NAMES = ["routes", "shelter_corridor", "realisasi_bus", "transaksi_halte", "transaksi_bus"]
 FEED_INPUTS = {"halte": "transaksi_halte", "bus": "transaksi_bus"}
