@@ -545,3 +545,75 @@ def feed_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
     from faretap.sources import extracts
 
     return extracts.header_check(read_input(spark, source_dir, "feed_lines"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _ingest(spark: SparkSession, source_dir: str, warehouse, on_days=None, feeds=("halte", "bus")):
+    from faretap.sinks.warehouse import new_run_dir
+    from faretap.streaming import ingest
+
+    query = ingest.start_tap_ingest(
+        spark, source_dir, warehouse, new_run_dir(spark, "stream-checkpoint"), on_days=on_days, feeds=feeds
+    )
+    ingest.run_to_end(query)
+    warehouse.refresh()
+
+
+def stream_tap_ingest(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Stream both feeds into the fact tables, one row per uuid and feed;
+    returns the stored (feed, uuid, src_order)."""
+    from faretap.plans import incremental
+
+    warehouse = warehouse or _fresh_warehouse(spark)
+    _ingest(spark, source_dir, warehouse)
+    return incremental.stored_keys(warehouse)
+
+
+def _stream_reports(spark: SparkSession, source_dir: str, report: str, warehouse=None) -> DataFrame:
+    from faretap.streaming import ingest
+
+    warehouse = warehouse or _fresh_warehouse(spark)
+    _ingest(spark, source_dir, warehouse, ingest.report_refresher(*_lookups(spark, source_dir)))
+    if not warehouse.exists(f"report_{report}"):
+        warehouse.create_report_table(report)
+    return warehouse.report(report)
+
+
+def stream_report_card_type(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Card-type report kept current by the tap stream; returns the table."""
+    return _stream_reports(spark, source_dir, "card_type", warehouse)
+
+
+def stream_report_fare(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Fare report kept current by the tap stream; returns the table."""
+    return _stream_reports(spark, source_dir, "fare", warehouse)
+
+
+def stream_report_route(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Route report kept current by the tap stream; returns the table."""
+    return _stream_reports(spark, source_dir, "route", warehouse)
+
+
+def stream_shelter_hourly_load(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Hourly customer taps per shelter kept current by the station stream."""
+    from faretap.streaming import ingest
+
+    warehouse = warehouse or _fresh_warehouse(spark)
+    ingest.create_hourly_table(warehouse)
+    _ingest(spark, source_dir, warehouse, ingest.hourly_refresher(), feeds=("halte",))
+    return spark.table(warehouse.table(ingest.HOURLY_TABLE)).select("window_start", "shelter_name_var", "taps")
+
+
+def stream_validation_quarantine(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Check every streamed tap record; failing rows go to a quarantine table."""
+    from faretap.sinks.warehouse import new_run_dir
+    from faretap.streaming import ingest
+
+    quarantine_dir = quarantine_dir or new_run_dir(spark, "quarantine")
+    query = ingest.start_validation_quarantine(
+        spark, source_dir, quarantine_dir, new_run_dir(spark, "stream-checkpoint")
+    )
+    ingest.run_to_end(query)
+    return spark.read.parquet(quarantine_dir).select("feed", ORDER_COLUMN, "reasons")

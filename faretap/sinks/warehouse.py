@@ -87,6 +87,19 @@ class Warehouse:
         name = f"{label}_{_uuid.uuid4().hex[:12]}"
         return cls(spark, name, location=f"{shared_dir(spark)}/{name}.db")
 
+    def bound_to(self, spark: SparkSession) -> "Warehouse":
+        """The same database seen through another session, such as the one a
+        streaming micro-batch runs in; each session caches table listings."""
+        other = object.__new__(Warehouse)
+        other.spark = spark
+        other.database = self.database
+        return other
+
+    def refresh(self) -> None:
+        """Drop this session's cached listings of every table in the database."""
+        for t in self.spark.catalog.listTables(self.database):
+            self.spark.catalog.refreshTable(f"{self.database}.{t.name}")
+
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
