@@ -156,20 +156,24 @@ def customer_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attribute_bus_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each kept customer bus tap with the route its bus ran that day."""
+    from faretap.operators.lookups import checked_broadcast
+
     bus = attribution.attribute_bus(
         _customers(spark, source_dir, "bus"),
         cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus")),
-        read_input(spark, source_dir, "routes"),
+        checked_broadcast(read_input(spark, source_dir, "routes")),
     )
     return bus.select(ORDER_COLUMN, "tanggal", "no_body_var_std", "route_code", "route_name")
 
 
 def attribute_halte_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each kept customer station tap with its shelter corridor's route."""
+    from faretap.operators.lookups import checked_broadcast
+
     halte = attribution.attribute_halte(
         _customers(spark, source_dir, "halte"),
         read_input(spark, source_dir, "shelter_corridor"),
-        read_input(spark, source_dir, "routes"),
+        checked_broadcast(read_input(spark, source_dir, "routes")),
     )
     return halte.select(ORDER_COLUMN, "shelter_name_var", "route_code", "route_name")
 

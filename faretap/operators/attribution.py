@@ -9,6 +9,13 @@ UNKNOWN; route code and name are filled each on its own.
 The lookups are joined to each other first (they are small), so each feed is
 joined once. Repeated assignments for one bus and day are kept on purpose:
 each assignment row yields its own tap row, exactly as a plain left join does.
+
+Broadcasts: the route master and the shelter lookup are fixed-size tables;
+each is counted once (bounded) and broadcast only under the limit. The
+assignments grow with the fleet, so their join carries no hint: Spark
+broadcasts it when its statistics, or at run time its measured shuffle size,
+fall under the broadcast threshold, and otherwise runs a sort-merge join whose
+skewed keys (a very busy bus, or null body numbers) adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -17,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretap.functions import standardize_body_number
-from faretap.operators.lookups import checked_broadcast, null_safe_equal
+from faretap.operators.lookups import checked_broadcast, is_bounded, null_safe_equal
 from faretap.operators.sql_fragments import KEPT_FEEDS_SQL, service_day_sql
 from faretap.schemas import UNKNOWN_ROUTE
 
@@ -38,7 +45,8 @@ def assignment_routes(
 
     ``assignments`` has parsed service days. By default the raw body number is
     the bus key; with ``standardize_assignments`` it is standardised too, so
-    raw spellings on the assignment side can match the taps.
+    raw spellings on the assignment side can match the taps. ``routes`` should
+    already carry its broadcast decision (see :func:`checked_broadcast`).
     """
     body = F.col("bus_body_no")
     key = standardize_body_number(body) if standardize_assignments else body
@@ -47,7 +55,7 @@ def assignment_routes(
         key.alias("_bus"),
         F.col("rute_realisasi").alias("_route"),
     )
-    r = checked_broadcast(routes.select("route_code", "route_name"))
+    r = routes.select("route_code", "route_name")
     return a.join(r, null_safe_equal(a["_route"], r["route_code"]), "left").select(
         "_day", "_bus", "route_code", "route_name"
     )
@@ -61,7 +69,7 @@ def attribute_bus(
 ) -> DataFrame:
     """Customer bus taps (with ``tanggal`` and ``no_body_var_std``) joined to
     the route their bus ran that day; unmatched taps get UNKNOWN."""
-    lookup = checked_broadcast(assignment_routes(assignments, routes, standardize_assignments))
+    lookup = assignment_routes(assignments, routes, standardize_assignments)
     joined = bus_customers.join(
         lookup,
         null_safe_equal(bus_customers["tanggal"], lookup["_day"])
@@ -78,7 +86,7 @@ def shelter_routes(shelter_corridor: DataFrame, routes: DataFrame) -> DataFrame:
         F.col("shelter_name_var").alias("_shelter"),
         F.col("corridor_code").cast("string").alias("_corridor"),
     )
-    r = checked_broadcast(routes.select(F.col("route_code").cast("string"), "route_name"))
+    r = routes.select(F.col("route_code").cast("string"), "route_name")
     return s.join(r, null_safe_equal(s["_corridor"], r["route_code"]), "left").select(
         "_shelter", "route_code", "route_name"
     )
@@ -88,8 +96,11 @@ def attribute_halte(
     halte_customers: DataFrame, shelter_corridor: DataFrame, routes: DataFrame
 ) -> DataFrame:
     """Customer station taps joined to their shelter's corridor route by exact
-    shelter name; unmatched taps get UNKNOWN."""
-    lookup = checked_broadcast(shelter_routes(shelter_corridor, routes))
+    shelter name; unmatched taps get UNKNOWN. The shelter lookup is checked
+    and broadcast here; pass ``routes`` already checked."""
+    lookup = shelter_routes(shelter_corridor, routes)
+    if is_bounded(shelter_corridor):
+        lookup = F.broadcast(lookup)
     joined = halte_customers.join(
         lookup,
         null_safe_equal(halte_customers["shelter_name_var"], lookup["_shelter"]),
@@ -112,6 +123,7 @@ def routed_taps(
 ) -> DataFrame:
     """Union of route-attributed bus and station customer taps."""
     cols = ROUTED_SHAPE + (extra or [])
+    routes = checked_broadcast(routes)
     bus = attribute_bus(bus_customers, assignments, routes, standardize_assignments)
     halte = attribute_halte(halte_customers, shelter_corridor, routes)
     return bus.select(*cols).unionByName(halte.select(*cols))

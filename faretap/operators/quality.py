@@ -148,10 +148,10 @@ def unmatched_bus_taps(bus_customers: DataFrame, assignments: DataFrame) -> Data
     standard body number, and whether standardising the assignments would
     match them."""
     taps = bus_customers.where(F.col("tanggal").isNotNull())
-    raw_keys = checked_broadcast(
-        assignments.select(F.col("tanggal_realisasi").alias("_day"), F.col("bus_body_no").alias("_bus"))
-        .distinct()
-    )
+    # Assignment keys grow with the fleet: no hint, Spark picks the join.
+    raw_keys = assignments.select(
+        F.col("tanggal_realisasi").alias("_day"), F.col("bus_body_no").alias("_bus")
+    ).distinct()
     unmatched = taps.join(
         raw_keys,
         null_safe_equal(taps["tanggal"], raw_keys["_day"])
@@ -162,7 +162,7 @@ def unmatched_bus_taps(bus_customers: DataFrame, assignments: DataFrame) -> Data
         F.count(F.lit(1)).cast("bigint").alias("taps"),
         F.coalesce(F.sum("fare_int"), F.lit(0)).cast("bigint").alias("amount"),
     )
-    std_keys = checked_broadcast(
+    std_keys = (
         assignments.select(
             F.col("tanggal_realisasi").alias("_day"),
             standardize_body_number("bus_body_no").alias("_bus"),
