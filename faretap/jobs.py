@@ -621,3 +621,77 @@ def stream_validation_quarantine(spark: SparkSession, source_dir: str, quarantin
     )
     ingest.run_to_end(query)
     return spark.read.parquet(quarantine_dir).select("feed", ORDER_COLUMN, "reasons")
+
+
+# ---------------------------------------------------------------- journeys and planning
+
+
+def _card_taps(spark: SparkSession, source_dir: str) -> DataFrame:
+    from faretap.operators import journeys
+
+    return journeys.card_taps(
+        _customers(spark, source_dir, "halte"),
+        _customers(spark, source_dir, "bus"),
+        read_input(spark, source_dir, "shelter_corridor"),
+    )
+
+
+def card_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each card's tap-in paired with its next tap when that is a tap-out:
+    origin, destination, duration and fare."""
+    from faretap.operators import journeys
+
+    return journeys.pair_journeys(_card_taps(spark, source_dir))
+
+
+def od_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily journey counts between places and between corridors."""
+    from faretap.operators import journeys
+
+    return journeys.od_matrix(journeys.pair_journeys(_card_taps(spark, source_dir)))
+
+
+def trip_chaining(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A card's successive journeys chained into trips with transfers."""
+    from faretap.operators import journeys
+
+    return journeys.chain_trips(journeys.pair_journeys(_card_taps(spark, source_dir)))
+
+
+def shelter_load_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shelter-days scored against the shelter's usual day; ``anomaly`` flags
+    strong departures."""
+    from faretap.operators import planning
+
+    return planning.load_anomalies(planning.shelter_day_counts(_customers(spark, source_dir, "halte")))
+
+
+def forecast_daily_ridership(spark: SparkSession, source_dir: str, last_day=None, horizon: int = 7) -> DataFrame:
+    """Taps per day, route and gate forecast for the ``horizon`` days after the
+    last day of the route report (or after ``last_day``)."""
+    from faretap.operators import planning
+
+    history = report_route(spark, source_dir)
+    if last_day is None:
+        last_day = history.agg(F.max("tanggal")).first()[0]
+    if last_day is None:
+        return spark.createDataFrame([], "tanggal date, route_code string, route_name string, "
+                                         "gate_in_boo boolean, forecast_taps double, basis_days int")
+    return planning.forecast_ridership(history, last_day, horizon)
+
+
+def impute_bus_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted routes of customer bus taps whose bus has no assignment that day."""
+    from faretap.operators import planning
+    from faretap.operators.lookups import checked_broadcast
+
+    routes = checked_broadcast(read_input(spark, source_dir, "routes"))
+    halte = attribution.attribute_halte(
+        _customers(spark, source_dir, "halte"), read_input(spark, source_dir, "shelter_corridor"), routes
+    )
+    return planning.impute_bus_routes(
+        _customers(spark, source_dir, "bus"),
+        cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus")),
+        routes,
+        halte,
+    )
