@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretap.operators import attribution, cleaning, reports
+from faretap.operators.sql_fragments import KEPT_FEEDS_SQL
 from faretap.schemas import FACT_TABLES, REPORT_TABLES
 from faretap.sinks.csv_report import write_report_csv
 from faretap.sinks.warehouse import Warehouse
@@ -141,3 +142,46 @@ def run_daily_etl(
     for report in REPORT_TABLES:
         warehouse.create_report_table(report)
     return load_warehouse(spark, cleaned, warehouse, csv_dir)
+
+
+# ---------------------------------------------------------------- SQL statements of the refresh
+
+
+def _count_sql(label: str, source: str) -> str:
+    return f"SELECT '{label}' AS target, count(*) AS rows FROM ({source})"
+
+
+_REPORT_SOURCES = {
+    "report_card_type": reports.REPORT_CARD_TYPE_SQL,
+    "report_route": reports.REPORT_ROUTE_SQL,
+    "report_fare": reports.REPORT_FARE_SQL,
+}
+_FACT_COUNTS = [
+    "SELECT 'dummy_transaksi_halte' AS target, count(*) AS rows FROM (SELECT DISTINCT uuid FROM transaksi_halte)",
+    "SELECT 'dummy_transaksi_bus', count(*) FROM (SELECT DISTINCT uuid FROM transaksi_bus)",
+]
+# Rows each refresh target holds afterwards: one per distinct uuid of each
+# feed (null counting once), and the rows of each report.
+RUN_DAILY_ETL_SQL = " UNION ALL ".join(
+    _FACT_COUNTS + [_count_sql(name, sql) for name, sql in _REPORT_SOURCES.items()]
+)
+LOAD_WAREHOUSE_SQL = RUN_DAILY_ETL_SQL
+REPLACE_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})" for name, sql in _REPORT_SOURCES.items()
+)
+EXTRACT_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS source, count(*) AS rows FROM {name}"
+    for name in ["routes", "shelter_corridor", "realisasi_bus", "transaksi_halte", "transaksi_bus"]
+)
+
+
+def _facts_sql(feed: str) -> str:
+    from faretap.schemas import BUS_FACT_COLUMNS, HALTE_FACT_COLUMNS
+
+    cols = HALTE_FACT_COLUMNS if feed == "halte" else BUS_FACT_COLUMNS
+    rename = {"waktu_transaksi": "waktu_ts AS waktu_transaksi", "insert_on_dtm": "insert_ts AS insert_on_dtm"}
+    return f"WITH {KEPT_FEEDS_SQL}\nSELECT " + ", ".join(rename.get(c, c) for c in cols) + f" FROM {feed}_kept"
+
+
+STORE_HALTE_FACTS_SQL = _facts_sql("halte")
+STORE_BUS_FACTS_SQL = _facts_sql("bus")
