@@ -93,9 +93,10 @@ def _bound(fields: Column, header: Column, name: str) -> Column:
     return F.get(fields, F.array_position(header, F.lit(name)).cast("int") - 1)
 
 
-def parsed_lines(feed_lines: DataFrame) -> DataFrame:
+def parsed_lines(feed_lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Every data line with its fields bound by header name (as text), the
-    typed values, and the reject reason (null for a good line)."""
+    typed values, and the reject reason (null for a good line). ``extra``
+    names more header columns to carry as text."""
     lines = clean_lines(feed_lines)
     hdr = checked_broadcast(headers(lines), HEADER_BROADCAST_MAX)
     data = lines.where(F.col("line_no") > 1).join(hdr, "file_name")
@@ -123,7 +124,8 @@ def parsed_lines(feed_lines: DataFrame) -> DataFrame:
         .when(bad_boolean, F.lit("bad_boolean"))
     )
     cols = [typed.get(c, raw[c]).alias(c) for c in SCAN_COLUMNS]
-    return data.select("file_name", "line_no", "feed", *cols, reason.alias("reason"))
+    more = [_bound(F.col("fields"), F.col("header"), c).alias(c) for c in (extra or [])]
+    return data.select("file_name", "line_no", "feed", *cols, *more, reason.alias("reason"))
 
 
 def scan_extracts(feed_lines: DataFrame) -> DataFrame:
