@@ -22,13 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faretap.operators.lookups import checked_broadcast
 from faretap.schemas import FEED_INPUTS, INPUT_COLUMNS, NULL_TOKENS, ORDER_COLUMN, RAW_TYPES
 from faretap.sources.extracts import parsed_lines
 
-# Files (and splits) up to this many are joined back to their lines by broadcast.
-SPLITS_BROADCAST_MAX = 1_000_000
-
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line) of every line of the text files at ``path``.
@@ -43,10 +39,9 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = checked_broadcast(
-        splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))),
-        SPLITS_BROADCAST_MAX,
-    )
+    # One row per split; it is derived from a full scan, so instead of a
+    # counted broadcast the join is left to adaptive execution.
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return raw.join(splits, ["_path", "_block"]).select(
         F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
         (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).cast("bigint").alias("line_no"),
@@ -58,11 +53,8 @@ def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A tap feed from headered CSV files, columns bound by each file's header."""
     lines = numbered_lines(spark, path)
     rows = parsed_lines(lines, extra=[ORDER_COLUMN]).where(F.col("reason").isNull())
-    files = checked_broadcast(
-        lines.select("file_name").distinct().withColumn(
-            "_file_rank", F.dense_rank().over(Window.orderBy("file_name")).cast("bigint")
-        ),
-        SPLITS_BROADCAST_MAX,
+    files = lines.select("file_name").distinct().withColumn(
+        "_file_rank", F.dense_rank().over(Window.orderBy("file_name")).cast("bigint")
     )
     derived = F.shiftleft(F.col("_file_rank"), 32) + F.col("line_no")
     rows = rows.join(files, "file_name").withColumn(

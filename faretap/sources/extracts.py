@@ -28,7 +28,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretap.operators.lookups import checked_broadcast
 from faretap.schemas import (
     BOOLEAN_COLUMNS,
     DECIMAL_COLUMNS,
@@ -55,9 +54,6 @@ SCAN_TYPES = {
     **{c: "boolean" for c in BOOLEAN_COLUMNS},
 }
 
-# Files (headers) up to this many are joined to their lines by broadcast.
-HEADER_BROADCAST_MAX = 100_000
-
 
 def clean_lines(feed_lines: DataFrame) -> DataFrame:
     """Lines without their final CR, empty lines removed."""
@@ -98,7 +94,10 @@ def parsed_lines(feed_lines: DataFrame, extra: list[str] | None = None) -> DataF
     typed values, and the reject reason (null for a good line). ``extra``
     names more header columns to carry as text."""
     lines = clean_lines(feed_lines)
-    hdr = checked_broadcast(headers(lines), HEADER_BROADCAST_MAX)
+    # One header per file, derived from the whole line table: counting it up
+    # front would cost a full extra scan, so the join carries no hint and
+    # adaptive execution broadcasts it once its measured size is known.
+    hdr = headers(lines)
     data = lines.where(F.col("line_no") > 1).join(hdr, "file_name")
     data = data.withColumn("fields", split_fields(F.col("text")))
     raw = {c: _bound(F.col("fields"), F.col("header"), c) for c in SCAN_COLUMNS}
