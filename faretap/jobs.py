@@ -695,3 +695,93 @@ def impute_bus_route(spark: SparkSession, source_dir: str) -> DataFrame:
         routes,
         halte,
     )
+
+
+# ---------------------------------------------------------------- single steps of the refresh
+
+
+def create_tables(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Check the inputs, then drop and recreate the five empty warehouse
+    tables; returns their columns and declared types."""
+    from faretap.plans.daily import validate_inputs
+    from faretap.schemas import FACT_TABLES, REPORT_TABLES
+
+    validate_inputs(read_inputs(spark, source_dir))
+    warehouse = warehouse or _fresh_warehouse(spark)
+    for feed in ("halte", "bus"):
+        warehouse.create_fact_table(feed)
+    for report in REPORT_TABLES:
+        warehouse.create_report_table(report)
+    rows = []
+    for t in list(FACT_TABLES.values()) + list(REPORT_TABLES.values()):
+        for i, c in enumerate(spark.catalog.listColumns(t, warehouse.database)):
+            rows.append((t, i + 1, c.name, c.dataType))
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+def append_transactions(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Append both cleaned feeds, customers or not, to fresh fact tables;
+    returns the rows each table holds."""
+    from faretap.plans.daily import written_rows
+    from faretap.schemas import FACT_TABLES
+
+    warehouse = warehouse or _fresh_warehouse(spark)
+    for feed in ("halte", "bus"):
+        warehouse.create_fact_table(feed)
+        warehouse.append_facts(feed, cleaned_feed(spark, source_dir, feed))
+    return written_rows(warehouse, list(FACT_TABLES.values()))
+
+
+def filter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept records of both feeds that are customer taps."""
+    return _both_feeds(
+        lambda f: _customers(spark, source_dir, f).select(F.lit(f).alias("feed"), ORDER_COLUMN, "uuid")
+    )
+
+
+def project_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both cleaned feeds in their stored column order, tagged by feed."""
+    from faretap.schemas import BUS_FACT_COLUMNS, HALTE_FACT_COLUMNS
+
+    halte = cleaned_feed(spark, source_dir, "halte").select(*HALTE_FACT_COLUMNS).withColumn("feed", F.lit("halte"))
+    bus = cleaned_feed(spark, source_dir, "bus").select(*BUS_FACT_COLUMNS).withColumn("feed", F.lit("bus"))
+    return halte.unionByName(bus, allowMissingColumns=True)
+
+
+def project_common(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer taps of both feeds narrowed to the shape the card-type and
+    fare reports aggregate."""
+    cols = ["feed", "tanggal", "card_type_var", "fare_int", "gate_in_boo", "uuid"]
+    return _customer_taps(spark, source_dir).select(*cols)
+
+
+def join_halte_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer station taps with their shelter's corridor, as text, under
+    the name ``route_code_shelter``; null when the shelter is unknown."""
+    from faretap.operators.lookups import checked_broadcast, null_safe_equal
+
+    taps = _customers(spark, source_dir, "halte")
+    shelters = checked_broadcast(read_input(spark, source_dir, "shelter_corridor").select(
+        F.col("shelter_name_var").alias("_s"), F.col("corridor_code").cast("string").alias("route_code_shelter")))
+    return taps.join(shelters, null_safe_equal(taps["shelter_name_var"], shelters["_s"]), "left").select(
+        ORDER_COLUMN, "shelter_name_var", "route_code_shelter")
+
+
+def join_bus_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer bus taps with the route code their bus ran that day (raw
+    assignment body numbers); one row per matching assignment."""
+    from faretap.operators.lookups import null_safe_equal
+
+    taps = _customers(spark, source_dir, "bus")
+    a = cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus"))
+    return taps.join(
+        a,
+        null_safe_equal(taps["tanggal"], a["tanggal_realisasi"]) & null_safe_equal(taps["no_body_var_std"], a["bus_body_no"]),
+        "left",
+    ).select(ORDER_COLUMN, "tanggal", "no_body_var_std", "rute_realisasi")
+
+
+def fill_unknown_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Route-attributed customer taps of both feeds, with a missing route code
+    or name filled as UNKNOWN; the rows the route report aggregates."""
+    return _routed(spark, source_dir)

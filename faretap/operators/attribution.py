@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from faretap.functions import standardize_body_number
 from faretap.operators.lookups import checked_broadcast, is_bounded, null_safe_equal
-from faretap.operators.sql_fragments import KEPT_FEEDS_SQL, service_day_sql
+from faretap.operators.sql_fragments import KEPT_FEEDS_SQL, routed_sql, service_day_sql
 from faretap.schemas import UNKNOWN_ROUTE
 
 
@@ -148,3 +148,20 @@ SELECT h.src_order, h.shelter_name_var,
 FROM (SELECT * FROM halte_kept WHERE is_pelanggan) h
 LEFT JOIN shelter_corridor s ON s.shelter_name_var IS NOT DISTINCT FROM h.shelter_name_var
 LEFT JOIN routes r ON r.route_code IS NOT DISTINCT FROM CAST(s.corridor_code AS VARCHAR)"""
+
+JOIN_BUS_ASSIGNMENT_SQL = f"""WITH {KEPT_FEEDS_SQL},
+assign AS (
+  SELECT {service_day_sql('tanggal_realisasi')} AS day, bus_body_no AS bus, rute_realisasi
+  FROM realisasi_bus
+)
+SELECT b.src_order, b.tanggal, b.no_body_var_std, a.rute_realisasi
+FROM (SELECT * FROM bus_kept WHERE is_pelanggan) b
+LEFT JOIN assign a ON a.day IS NOT DISTINCT FROM b.tanggal AND a.bus IS NOT DISTINCT FROM b.no_body_var_std"""
+
+JOIN_HALTE_CORRIDOR_SQL = f"""WITH {KEPT_FEEDS_SQL}
+SELECT h.src_order, h.shelter_name_var, CAST(s.corridor_code AS VARCHAR) AS route_code_shelter
+FROM (SELECT * FROM halte_kept WHERE is_pelanggan) h
+LEFT JOIN shelter_corridor s ON s.shelter_name_var IS NOT DISTINCT FROM h.shelter_name_var"""
+
+FILL_UNKNOWN_ROUTE_SQL = f"""WITH {KEPT_FEEDS_SQL}, {routed_sql()}
+SELECT tanggal, route_code, route_name, gate_in_boo, fare_int, uuid FROM routed"""

@@ -123,3 +123,9 @@ SELECT src_order, no_body_var, {body_number_sql('no_body_var')} AS no_body_var_s
 FROM transaksi_bus"""
 
 CUSTOMER_TAPS_SQL = f"WITH {KEPT_FEEDS_SQL}\nSELECT * FROM taps"
+
+FILTER_CUSTOMERS_SQL = f"""WITH {KEPT_FEEDS_SQL}
+SELECT 'halte' AS feed, src_order, uuid FROM halte_kept WHERE is_pelanggan
+UNION ALL SELECT 'bus', src_order, uuid FROM bus_kept WHERE is_pelanggan"""
+
+PROJECT_COMMON_SQL = f"WITH {KEPT_FEEDS_SQL}\nSELECT feed, tanggal, card_type_var, fare_int, gate_in_boo, uuid FROM taps"

@@ -185,3 +185,22 @@ def _facts_sql(feed: str) -> str:
 
 STORE_HALTE_FACTS_SQL = _facts_sql("halte")
 STORE_BUS_FACTS_SQL = _facts_sql("bus")
+
+APPEND_TRANSACTIONS_SQL = " UNION ALL ".join(_FACT_COUNTS)
+
+
+def _project_sql() -> str:
+    from faretap.schemas import BUS_FACT_COLUMNS, HALTE_FACT_COLUMNS
+
+    rename = {"waktu_transaksi": "waktu_ts AS waktu_transaksi", "insert_on_dtm": "insert_ts AS insert_on_dtm"}
+    halte = ", ".join(rename.get(c, c) for c in HALTE_FACT_COLUMNS)
+    bus = ", ".join(rename.get(c, c) for c in BUS_FACT_COLUMNS)
+    return (
+        f"WITH {KEPT_FEEDS_SQL}\n"
+        f"SELECT {halte}, 'halte' AS feed, NULL AS armada_id_var, NULL AS no_body_var, NULL AS no_body_var_std "
+        f"FROM halte_kept UNION ALL BY NAME SELECT {bus}, 'bus' AS feed FROM bus_kept"
+    )
+
+
+# Both cleaned feeds in their stored column order, tagged by feed.
+PROJECT_WAREHOUSE_SQL = _project_sql()
