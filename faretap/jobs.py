@@ -714,8 +714,13 @@ def create_tables(spark: SparkSession, source_dir: str, warehouse=None) -> DataF
         warehouse.create_report_table(report)
     rows = []
     for t in list(FACT_TABLES.values()) + list(REPORT_TABLES.values()):
-        for i, c in enumerate(spark.catalog.listColumns(t, warehouse.database)):
-            rows.append((t, i + 1, c.name, c.dataType))
+        described = spark.sql(f"DESCRIBE TABLE {warehouse.table(t)}").collect()
+        columns = []
+        for r in described:
+            if not r["col_name"] or r["col_name"].startswith("#"):
+                break
+            columns.append((r["col_name"], r["data_type"]))
+        rows.extend((t, i + 1, name, dtype) for i, (name, dtype) in enumerate(columns))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 

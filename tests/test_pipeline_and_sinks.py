@@ -84,3 +84,12 @@ def test_csv_quoting_and_formats(spark, scratch):
     assert not any(n.startswith("_staging") for n in os.listdir(scratch))
     with pytest.raises(FileExistsError):
         write_report_csv(spark, "route", rows, scratch)
+
+
+def test_created_tables_declare_lengths_and_wide_measures(spark, data_dir):
+    rows = {(r[0], r[2]): r[3] for r in jobs.create_tables(spark, f"{data_dir}/sf0.001").collect()}
+    assert rows[("dummy_transaksi_bus", "no_body_var_std")] == "varchar(10)"
+    assert rows[("dummy_transaksi_halte", "shelter_name_var")] == "varchar(100)"
+    assert rows[("dummy_transaksi_halte", "insert_on_dtm")] == "timestamp_ntz"
+    assert rows[("report_route", "jumlah_pelanggan")] == "bigint"
+    assert rows[("report_fare", "tarif")] == "int"
