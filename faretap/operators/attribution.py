@@ -68,12 +68,27 @@ def attribute_bus(
     standardize_assignments: bool = False,
 ) -> DataFrame:
     """Customer bus taps (with ``tanggal`` and ``no_body_var_std``) joined to
-    the route their bus ran that day; unmatched taps get UNKNOWN."""
+    the route their bus ran that day; unmatched taps get UNKNOWN.
+
+    A null key matches only a null key. A null-safe join would hash every tap
+    with a null day or body number to one task, so when the assignments hold
+    no null key (checked on that small side) those taps skip the join and the
+    rest use a plain equi-join.
+    """
     lookup = assignment_routes(assignments, routes, standardize_assignments)
+    day, bus = bus_customers["tanggal"], bus_customers["no_body_var_std"]
+    if lookup.where(F.col("_day").isNull() | F.col("_bus").isNull()).isEmpty():
+        keyed = bus_customers.where(day.isNotNull() & bus.isNotNull())
+        joined = keyed.join(
+            lookup, (keyed["tanggal"] == lookup["_day"]) & (keyed["no_body_var_std"] == lookup["_bus"]), "left"
+        ).drop("_day", "_bus")
+        unkeyed = bus_customers.where(day.isNull() | bus.isNull()).withColumns(
+            {"route_code": F.lit(None).cast("string"), "route_name": F.lit(None).cast("string")}
+        )
+        return _fill_unknown(joined.unionByName(unkeyed))
     joined = bus_customers.join(
         lookup,
-        null_safe_equal(bus_customers["tanggal"], lookup["_day"])
-        & null_safe_equal(bus_customers["no_body_var_std"], lookup["_bus"]),
+        null_safe_equal(day, lookup["_day"]) & null_safe_equal(bus, lookup["_bus"]),
         "left",
     ).drop("_day", "_bus")
     return _fill_unknown(joined)

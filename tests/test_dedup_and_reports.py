@@ -118,3 +118,21 @@ def test_reports_match_sql_statements(spark, data_dir):
         got = [tuple(r) for r in job(spark, sf).collect()]
         exp = [tuple(r) for r in con.execute(sql).fetchall()]
         assert got == exp  # same rows in the same (key) order
+
+
+def test_bus_null_keys_match_only_null_keys(spark):
+    day = "2026-05-01 08:00:00"
+    bus_rows = [
+        {"uuid": "n1", "src_order": 1, "no_body_var": None, "waktu_transaksi": day},
+        {"uuid": "k1", "src_order": 2, "no_body_var": "KLG-001", "waktu_transaksi": day},
+        {"uuid": "t1", "src_order": 3, "no_body_var": "KLG-001", "waktu_transaksi": "bad"},
+    ]
+    b = cleaning.customer_rows(cleaning.clean_feed(feed_df(spark, "bus", bus_rows), "bus"))
+    routes = spark.createDataFrame([("R1", "One"), ("R2", "Two")], "route_code string, route_name string")
+    schema = "tanggal_realisasi string, bus_body_no string, rute_realisasi string"
+    plain = cleaning.clean_assignments(spark.createDataFrame([("5/1/2026", "KLG-001", "R1")], schema))
+    with_null = plain.unionByName(spark.createDataFrame([(dt.date(2026, 5, 1), None, "R2")], plain.schema))
+    got = {r["uuid"]: r["route_code"] for r in attribution.attribute_bus(b, plain, routes).collect()}
+    assert got == {"n1": "UNKNOWN", "k1": "R1", "t1": "UNKNOWN"}
+    got = {r["uuid"]: r["route_code"] for r in attribution.attribute_bus(b, with_null, routes).collect()}
+    assert got == {"n1": "R2", "k1": "R1", "t1": "UNKNOWN"}
