@@ -1,7 +1,7 @@
 """Column lists, table shapes and limits of the fare-card tap warehouse.
 
-Column names are Indonesian because they are the published contract of the
-warehouse and its reports (tanggal = date, pelanggan = customer, tarif = fare,
+Column names are Indonesian because they are the names the warehouse and its
+reports publish (tanggal = date, pelanggan = customer, tarif = fare,
 halte = station/shelter, realisasi = actual bus-to-route assignment).
 """
 
