@@ -92,3 +92,47 @@ def write_lines_file(spark: SparkSession, lines: DataFrame, folder: str, file_na
 def write_report_csv(spark: SparkSession, report: str, rows: DataFrame, folder: str) -> str:
     """Publish one report as ``folder/report_<report>.csv``."""
     return write_lines_file(spark, report_lines(report, rows), folder, f"report_{report}.csv")
+
+
+# ---------------------------------------------------------------- SQL statement of the rendered lines
+
+
+def _field_sql(col: str, kind: str) -> str:
+    if kind == "date":
+        return f"strftime({col}, '%Y-%m-%d')"
+    if kind == "boolean":
+        return f"CASE WHEN {col} THEN 'True' WHEN NOT {col} THEN 'False' ELSE '' END"
+    if kind == "string":
+        return (
+            f"coalesce(CASE WHEN regexp_matches({col}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE {col} END, '')"
+        )
+    return f"coalesce(CAST({col} AS VARCHAR), '')"
+
+
+def _lines_sql(report: str, source_sql: str) -> str:
+    from faretap.schemas import REPORT_TYPES
+
+    cols = report_columns(report)
+    keys = ", ".join(REPORT_KEYS[report])
+    body = " || ',' || ".join(_field_sql(c, REPORT_TYPES[c]) for c in cols)
+    return (
+        f"SELECT '{report}' AS report, 1 AS line_no, '{','.join(cols)}' AS line "
+        f"UNION ALL SELECT '{report}', CAST(row_number() OVER (ORDER BY {keys}) + 1 AS INTEGER), {body} "
+        f"FROM ({source_sql}) r"
+    )
+
+
+def _sink_sql() -> str:
+    from faretap.operators import reports
+
+    parts = {
+        "card_type": reports.REPORT_CARD_TYPE_SQL,
+        "route": reports.REPORT_ROUTE_SQL,
+        "fare": reports.REPORT_FARE_SQL,
+    }
+    return " UNION ALL ".join(f"SELECT * FROM ({_lines_sql(n, s)})" for n, s in parts.items())
+
+
+# Every line of the three report files: header first, rows in key order.
+CSV_REPORT_SINK_SQL = _sink_sql()
