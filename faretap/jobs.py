@@ -408,20 +408,24 @@ def replace_reports(spark: SparkSession, source_dir: str, warehouse=None) -> Dat
 
 
 def csv_report_sink(spark: SparkSession, source_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Write report_<name>.csv for each report; returns every written line."""
+    """Write report_<name>.csv for each report; returns every line of the
+    written files, read back with its line number."""
     from faretap.plans.daily import build_reports as build
     from faretap.plans.daily import clean_transactions as clean
-    from faretap.sinks.csv_report import report_lines, write_lines_file
+    from faretap.sinks.csv_report import write_report_csv
     from faretap.sinks.warehouse import new_run_dir
+    from faretap.sources.csv_files import numbered_lines
 
     csv_dir = csv_dir or new_run_dir(spark, "reports")
     c = clean(read_inputs(spark, source_dir))
-    out = None
     for name, rows in build(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor).items():
-        lines = report_lines(name, rows)
-        write_lines_file(spark, lines, csv_dir, f"report_{name}.csv")
-        out = lines if out is None else out.unionByName(lines)
-    return out
+        write_report_csv(spark, name, rows, csv_dir)
+    lines = numbered_lines(spark, f"{csv_dir}/report_*.csv")
+    return lines.where(F.col("line") != "").select(
+        F.regexp_extract("file_name", r"^report_(.*)\.csv$", 1).alias("report"),
+        F.col("line_no").cast("int").alias("line_no"),
+        "line",
+    )
 
 
 def _store_facts(spark: SparkSession, source_dir: str, feed: str, warehouse=None) -> DataFrame:
