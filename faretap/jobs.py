@@ -13,9 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretap.operators import attribution, cleaning, reports
-from faretap.schemas import ORDER_COLUMN
-from faretap.sources.tables import read_input, read_inputs
+from faretap.functions import is_customer, parse_tap_time, standardize_body_number
+from faretap.operators import attribution, cleaning, journeys, planning, quality, reports, ridership
+from faretap.operators.dedup import keep_first
+from faretap.operators.lookups import checked_broadcast, null_safe_equal
+from faretap.plans import daily, incremental
+from faretap.schemas import BUS_FACT_COLUMNS, FACT_TABLES, HALTE_FACT_COLUMNS, ORDER_COLUMN, REPORT_TABLES
+from faretap.sinks.csv_report import write_report_csv
+from faretap.sinks.warehouse import Warehouse, new_run_dir
+from faretap.sources import extracts
+from faretap.sources.csv_files import numbered_lines
+from faretap.sources.tables import input_row_counts, read_input, read_inputs
+from faretap.streaming import ingest
 
 
 # ---------------------------------------------------------------- helpers
@@ -98,7 +107,6 @@ def _both_feeds(fn) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed, the uuid and position of the first record of each uuid."""
-    from faretap.operators.dedup import keep_first
 
     def one(feed: str) -> DataFrame:
         raw = read_input(spark, source_dir, "transaksi_halte" if feed == "halte" else "transaksi_bus")
@@ -109,7 +117,6 @@ def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flag_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer flag of every delivered record, before deduplication."""
-    from faretap.functions import is_customer
 
     def one(feed: str) -> DataFrame:
         raw = read_input(spark, source_dir, "transaksi_halte" if feed == "halte" else "transaksi_bus")
@@ -121,7 +128,6 @@ def flag_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parsed tap and insert times and tap day of every delivered record."""
-    from faretap.functions import parse_tap_time
 
     def one(feed: str) -> DataFrame:
         raw = read_input(spark, source_dir, "transaksi_halte" if feed == "halte" else "transaksi_bus")
@@ -142,7 +148,6 @@ def parse_assignment_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standardize_body_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standard body number of every on-board tap record."""
-    from faretap.functions import standardize_body_number
 
     raw = read_input(spark, source_dir, "transaksi_bus")
     return raw.select(ORDER_COLUMN, "no_body_var",
@@ -156,7 +161,6 @@ def customer_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attribute_bus_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each kept customer bus tap with the route its bus ran that day."""
-    from faretap.operators.lookups import checked_broadcast
 
     bus = attribution.attribute_bus(
         _customers(spark, source_dir, "bus"),
@@ -168,7 +172,6 @@ def attribute_bus_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attribute_halte_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each kept customer station tap with its shelter corridor's route."""
-    from faretap.operators.lookups import checked_broadcast
 
     halte = attribution.attribute_halte(
         _customers(spark, source_dir, "halte"),
@@ -187,28 +190,24 @@ def _raw(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed: rows read, duplicates removed, rows loaded, customer taps."""
-    from faretap.operators import quality
 
     return _both_feeds(lambda f: quality.row_count_audit(_raw(spark, source_dir, f), f))
 
 
 def duplicate_uuid_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed, each repeated uuid with copies, kept record and resend check."""
-    from faretap.operators import quality
 
     return _both_feeds(lambda f: quality.duplicate_uuid_summary(_raw(spark, source_dir, f), f))
 
 
 def cross_feed_uuid_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """uuids kept in both feeds, which every report counts twice."""
-    from faretap.operators import quality
 
     return quality.cross_feed_uuid_overlap(_raw(spark, source_dir, "halte"), _raw(spark, source_dir, "bus"))
 
 
 def lookup_key_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated and null join keys of the three lookups."""
-    from faretap.operators import quality
 
     routes = read_input(spark, source_dir, "routes")
     shelters = read_input(spark, source_dir, "shelter_corridor")
@@ -224,7 +223,6 @@ def lookup_key_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def assignment_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buses with more than one assignment row on a day, with the routes."""
-    from faretap.operators import quality
 
     return quality.assignment_conflicts(
         cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus"))
@@ -233,7 +231,6 @@ def assignment_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_bus_taps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer bus taps without an assignment that day, per day and bus."""
-    from faretap.operators import quality
 
     return quality.unmatched_bus_taps(
         _customers(spark, source_dir, "bus"),
@@ -243,7 +240,6 @@ def unmatched_bus_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unknown_shelters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shelter names of customer station taps missing from the lookup."""
-    from faretap.operators import quality
 
     return quality.unknown_shelters(
         _customers(spark, source_dir, "halte"), read_input(spark, source_dir, "shelter_corridor")
@@ -252,7 +248,6 @@ def unknown_shelters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def card_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw card type spellings of kept rows and what they would merge to."""
-    from faretap.operators import quality
 
     cols = ["card_type_var"]
     kept = cleaned_feed(spark, source_dir, "halte").select(*cols).unionByName(
@@ -263,7 +258,6 @@ def card_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def body_number_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw spellings of each standard body number in taps and assignments."""
-    from faretap.operators import quality
 
     return quality.body_number_variants(
         _raw(spark, source_dir, "bus"), read_input(spark, source_dir, "realisasi_bus")
@@ -272,7 +266,6 @@ def body_number_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_fact_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned fact values longer than their warehouse column."""
-    from faretap.operators import quality
 
     return _both_feeds(
         lambda f: quality.fact_length_violations(cleaned_feed(spark, source_dir, f), f)
@@ -281,7 +274,6 @@ def validate_fact_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bad_time_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered records whose tap time is missing or unparseable."""
-    from faretap.operators import quality
 
     return _both_feeds(lambda f: quality.bad_time_rows(_raw(spark, source_dir, f), f))
 
@@ -298,14 +290,12 @@ def _customer_rows_both(spark: SparkSession, source_dir: str, cols: list[str]) -
 
 def top_shelters_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten busiest shelters of each day by customer station taps."""
-    from faretap.operators import ridership
 
     return ridership.top_shelters_daily(_customers(spark, source_dir, "halte"))
 
 
 def hourly_ridership_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer taps and revenue by feed, hour of day and gate direction."""
-    from faretap.operators import ridership
 
     cols = ["feed", "waktu_transaksi", "gate_in_boo", "uuid", "fare_int"]
     return ridership.hourly_profile(_customer_rows_both(spark, source_dir, cols))
@@ -313,7 +303,6 @@ def hourly_ridership_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def card_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per card: taps, spend, active days, first and last tap."""
-    from faretap.operators import ridership
 
     cols = ["card_number_var", "fare_int", "waktu_transaksi"]
     return ridership.card_activity(_customer_rows_both(spark, source_dir, cols))
@@ -321,7 +310,6 @@ def card_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per tap day and feed, customer taps that reached the back office late."""
-    from faretap.operators import ridership
 
     cols = ["feed", "tanggal", "insert_on_dtm"]
     return ridership.late_arrivals(_customer_rows_both(spark, source_dir, cols))
@@ -329,7 +317,6 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_cards_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct cards with customer taps per day, both feeds."""
-    from faretap.operators import ridership
 
     taps = _customer_rows_both(spark, source_dir, ["tanggal", "card_number_var"])
     return ridership.distinct_cards(taps.where(F.col("tanggal").isNotNull()), ["tanggal"])
@@ -337,7 +324,6 @@ def approx_distinct_cards_daily(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_distinct_cards_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct cards per day and attributed route."""
-    from faretap.operators import ridership
 
     routed = _routed(spark, source_dir, extra=["card_number_var"]).where(
         F.col("tanggal").isNotNull() & F.col("gate_in_boo").isNotNull()
@@ -347,14 +333,12 @@ def approx_distinct_cards_by_route(spark: SparkSession, source_dir: str) -> Data
 
 def approx_shelter_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shelters carrying at least one percent of customer station taps."""
-    from faretap.operators import ridership
 
     return ridership.shelter_heavy_hitters(_customers(spark, source_dir, "halte"))
 
 
 def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the five inputs, failing on the first unreadable one."""
-    from faretap.sources.tables import input_row_counts
 
     return input_row_counts(read_inputs(spark, source_dir))
 
@@ -363,7 +347,6 @@ def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fresh_warehouse(spark: SparkSession):
-    from faretap.sinks.warehouse import Warehouse
 
     return Warehouse.fresh(spark)
 
@@ -374,51 +357,37 @@ def run_daily_etl(spark: SparkSession, source_dir: str, warehouse=None, csv_dir:
     Without arguments, tables go to a new database and CSV files to a new
     folder under the shared work folder.
     """
-    from faretap.plans.daily import run_daily_etl as run
-    from faretap.sinks.warehouse import new_run_dir
 
     warehouse = warehouse or _fresh_warehouse(spark)
     csv_dir = csv_dir or new_run_dir(spark, "reports")
-    return run(spark, source_dir, warehouse, csv_dir)
+    return daily.run_daily_etl(spark, source_dir, warehouse, csv_dir)
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse=None, csv_dir: str | None = None) -> DataFrame:
     """Store both cleaned feeds, then replace and publish each report."""
-    from faretap.plans.daily import clean_transactions as clean
-    from faretap.plans.daily import load_warehouse as load
-    from faretap.sinks.warehouse import new_run_dir
 
     warehouse = warehouse or _fresh_warehouse(spark)
     csv_dir = csv_dir or new_run_dir(spark, "reports")
-    return load(spark, clean(read_inputs(spark, source_dir)), warehouse, csv_dir)
+    return daily.load_warehouse(spark, daily.clean_transactions(read_inputs(spark, source_dir)), warehouse, csv_dir)
 
 
 def replace_reports(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Replace each report table with freshly computed rows."""
-    from faretap.plans.daily import build_reports as build
-    from faretap.plans.daily import clean_transactions as clean
-    from faretap.plans.daily import written_rows
-    from faretap.schemas import REPORT_TABLES
 
     warehouse = warehouse or _fresh_warehouse(spark)
-    c = clean(read_inputs(spark, source_dir))
-    for name, rows in build(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor).items():
+    c = daily.clean_transactions(read_inputs(spark, source_dir))
+    for name, rows in daily.build_reports(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor).items():
         warehouse.replace_report(name, rows)
-    return written_rows(warehouse, list(REPORT_TABLES.values()), label="table_name")
+    return daily.written_rows(warehouse, list(REPORT_TABLES.values()), label="table_name")
 
 
 def csv_report_sink(spark: SparkSession, source_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Write report_<name>.csv for each report; returns every line of the
     written files, read back with its line number."""
-    from faretap.plans.daily import build_reports as build
-    from faretap.plans.daily import clean_transactions as clean
-    from faretap.sinks.csv_report import write_report_csv
-    from faretap.sinks.warehouse import new_run_dir
-    from faretap.sources.csv_files import numbered_lines
 
     csv_dir = csv_dir or new_run_dir(spark, "reports")
-    c = clean(read_inputs(spark, source_dir))
-    for name, rows in build(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor).items():
+    c = daily.clean_transactions(read_inputs(spark, source_dir))
+    for name, rows in daily.build_reports(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor).items():
         write_report_csv(spark, name, rows, csv_dir)
     lines = numbered_lines(spark, f"{csv_dir}/report_*.csv")
     return lines.where(F.col("line") != "").select(
@@ -448,11 +417,10 @@ def store_bus_facts(spark: SparkSession, source_dir: str, warehouse=None) -> Dat
 def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both cleaned feeds in one table (feed column added, body number null
     for station taps), after checking every assignment day parses."""
-    from faretap.plans.daily import clean_transactions as clean
 
     inputs = read_inputs(spark, source_dir)
     cleaning.check_assignments(inputs.realisasi_bus)
-    c = clean(inputs)
+    c = daily.clean_transactions(inputs)
     return c.halte.withColumn("feed", F.lit("halte")).unionByName(
         c.bus.withColumn("feed", F.lit("bus")), allowMissingColumns=True
     )
@@ -460,11 +428,9 @@ def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three reports in one long table, one ``report`` value each."""
-    from faretap.plans.daily import build_reports as build
-    from faretap.plans.daily import clean_transactions as clean
 
-    c = clean(read_inputs(spark, source_dir))
-    built = build(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor)
+    c = daily.clean_transactions(read_inputs(spark, source_dir))
+    built = daily.build_reports(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor)
     out = None
     for name, rows in built.items():
         part = rows.withColumn("report", F.lit(name))
@@ -489,7 +455,6 @@ def _lookups(spark: SparkSession, source_dir: str):
 def incremental_fact_merge(spark: SparkSession, source_dir: str, batches: int = 4, warehouse=None) -> DataFrame:
     """Merge each feed into the fact tables as ``batches`` consecutive
     deliveries; returns the stored (feed, uuid, src_order)."""
-    from faretap.plans import incremental
 
     warehouse = warehouse or _fresh_warehouse(spark)
     feeds = {f: _raw(spark, source_dir, f) for f in ("halte", "bus")}
@@ -500,7 +465,6 @@ def incremental_fact_merge(spark: SparkSession, source_dir: str, batches: int =
 def incremental_report_refresh(spark: SparkSession, source_dir: str, batches: int = 4, warehouse=None) -> DataFrame:
     """Merge deliveries and rebuild only the report days each one touches;
     returns the card-type report table after the last delivery."""
-    from faretap.plans import incremental
 
     warehouse = warehouse or _fresh_warehouse(spark)
     feeds = {f: _raw(spark, source_dir, f) for f in ("halte", "bus")}
@@ -513,7 +477,6 @@ def rebuild_report_days(spark: SparkSession, source_dir: str, first_day=None, la
     """Store the facts, then rebuild the reports for tap days in
     [first_day, last_day] (by default every tap day in the feeds); returns
     the recomputed card-type rows."""
-    from faretap.plans import incremental
 
     warehouse = warehouse or _fresh_warehouse(spark)
     for feed in ("halte", "bus"):
@@ -536,21 +499,18 @@ def rebuild_report_days(spark: SparkSession, source_dir: str, first_day=None, la
 
 def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed tap rows of every readable data line of the delivered extracts."""
-    from faretap.sources import extracts
 
     return extracts.scan_extracts(read_input(spark, source_dir, "feed_lines"))
 
 
 def csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Data lines of the delivered extracts that cannot be read, with reason."""
-    from faretap.sources import extracts
 
     return extracts.rejected_lines(read_input(spark, source_dir, "feed_lines"))
 
 
 def feed_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each extract file's header checked against its feed's column list."""
-    from faretap.sources import extracts
 
     return extracts.header_check(read_input(spark, source_dir, "feed_lines"))
 
@@ -559,8 +519,6 @@ def feed_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, source_dir: str, warehouse, on_days=None, feeds=("halte", "bus")):
-    from faretap.sinks.warehouse import new_run_dir
-    from faretap.streaming import ingest
 
     query = ingest.start_tap_ingest(
         spark, source_dir, warehouse, new_run_dir(spark, "stream-checkpoint"), on_days=on_days, feeds=feeds
@@ -572,7 +530,6 @@ def _ingest(spark: SparkSession, source_dir: str, warehouse, on_days=None, feeds
 def stream_tap_ingest(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Stream both feeds into the fact tables, one row per uuid and feed;
     returns the stored (feed, uuid, src_order)."""
-    from faretap.plans import incremental
 
     warehouse = warehouse or _fresh_warehouse(spark)
     _ingest(spark, source_dir, warehouse)
@@ -580,7 +537,6 @@ def stream_tap_ingest(spark: SparkSession, source_dir: str, warehouse=None) -> D
 
 
 def _stream_reports(spark: SparkSession, source_dir: str, report: str, warehouse=None) -> DataFrame:
-    from faretap.streaming import ingest
 
     warehouse = warehouse or _fresh_warehouse(spark)
     _ingest(spark, source_dir, warehouse, ingest.report_refresher(*_lookups(spark, source_dir)))
@@ -606,7 +562,6 @@ def stream_report_route(spark: SparkSession, source_dir: str, warehouse=None) ->
 
 def stream_shelter_hourly_load(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Hourly customer taps per shelter kept current by the station stream."""
-    from faretap.streaming import ingest
 
     warehouse = warehouse or _fresh_warehouse(spark)
     ingest.create_hourly_table(warehouse)
@@ -616,8 +571,6 @@ def stream_shelter_hourly_load(spark: SparkSession, source_dir: str, warehouse=N
 
 def stream_validation_quarantine(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Check every streamed tap record; failing rows go to a quarantine table."""
-    from faretap.sinks.warehouse import new_run_dir
-    from faretap.streaming import ingest
 
     quarantine_dir = quarantine_dir or new_run_dir(spark, "quarantine")
     query = ingest.start_validation_quarantine(
@@ -631,7 +584,6 @@ def stream_validation_quarantine(spark: SparkSession, source_dir: str, quarantin
 
 
 def _card_taps(spark: SparkSession, source_dir: str) -> DataFrame:
-    from faretap.operators import journeys
 
     return journeys.card_taps(
         _customers(spark, source_dir, "halte"),
@@ -643,21 +595,18 @@ def _card_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 def card_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each card's tap-in paired with its next tap when that is a tap-out:
     origin, destination, duration and fare."""
-    from faretap.operators import journeys
 
     return journeys.pair_journeys(_card_taps(spark, source_dir))
 
 
 def od_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily journey counts between places and between corridors."""
-    from faretap.operators import journeys
 
     return journeys.od_matrix(journeys.pair_journeys(_card_taps(spark, source_dir)))
 
 
 def trip_chaining(spark: SparkSession, source_dir: str) -> DataFrame:
     """A card's successive journeys chained into trips with transfers."""
-    from faretap.operators import journeys
 
     return journeys.chain_trips(journeys.pair_journeys(_card_taps(spark, source_dir)))
 
@@ -665,7 +614,6 @@ def trip_chaining(spark: SparkSession, source_dir: str) -> DataFrame:
 def shelter_load_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shelter-days scored against the shelter's usual day; ``anomaly`` flags
     strong departures."""
-    from faretap.operators import planning
 
     return planning.load_anomalies(planning.shelter_day_counts(_customers(spark, source_dir, "halte")))
 
@@ -673,7 +621,6 @@ def shelter_load_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_daily_ridership(spark: SparkSession, source_dir: str, last_day=None, horizon: int = 7) -> DataFrame:
     """Taps per day, route and gate forecast for the ``horizon`` days after the
     last day of the route report (or after ``last_day``)."""
-    from faretap.operators import planning
 
     history = report_route(spark, source_dir)
     if last_day is None:
@@ -686,8 +633,6 @@ def forecast_daily_ridership(spark: SparkSession, source_dir: str, last_day=None
 
 def impute_bus_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted routes of customer bus taps whose bus has no assignment that day."""
-    from faretap.operators import planning
-    from faretap.operators.lookups import checked_broadcast
 
     routes = checked_broadcast(read_input(spark, source_dir, "routes"))
     halte = attribution.attribute_halte(
@@ -707,10 +652,8 @@ def impute_bus_route(spark: SparkSession, source_dir: str) -> DataFrame:
 def create_tables(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Check the inputs, then drop and recreate the five empty warehouse
     tables; returns their columns and declared types."""
-    from faretap.plans.daily import validate_inputs
-    from faretap.schemas import FACT_TABLES, REPORT_TABLES
 
-    validate_inputs(read_inputs(spark, source_dir))
+    daily.validate_inputs(read_inputs(spark, source_dir))
     warehouse = warehouse or _fresh_warehouse(spark)
     for feed in ("halte", "bus"):
         warehouse.create_fact_table(feed)
@@ -731,14 +674,12 @@ def create_tables(spark: SparkSession, source_dir: str, warehouse=None) -> DataF
 def append_transactions(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Append both cleaned feeds, customers or not, to fresh fact tables;
     returns the rows each table holds."""
-    from faretap.plans.daily import written_rows
-    from faretap.schemas import FACT_TABLES
 
     warehouse = warehouse or _fresh_warehouse(spark)
     for feed in ("halte", "bus"):
         warehouse.create_fact_table(feed)
         warehouse.append_facts(feed, cleaned_feed(spark, source_dir, feed))
-    return written_rows(warehouse, list(FACT_TABLES.values()))
+    return daily.written_rows(warehouse, list(FACT_TABLES.values()))
 
 
 def filter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -750,7 +691,6 @@ def filter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def project_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both cleaned feeds in their stored column order, tagged by feed."""
-    from faretap.schemas import BUS_FACT_COLUMNS, HALTE_FACT_COLUMNS
 
     halte = cleaned_feed(spark, source_dir, "halte").select(*HALTE_FACT_COLUMNS).withColumn("feed", F.lit("halte"))
     bus = cleaned_feed(spark, source_dir, "bus").select(*BUS_FACT_COLUMNS).withColumn("feed", F.lit("bus"))
@@ -767,7 +707,6 @@ def project_common(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_halte_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer station taps with their shelter's corridor, as text, under
     the name ``route_code_shelter``; null when the shelter is unknown."""
-    from faretap.operators.lookups import checked_broadcast, null_safe_equal
 
     taps = _customers(spark, source_dir, "halte")
     shelters = checked_broadcast(read_input(spark, source_dir, "shelter_corridor").select(
@@ -779,7 +718,6 @@ def join_halte_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_bus_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer bus taps with the route code their bus ran that day (raw
     assignment body numbers); one row per matching assignment."""
-    from faretap.operators.lookups import null_safe_equal
 
     taps = _customers(spark, source_dir, "bus")
     a = cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus"))
