@@ -10,13 +10,13 @@ is given they use a fresh folder under the session's shared checkpoint folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faretap.functions import is_customer, parse_tap_time, standardize_body_number
 from faretap.operators import attribution, cleaning, journeys, planning, quality, reports, ridership
 from faretap.operators.dedup import keep_first
-from faretap.operators.lookups import checked_broadcast, null_safe_equal
+from faretap.operators.lookups import checked_broadcast, is_bounded, null_safe_equal
 from faretap.plans import daily, incremental
 from faretap.schemas import BUS_FACT_COLUMNS, FACT_TABLES, HALTE_FACT_COLUMNS, ORDER_COLUMN, REPORT_TABLES
 from faretap.sinks.csv_report import write_report_csv
@@ -732,3 +732,37 @@ def fill_unknown_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Route-attributed customer taps of both feeds, with a missing route code
     or name filled as UNKNOWN; the rows the route report aggregates."""
     return _routed(spark, source_dir)
+
+
+def order_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three reports in one table with each row's ``position`` in its
+    report's key order (dates, route codes as text, fares as numbers, false
+    before true)."""
+    c = daily.clean_transactions(read_inputs(spark, source_dir))
+    built = daily.build_reports(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor)
+    out = None
+    for name, rows in built.items():
+        keys = reports.REPORT_KEYS[name]
+        ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*keys)))
+        part = ranked.withColumn("report", F.lit(name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select(
+        "report", "position", "tanggal", "card_type_var", "route_code", "route_name", "tarif", "gate_in_boo",
+        "jumlah_pelanggan", "total_amount",
+    )
+
+
+def align_route_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer station taps with their shelter's corridor code as text and
+    the route code it names in the route master (null when none)."""
+    taps = _customers(spark, source_dir, "halte")
+    shelter_corridor = read_input(spark, source_dir, "shelter_corridor")
+    shelters = shelter_corridor.select(
+        F.col("shelter_name_var").alias("_shelter"), F.col("corridor_code").cast("string").alias("route_code_shelter")
+    )
+    routes = checked_broadcast(read_input(spark, source_dir, "routes").select(F.col("route_code").cast("string")))
+    lookup = shelters.join(routes, null_safe_equal(shelters["route_code_shelter"], routes["route_code"]), "left")
+    if is_bounded(shelter_corridor):
+        lookup = F.broadcast(lookup)
+    joined = taps.join(lookup, null_safe_equal(taps["shelter_name_var"], lookup["_shelter"]), "left")
+    return joined.select(ORDER_COLUMN, "route_code_shelter", "route_code")

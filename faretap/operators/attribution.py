@@ -180,3 +180,9 @@ LEFT JOIN shelter_corridor s ON s.shelter_name_var IS NOT DISTINCT FROM h.shelte
 
 FILL_UNKNOWN_ROUTE_SQL = f"""WITH {KEPT_FEEDS_SQL}, {routed_sql()}
 SELECT tanggal, route_code, route_name, gate_in_boo, fare_int, uuid FROM routed"""
+
+ALIGN_ROUTE_KEYS_SQL = f"""WITH {KEPT_FEEDS_SQL}
+SELECT h.src_order, CAST(s.corridor_code AS VARCHAR) AS route_code_shelter, r.route_code
+FROM (SELECT * FROM halte_kept WHERE is_pelanggan) h
+LEFT JOIN shelter_corridor s ON s.shelter_name_var IS NOT DISTINCT FROM h.shelter_name_var
+LEFT JOIN routes r ON r.route_code IS NOT DISTINCT FROM CAST(s.corridor_code AS VARCHAR)"""

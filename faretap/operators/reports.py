@@ -118,3 +118,22 @@ SELECT k.tanggal, k.gate_in_boo,
        AND coalesce(ct.a, 0) = coalesce(fa.a, 0) AND coalesce(fa.a, 0) = coalesce(ro.a, 0) AS agree
 FROM k LEFT JOIN ct USING (tanggal, gate_in_boo) LEFT JOIN fa USING (tanggal, gate_in_boo)
 LEFT JOIN ro USING (tanggal, gate_in_boo) ORDER BY 1, 2"""
+
+
+def _ordered_sql(name: str, sql: str) -> str:
+    keys = ", ".join(REPORT_KEYS[name])
+    cols = {
+        "card_type": "tanggal, card_type_var, NULL AS route_code, NULL AS route_name, NULL::INTEGER AS tarif",
+        "route": "tanggal, NULL AS card_type_var, route_code, route_name, NULL::INTEGER AS tarif",
+        "fare": "tanggal, NULL AS card_type_var, NULL AS route_code, NULL AS route_name, tarif",
+    }[name]
+    return (
+        f"SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {keys}) AS INTEGER) AS position, "
+        f"{cols}, gate_in_boo, jumlah_pelanggan, total_amount FROM ({sql})"
+    )
+
+
+# The three reports with each row's position in its report's key order.
+ORDER_REPORTS_SQL = " UNION ALL ".join(
+    _ordered_sql(n, s) for n, s in (("card_type", REPORT_CARD_TYPE_SQL), ("route", REPORT_ROUTE_SQL), ("fare", REPORT_FARE_SQL))
+)
