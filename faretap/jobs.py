@@ -211,12 +211,15 @@ def lookup_key_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
     routes = read_input(spark, source_dir, "routes")
     shelters = read_input(spark, source_dir, "shelter_corridor")
-    assignments = cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus"))
+    raw_assignments = read_input(spark, source_dir, "realisasi_bus")
+    assignments = cleaning.clean_assignments(raw_assignments)
     return (
         quality.key_profile(routes, "routes", ["route_code"])
         .unionByName(quality.key_profile(shelters, "shelter_corridor", ["shelter_name_var"]))
         .unionByName(
-            quality.key_profile(assignments, "realisasi_bus", ["tanggal_realisasi", "bus_body_no"])
+            quality.key_profile(
+                assignments, "realisasi_bus", ["tanggal_realisasi", "bus_body_no"], delivered=raw_assignments
+            )
         )
     )
 

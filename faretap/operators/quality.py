@@ -103,8 +103,10 @@ def cross_feed_uuid_overlap(halte_raw: DataFrame, bus_raw: DataFrame) -> DataFra
     )
 
 
-def key_profile(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """Row count, distinct/duplicated/null key counts and exact repeats of a lookup."""
+def key_profile(df: DataFrame, name: str, keys: list[str], delivered: DataFrame | None = None) -> DataFrame:
+    """Row count, distinct/duplicated/null key counts and exact repeats of a
+    lookup. Keys come from ``df``; exact repeats are counted over the rows as
+    delivered (``delivered``, by default ``df``)."""
     key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("_null", key_null)
     stats = per_key.agg(
@@ -113,8 +115,9 @@ def key_profile(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
         F.count_if(~F.col("_null") & (F.col("n") >= 2)).alias("duplicated_keys"),
         F.coalesce(F.sum(F.when(F.col("_null"), F.col("n"))), F.lit(0)).alias("null_keys"),
     ).withColumn("lookup", F.lit(name))
+    delivered = df if delivered is None else delivered
     distinct_rows = (
-        df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        delivered.groupBy(*delivered.columns).agg(F.count(F.lit(1)).alias("_n"))
         .agg(F.count(F.lit(1)).alias("distinct_rows"))
         .withColumn("lookup", F.lit(name))
     )
@@ -316,14 +319,14 @@ SELECT h.uuid, h.src_order AS halte_src_order, b.src_order AS bus_src_order,
 FROM halte_kept h JOIN bus_kept b ON h.uuid = b.uuid"""
 
 
-def _key_profile_sql(name: str, source: str, keys: list[str]) -> str:
+def _key_profile_sql(name: str, source: str, keys: list[str], delivered: str | None = None) -> str:
     key_null = " OR ".join(f"{k} IS NULL" for k in keys)
     key_list = ", ".join(keys)
     return f"""SELECT '{name}' AS lookup, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows,
        count(*) FILTER (WHERE NOT is_null) AS distinct_keys,
        count(*) FILTER (WHERE NOT is_null AND n >= 2) AS duplicated_keys,
        CAST(coalesce(sum(n) FILTER (WHERE is_null), 0) AS BIGINT) AS null_keys,
-       CAST(coalesce(sum(n), 0) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {source})) AS BIGINT) AS exact_repeats
+       CAST(coalesce(sum(n), 0) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {delivered or source})) AS BIGINT) AS exact_repeats
 FROM (SELECT {key_list}, count(*) AS n, ({key_null}) AS is_null FROM {source} GROUP BY ALL)"""
 
 
@@ -335,6 +338,7 @@ LOOKUP_KEY_VALIDATION_SQL = " UNION ALL ".join(
             "realisasi_bus",
             f"(SELECT {service_day_sql('tanggal_realisasi')} AS tanggal_realisasi, bus_body_no, rute_realisasi FROM realisasi_bus)",
             ["tanggal_realisasi", "bus_body_no"],
+            "realisasi_bus",
         ),
     ]
 )
