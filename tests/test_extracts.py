@@ -48,3 +48,67 @@ def test_header_check(spark):
     assert got["h.csv"]["data_lines"] == 4
     assert got["b.csv"]["feed"] == "bus" and got["b.csv"]["in_order"] is False
     assert got["b.csv"]["extra_columns"] == ["source_system"] and got["b.csv"]["data_lines"] == 1
+
+
+def _brute_force(rows):
+    """Plain-Python reading of extract lines with the csv module."""
+    import csv
+    import re
+
+    from faretap.schemas import BUS_COLUMNS, HALTE_COLUMNS, NULL_TOKENS
+
+    files = {}
+    for f, n, line in rows:
+        files.setdefault(f, []).append((n, line[:-1] if line.endswith("\r") else line))
+    good, bad, checks = {}, {}, {}
+    for f, lines in files.items():
+        lines = [(n, t) for n, t in lines if t != ""]
+        first = dict(lines)[1]
+        header = next(csv.reader([first]))
+        feed = "halte" if "shelter_name_var" in header else "bus"
+        expected = HALTE_COLUMNS if feed == "halte" else BUS_COLUMNS
+        plain = first.split(",")
+        checks[f] = (feed, [c for c in plain if c in expected] == [c for c in expected if c in plain],
+                     sorted(set(expected) - set(plain)), sorted(set(plain) - set(expected)),
+                     sum(1 for n, _ in lines if n > 1))
+        for n, t in lines:
+            if n == 1:
+                continue
+            fields = [None if (x == "" or x in NULL_TOKENS) else x for x in next(csv.reader([t]))]
+            if len(fields) != len(header):
+                bad[(f, n)] = "field_count"
+                continue
+            rec = {c: (fields[header.index(c)] if c in header else None) for c in extracts.SCAN_COLUMNS}
+            reason = None
+            for c, kind in extracts.SCAN_TYPES.items():
+                v = rec[c]
+                if v is None or kind == "boolean":
+                    continue
+                if kind == "int":
+                    ok = re.fullmatch(r"[+-]?[0-9]+", v) and -2**31 <= int(v) < 2**31
+                    rec[c] = int(v) if ok else None
+                else:
+                    ok = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v)
+                    rec[c] = float(v) if ok else None
+                reason = reason or (None if ok else "bad_number")
+            if reason is None:
+                for c, kind in extracts.SCAN_TYPES.items():
+                    if kind == "boolean" and rec[c] is not None:
+                        if rec[c].lower() not in ("true", "false"):
+                            reason = "bad_boolean"
+                            break
+                        rec[c] = rec[c].lower() == "true"
+            if reason:
+                bad[(f, n)] = reason
+            else:
+                good[(f, n)] = (feed,) + tuple(rec[c] for c in extracts.SCAN_COLUMNS)
+    return good, bad, checks
+
+
+def test_delivered_extracts_match_python_csv_reading(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.1/feed_lines.parquet")
+    good, bad, checks = _brute_force([tuple(r) for r in lines.collect()])
+    assert {(r[0], r[1]): tuple(r[2:]) for r in extracts.scan_extracts(lines).collect()} == good
+    assert {(r[0], r[1]): r[2] for r in extracts.rejected_lines(lines).collect()} == bad
+    got = {r[0]: (r[1], r[2], list(r[3]), list(r[4]), r[5]) for r in extracts.header_check(lines).collect()}
+    assert got == checks
