@@ -101,7 +101,13 @@ def forecast_ridership(report_rows: DataFrame, last_day: dt.date, horizon: int =
         .join(F.broadcast(totals), "_k")
         .select(
             "dow",
-            ((F.col("_dow_taps") / F.col("_dow_days")) / (F.col("_all_taps") / F.col("_n_days"))).alias("factor"),
+            F.coalesce(
+                F.try_divide(
+                    F.try_divide(F.col("_dow_taps"), F.col("_dow_days")),
+                    F.try_divide(F.col("_all_taps"), F.col("_n_days")),
+                ),
+                F.lit(1.0),
+            ).alias("factor"),
         )
     )
     level = (
@@ -110,7 +116,7 @@ def forecast_ridership(report_rows: DataFrame, last_day: dt.date, horizon: int =
         .agg(F.sum("jumlah_pelanggan").alias("_taps"), F.count(F.lit(1)).alias("days_with_taps"))
         .withColumn("_k", F.lit(1))
         .join(F.broadcast(totals), "_k")
-        .withColumn("level", F.col("_taps") / F.col("_n_days"))
+        .withColumn("level", F.try_divide(F.col("_taps"), F.col("_n_days")))
     )
     # Each route and gate row expands into its own horizon days.
     horizon_days = F.sequence(F.lit(last_day + dt.timedelta(days=1)), F.lit(last_day + dt.timedelta(days=horizon)))
