@@ -740,7 +740,8 @@ def fill_unknown_route(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three reports in one table with each row's ``position`` in its
     report's key order (dates, route codes as text, fares as numbers, false
-    before true)."""
+    before true). Positions are numbered in one group per report; a report
+    holds a few rows per day, not per tap."""
     c = daily.clean_transactions(read_inputs(spark, source_dir))
     built = daily.build_reports(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor)
     out = None

@@ -53,6 +53,7 @@ def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A tap feed from headered CSV files, columns bound by each file's header."""
     lines = numbered_lines(spark, path)
     rows = parsed_lines(lines, extra=[ORDER_COLUMN]).where(F.col("reason").isNull())
+    # Ranking file names orders one row per file (the file list), not lines.
     files = lines.select("file_name").distinct().withColumn(
         "_file_rank", F.dense_rank().over(Window.orderBy("file_name")).cast("bigint")
     )
