@@ -40,10 +40,6 @@ def normalize_text(c) -> "F.Column":
     return F.lower(F.regexp_replace(c, _EDGE_SPACE, ""))
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def row_count_audit(raw: DataFrame, feed: str) -> DataFrame:
     """Rows read, duplicates removed, rows loaded and customer taps of a feed."""
     read = raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("feed", F.lit(feed))

@@ -1,10 +1,8 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from faretap.operators import attribution, cleaning, reports
 from faretap.operators.dedup import keep_first
-from tests.helpers import feed_df, sorted_rows
+from tests.helpers import feed_df
 
 
 def brute_keep_first(rows):

@@ -4,7 +4,6 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from faretap.functions import is_customer, parse_service_day, parse_tap_time, standardize_body_number
 
