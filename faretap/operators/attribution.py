@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretap.functions import standardize_body_number
-from faretap.operators.lookups import checked_broadcast, is_bounded, null_safe_equal
+from faretap.operators.lookups import checked_broadcast, has_null_key, is_bounded, null_safe_equal
 from faretap.operators.sql_fragments import KEPT_FEEDS_SQL, routed_sql, service_day_sql
 from faretap.schemas import UNKNOWN_ROUTE
 
@@ -77,7 +77,9 @@ def attribute_bus(
     """
     lookup = assignment_routes(assignments, routes, standardize_assignments)
     day, bus = bus_customers["tanggal"], bus_customers["no_body_var_std"]
-    if lookup.where(F.col("_day").isNull() | F.col("_bus").isNull()).isEmpty():
+    # A standardised body number is null exactly when the raw one is, so the
+    # raw assignment columns tell whether the lookup has a null key.
+    if not has_null_key(assignments, ["tanggal_realisasi", "bus_body_no"]):
         keyed = bus_customers.where(day.isNotNull() & bus.isNotNull())
         joined = keyed.join(
             lookup, (keyed["tanggal"] == lookup["_day"]) & (keyed["no_body_var_std"] == lookup["_bus"]), "left"

@@ -20,7 +20,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 # Results of size checks per DataFrame object, so a lookup reused across many
 # deliveries or micro-batches of one job is counted once.
-_checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+_checked: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 
 
 def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -34,6 +34,22 @@ def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return known[max_rows]
 
 
+def has_null_key(df: DataFrame, keys: list[str]) -> bool:
+    """Whether any row of ``df`` has a null in one of ``keys``; remembered per
+    DataFrame object like the size checks."""
+    try:
+        known = _checked.setdefault(df, {})
+    except TypeError:
+        known = {}
+    tag = ("null", tuple(keys))
+    if tag not in known:
+        cond = F.lit(False)
+        for k in keys:
+            cond = cond | F.col(k).isNull()
+        known[tag] = not df.where(cond).isEmpty()
+    return known[tag]
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it holds at most ``max_rows`` rows."""
     return F.broadcast(df) if is_bounded(df, max_rows) else df
