@@ -12,13 +12,13 @@ than repeated joins.
 
 Taps are ordered per card and service day; a journey that crosses midnight
 is not paired. The ordered steps use :mod:`faretap.operators.sequences`, which
-bucket each card-day by minute, so even a card holding a large share of all
+bucket each card-day by minute of the day, so even a card holding a large share of all
 taps is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretap.operators.lookups import checked_broadcast, null_safe_equal
@@ -28,6 +28,12 @@ JOURNEY_MAX_MINUTES = 240
 TRANSFER_MINUTES = 60
 
 
+def minute_of_day(ts: Column) -> Column:
+    """Minute of the day of a zone-less timestamp: the ordering bucket within
+    a card and day, monotone in time and free of any time zone."""
+    return F.hour(ts) * 60 + F.minute(ts)
+
+
 def card_taps(halte_customers: DataFrame, bus_customers: DataFrame, shelter_corridor: DataFrame) -> DataFrame:
     """Customer taps of both feeds with a card, a time and a direction, each
     with its place (shelter or bus) and, for shelters, the corridor."""
@@ -49,7 +55,7 @@ def pair_journeys(taps: DataFrame, max_minutes: int = JOURNEY_MAX_MINUTES) -> Da
     paired = next_row(
         taps,
         keys=["card_number_var", "tanggal"],
-        bucket=F.date_trunc("minute", "waktu_transaksi"),
+        bucket=minute_of_day(F.col("waktu_transaksi")),
         order=["waktu_transaksi", "feed", "src_order"],
         values=["waktu_transaksi", "gate_in_boo", "feed", "place", "corridor", "fare_int"],
     )
@@ -91,7 +97,7 @@ def chain_trips(journeys: DataFrame, transfer_minutes: int = TRANSFER_MINUTES) -
     """Trips of successive journeys with at most ``transfer_minutes`` between
     one journey's tap-out and the next one's tap-in."""
     keys = ["card_number_var", "tanggal"]
-    bucket = F.date_trunc("minute", "tap_in_time")
+    bucket = minute_of_day(F.col("tap_in_time"))
     order = ["tap_in_time", "tap_out_time", "origin", "destination"]
     with_prev = prev_row(journeys, keys, bucket, order, ["tap_out_time"])
     gap = F.timestamp_diff("SECOND", F.col("prev_tap_out_time"), F.col("tap_in_time"))
