@@ -53,3 +53,19 @@ def test_journeys_do_not_window_over_whole_cards(spark, data_dir):
     text = plan_text(jobs.card_journeys(spark, f"{data_dir}/sf0.001"))
     windows = [line for line in text.splitlines() if "windowspecdefinition(card_number_var#" in line]
     assert windows and all("_bucket" in line for line in windows if "lead(" in line)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    sf = f"{data_dir}/sf0.001"
+    names = ["report_card_type", "late_arrivals", "card_journeys", "stream_shelter_hourly_load"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = {}
+    try:
+        for tz in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            for n in names:
+                rows = sorted(tuple(str(x) for x in r) for r in getattr(jobs, n)(spark, sf).collect())
+                seen.setdefault(n, rows)
+                assert rows == seen[n], (n, tz)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
