@@ -58,3 +58,29 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 def null_safe_equal(left: Column, right: Column) -> Column:
     """Join key equality where a null key matches only a null key."""
     return left.eqNullSafe(right)
+
+
+def anti_join_null_safe(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Rows of ``left`` with no row of ``right`` equal on every pair of keys,
+    where a null key matches only a null key.
+
+    A null-safe join hashes every null-key row to one task. When ``right``
+    has no null key (checked once per DataFrame), a row of ``left`` with a
+    null key can match nothing, so those rows bypass the join and the rest
+    use a plain equi-join.
+    """
+    if has_null_key(right, [r for _, r in pairs]):
+        cond = None
+        for lk, rk in pairs:
+            c = null_safe_equal(left[lk], right[rk])
+            cond = c if cond is None else cond & c
+        return left.join(right, cond, "left_anti")
+    null_left = F.lit(False)
+    for lk, _ in pairs:
+        null_left = null_left | F.col(lk).isNull()
+    keyed = left.where(~null_left)
+    cond = None
+    for lk, rk in pairs:
+        c = keyed[lk] == right[rk]
+        cond = c if cond is None else cond & c
+    return keyed.join(right, cond, "left_anti").unionByName(left.where(null_left))

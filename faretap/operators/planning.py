@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretap.functions import standardize_body_number
-from faretap.operators.lookups import checked_broadcast, null_safe_equal
+from faretap.operators.lookups import anti_join_null_safe, checked_broadcast, null_safe_equal
 from faretap.schemas import UNKNOWN_ROUTE
 
 ANOMALY_THRESHOLD = 3.5
@@ -137,11 +137,7 @@ def impute_bus_routes(bus_customers: DataFrame, assignments: DataFrame, routes:
     """
     taps = bus_customers.where(F.col("tanggal").isNotNull())
     raw_keys = assignments.select(F.col("tanggal_realisasi").alias("_d"), F.col("bus_body_no").alias("_b")).distinct()
-    unmatched = taps.join(
-        raw_keys,
-        null_safe_equal(taps["tanggal"], raw_keys["_d"]) & null_safe_equal(taps["no_body_var_std"], raw_keys["_b"]),
-        "left_anti",
-    )
+    unmatched = anti_join_null_safe(taps, raw_keys, [("tanggal", "_d"), ("no_body_var_std", "_b")])
     # The route each bus ran on the most days (ties: smaller code).
     runs = (
         assignments.select(standardize_body_number("bus_body_no").alias("_bus"), "rute_realisasi", "tanggal_realisasi")

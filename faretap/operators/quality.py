@@ -20,7 +20,7 @@ from faretap.functions import (
     standardize_body_number,
 )
 from faretap.operators.dedup import keep_first
-from faretap.operators.lookups import checked_broadcast, null_safe_equal
+from faretap.operators.lookups import anti_join_null_safe, checked_broadcast, null_safe_equal
 from faretap.operators.sql_fragments import (
     KEPT_FEEDS_SQL,
     body_number_sql,
@@ -151,12 +151,7 @@ def unmatched_bus_taps(bus_customers: DataFrame, assignments: DataFrame) -> Data
     raw_keys = assignments.select(
         F.col("tanggal_realisasi").alias("_day"), F.col("bus_body_no").alias("_bus")
     ).distinct()
-    unmatched = taps.join(
-        raw_keys,
-        null_safe_equal(taps["tanggal"], raw_keys["_day"])
-        & null_safe_equal(taps["no_body_var_std"], raw_keys["_bus"]),
-        "left_anti",
-    )
+    unmatched = anti_join_null_safe(taps, raw_keys, [("tanggal", "_day"), ("no_body_var_std", "_bus")])
     grouped = unmatched.groupBy("tanggal", "no_body_var_std").agg(
         F.count(F.lit(1)).cast("bigint").alias("taps"),
         F.coalesce(F.sum("fare_int"), F.lit(0)).cast("bigint").alias("amount"),

@@ -134,3 +134,13 @@ def test_bus_null_keys_match_only_null_keys(spark):
     assert got == {"n1": "UNKNOWN", "k1": "R1", "t1": "UNKNOWN"}
     got = {r["uuid"]: r["route_code"] for r in attribution.attribute_bus(b, with_null, routes).collect()}
     assert got == {"n1": "R2", "k1": "R1", "t1": "UNKNOWN"}
+
+
+def test_null_safe_anti_join_both_paths(spark):
+    from faretap.operators.lookups import anti_join_null_safe
+
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "id int, k string")
+    plain = spark.createDataFrame([("a",)], "rk string")
+    with_null = spark.createDataFrame([("a",), (None,)], "rk string")
+    assert sorted(r[0] for r in anti_join_null_safe(left, plain, [("k", "rk")]).collect()) == [2, 3]
+    assert sorted(r[0] for r in anti_join_null_safe(left, with_null, [("k", "rk")]).collect()) == [3]
