@@ -84,3 +84,28 @@ def anti_join_null_safe(left: DataFrame, right: DataFrame, pairs: list[tuple[str
         c = keyed[lk] == right[rk]
         cond = c if cond is None else cond & c
     return keyed.join(right, cond, "left_anti").unionByName(left.where(null_left))
+
+
+def left_join_null_safe(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Left join where a null key matches only a null key, without sending all
+    null-key rows of ``left`` to one task when ``right`` has no null key: those
+    rows skip the join and get null ``right`` columns."""
+    if has_null_key(right, [r for _, r in pairs]):
+        cond = None
+        for lk, rk in pairs:
+            c = null_safe_equal(left[lk], right[rk])
+            cond = c if cond is None else cond & c
+        return left.join(right, cond, "left")
+    null_left = F.lit(False)
+    for lk, _ in pairs:
+        null_left = null_left | F.col(lk).isNull()
+    keyed = left.where(~null_left)
+    cond = None
+    for lk, rk in pairs:
+        c = keyed[lk] == right[rk]
+        cond = c if cond is None else cond & c
+    joined = keyed.join(right, cond, "left")
+    unkeyed = left.where(null_left).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    )
+    return joined.unionByName(unkeyed)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretap.functions import standardize_body_number
-from faretap.operators.lookups import anti_join_null_safe, checked_broadcast, null_safe_equal
+from faretap.operators.lookups import anti_join_null_safe, checked_broadcast, left_join_null_safe
 from faretap.schemas import UNKNOWN_ROUTE
 
 ANOMALY_THRESHOLD = 3.5
@@ -159,7 +159,7 @@ def impute_bus_routes(bus_customers: DataFrame, assignments: DataFrame, routes:
         "_lat", "_lon", F.col("route_code").alias("by_position")
     )
     out = unmatched.select("src_order", "tanggal", "no_body_var_std", *cell)
-    out = out.join(usual, null_safe_equal(out["no_body_var_std"], usual["_bus"]), "left")
+    out = left_join_null_safe(out, usual, [("no_body_var_std", "_bus")])
     out = out.join(near, ["_lat", "_lon"], "left")
     predicted = F.coalesce("by_history", "by_position")
     r = checked_broadcast(routes.select(F.col("route_code").alias("_code"), "route_name"))

@@ -144,3 +144,15 @@ def test_null_safe_anti_join_both_paths(spark):
     with_null = spark.createDataFrame([("a",), (None,)], "rk string")
     assert sorted(r[0] for r in anti_join_null_safe(left, plain, [("k", "rk")]).collect()) == [2, 3]
     assert sorted(r[0] for r in anti_join_null_safe(left, with_null, [("k", "rk")]).collect()) == [3]
+
+
+def test_null_safe_left_join_both_paths(spark):
+    from faretap.operators.lookups import left_join_null_safe
+
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "id int, k string")
+    plain = spark.createDataFrame([("a", "x")], "rk string, v string")
+    with_null = spark.createDataFrame([("a", "x"), (None, "y")], "rk string, v string")
+    got = sorted((r["id"], r["v"]) for r in left_join_null_safe(left, plain, [("k", "rk")]).collect())
+    assert got == [(1, "x"), (2, None), (3, None)]
+    got = sorted((r["id"], r["v"]) for r in left_join_null_safe(left, with_null, [("k", "rk")]).collect())
+    assert got == [(1, "x"), (2, "y"), (3, None)]
