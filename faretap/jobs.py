@@ -107,7 +107,6 @@ def _both_feeds(fn) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed, the uuid and position of the first record of each uuid."""
-
     def one(feed: str) -> DataFrame:
         raw = read_input(spark, source_dir, "transaksi_halte" if feed == "halte" else "transaksi_bus")
         return keep_first(raw).select(F.lit(feed).alias("feed"), "uuid", ORDER_COLUMN)
@@ -117,7 +116,6 @@ def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flag_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer flag of every delivered record, before deduplication."""
-
     def one(feed: str) -> DataFrame:
         raw = read_input(spark, source_dir, "transaksi_halte" if feed == "halte" else "transaksi_bus")
         return raw.select(F.lit(feed).alias("feed"), ORDER_COLUMN,
@@ -128,7 +126,6 @@ def flag_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parsed tap and insert times and tap day of every delivered record."""
-
     def one(feed: str) -> DataFrame:
         raw = read_input(spark, source_dir, "transaksi_halte" if feed == "halte" else "transaksi_bus")
         return raw.select(
@@ -148,7 +145,6 @@ def parse_assignment_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standardize_body_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standard body number of every on-board tap record."""
-
     raw = read_input(spark, source_dir, "transaksi_bus")
     return raw.select(ORDER_COLUMN, "no_body_var",
                       standardize_body_number("no_body_var").alias("no_body_var_std"))
@@ -161,7 +157,6 @@ def customer_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attribute_bus_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each kept customer bus tap with the route its bus ran that day."""
-
     bus = attribution.attribute_bus(
         _customers(spark, source_dir, "bus"),
         cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus")),
@@ -172,7 +167,6 @@ def attribute_bus_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attribute_halte_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each kept customer station tap with its shelter corridor's route."""
-
     halte = attribution.attribute_halte(
         _customers(spark, source_dir, "halte"),
         read_input(spark, source_dir, "shelter_corridor"),
@@ -190,25 +184,21 @@ def _raw(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed: rows read, duplicates removed, rows loaded, customer taps."""
-
     return _both_feeds(lambda f: quality.row_count_audit(_raw(spark, source_dir, f), f))
 
 
 def duplicate_uuid_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed, each repeated uuid with copies, kept record and resend check."""
-
     return _both_feeds(lambda f: quality.duplicate_uuid_summary(_raw(spark, source_dir, f), f))
 
 
 def cross_feed_uuid_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """uuids kept in both feeds, which every report counts twice."""
-
     return quality.cross_feed_uuid_overlap(_raw(spark, source_dir, "halte"), _raw(spark, source_dir, "bus"))
 
 
 def lookup_key_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated and null join keys of the three lookups."""
-
     routes = read_input(spark, source_dir, "routes")
     shelters = read_input(spark, source_dir, "shelter_corridor")
     raw_assignments = read_input(spark, source_dir, "realisasi_bus")
@@ -226,7 +216,6 @@ def lookup_key_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def assignment_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buses with more than one assignment row on a day, with the routes."""
-
     return quality.assignment_conflicts(
         cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus"))
     )
@@ -234,7 +223,6 @@ def assignment_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_bus_taps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer bus taps without an assignment that day, per day and bus."""
-
     return quality.unmatched_bus_taps(
         _customers(spark, source_dir, "bus"),
         cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus")),
@@ -243,7 +231,6 @@ def unmatched_bus_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unknown_shelters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shelter names of customer station taps missing from the lookup."""
-
     return quality.unknown_shelters(
         _customers(spark, source_dir, "halte"), read_input(spark, source_dir, "shelter_corridor")
     )
@@ -251,7 +238,6 @@ def unknown_shelters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def card_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw card type spellings of kept rows and what they would merge to."""
-
     cols = ["card_type_var"]
     kept = cleaned_feed(spark, source_dir, "halte").select(*cols).unionByName(
         cleaned_feed(spark, source_dir, "bus").select(*cols)
@@ -261,7 +247,6 @@ def card_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def body_number_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw spellings of each standard body number in taps and assignments."""
-
     return quality.body_number_variants(
         _raw(spark, source_dir, "bus"), read_input(spark, source_dir, "realisasi_bus")
     )
@@ -269,7 +254,6 @@ def body_number_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_fact_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned fact values longer than their warehouse column."""
-
     return _both_feeds(
         lambda f: quality.fact_length_violations(cleaned_feed(spark, source_dir, f), f)
     )
@@ -277,7 +261,6 @@ def validate_fact_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bad_time_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered records whose tap time is missing or unparseable."""
-
     return _both_feeds(lambda f: quality.bad_time_rows(_raw(spark, source_dir, f), f))
 
 
@@ -293,41 +276,35 @@ def _customer_rows_both(spark: SparkSession, source_dir: str, cols: list[str]) -
 
 def top_shelters_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten busiest shelters of each day by customer station taps."""
-
     return ridership.top_shelters_daily(_customers(spark, source_dir, "halte"))
 
 
 def hourly_ridership_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer taps and revenue by feed, hour of day and gate direction."""
-
     cols = ["feed", "waktu_transaksi", "gate_in_boo", "uuid", "fare_int"]
     return ridership.hourly_profile(_customer_rows_both(spark, source_dir, cols))
 
 
 def card_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per card: taps, spend, active days, first and last tap."""
-
     cols = ["card_number_var", "fare_int", "waktu_transaksi"]
     return ridership.card_activity(_customer_rows_both(spark, source_dir, cols))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per tap day and feed, customer taps that reached the back office late."""
-
     cols = ["feed", "tanggal", "insert_on_dtm"]
     return ridership.late_arrivals(_customer_rows_both(spark, source_dir, cols))
 
 
 def approx_distinct_cards_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct cards with customer taps per day, both feeds."""
-
     taps = _customer_rows_both(spark, source_dir, ["tanggal", "card_number_var"])
     return ridership.distinct_cards(taps.where(F.col("tanggal").isNotNull()), ["tanggal"])
 
 
 def approx_distinct_cards_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct cards per day and attributed route."""
-
     routed = _routed(spark, source_dir, extra=["card_number_var"]).where(
         F.col("tanggal").isNotNull() & F.col("gate_in_boo").isNotNull()
     )
@@ -336,13 +313,11 @@ def approx_distinct_cards_by_route(spark: SparkSession, source_dir: str) -> Data
 
 def approx_shelter_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shelters carrying at least one percent of customer station taps."""
-
     return ridership.shelter_heavy_hitters(_customers(spark, source_dir, "halte"))
 
 
 def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the five inputs, failing on the first unreadable one."""
-
     return input_row_counts(read_inputs(spark, source_dir))
 
 
@@ -350,7 +325,6 @@ def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fresh_warehouse(spark: SparkSession):
-
     return Warehouse.fresh(spark)
 
 
@@ -360,7 +334,6 @@ def run_daily_etl(spark: SparkSession, source_dir: str, warehouse=None, csv_dir:
     Without arguments, tables go to a new database and CSV files to a new
     folder under the shared work folder.
     """
-
     warehouse = warehouse or _fresh_warehouse(spark)
     csv_dir = csv_dir or new_run_dir(spark, "reports")
     return daily.run_daily_etl(spark, source_dir, warehouse, csv_dir)
@@ -368,7 +341,6 @@ def run_daily_etl(spark: SparkSession, source_dir: str, warehouse=None, csv_dir:
 
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse=None, csv_dir: str | None = None) -> DataFrame:
     """Store both cleaned feeds, then replace and publish each report."""
-
     warehouse = warehouse or _fresh_warehouse(spark)
     csv_dir = csv_dir or new_run_dir(spark, "reports")
     return daily.load_warehouse(spark, daily.clean_transactions(read_inputs(spark, source_dir)), warehouse, csv_dir)
@@ -376,7 +348,6 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse=None, csv_dir
 
 def replace_reports(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Replace each report table with freshly computed rows."""
-
     warehouse = warehouse or _fresh_warehouse(spark)
     c = daily.clean_transactions(read_inputs(spark, source_dir))
     for name, rows in daily.build_reports(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor).items():
@@ -387,7 +358,6 @@ def replace_reports(spark: SparkSession, source_dir: str, warehouse=None) -> Dat
 def csv_report_sink(spark: SparkSession, source_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Write report_<name>.csv for each report; returns every line of the
     written files, read back with its line number."""
-
     csv_dir = csv_dir or new_run_dir(spark, "reports")
     c = daily.clean_transactions(read_inputs(spark, source_dir))
     for name, rows in daily.build_reports(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor).items():
@@ -420,7 +390,6 @@ def store_bus_facts(spark: SparkSession, source_dir: str, warehouse=None) -> Dat
 def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both cleaned feeds in one table (feed column added, body number null
     for station taps), after checking every assignment day parses."""
-
     inputs = read_inputs(spark, source_dir)
     cleaning.check_assignments(inputs.realisasi_bus)
     c = daily.clean_transactions(inputs)
@@ -431,7 +400,6 @@ def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three reports in one long table, one ``report`` value each."""
-
     c = daily.clean_transactions(read_inputs(spark, source_dir))
     built = daily.build_reports(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor)
     out = None
@@ -458,7 +426,6 @@ def _lookups(spark: SparkSession, source_dir: str):
 def incremental_fact_merge(spark: SparkSession, source_dir: str, batches: int = 4, warehouse=None) -> DataFrame:
     """Merge each feed into the fact tables as ``batches`` consecutive
     deliveries; returns the stored (feed, uuid, src_order)."""
-
     warehouse = warehouse or _fresh_warehouse(spark)
     feeds = {f: _raw(spark, source_dir, f) for f in ("halte", "bus")}
     incremental.apply_deliveries(spark, warehouse, feeds, batches)
@@ -468,7 +435,6 @@ def incremental_fact_merge(spark: SparkSession, source_dir: str, batches: int =
 def incremental_report_refresh(spark: SparkSession, source_dir: str, batches: int = 4, warehouse=None) -> DataFrame:
     """Merge deliveries and rebuild only the report days each one touches;
     returns the card-type report table after the last delivery."""
-
     warehouse = warehouse or _fresh_warehouse(spark)
     feeds = {f: _raw(spark, source_dir, f) for f in ("halte", "bus")}
     incremental.apply_deliveries(spark, warehouse, feeds, batches, lookups=_lookups(spark, source_dir))
@@ -480,7 +446,6 @@ def rebuild_report_days(spark: SparkSession, source_dir: str, first_day=None, la
     """Store the facts, then rebuild the reports for tap days in
     [first_day, last_day] (by default every tap day in the feeds); returns
     the recomputed card-type rows."""
-
     warehouse = warehouse or _fresh_warehouse(spark)
     for feed in ("halte", "bus"):
         if not warehouse.exists(f"dummy_transaksi_{feed}"):
@@ -502,45 +467,43 @@ def rebuild_report_days(spark: SparkSession, source_dir: str, first_day=None, la
 
 def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed tap rows of every readable data line of the delivered extracts."""
-
     return extracts.scan_extracts(read_input(spark, source_dir, "feed_lines"))
 
 
 def csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Data lines of the delivered extracts that cannot be read, with reason."""
-
     return extracts.rejected_lines(read_input(spark, source_dir, "feed_lines"))
 
 
 def feed_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each extract file's header checked against its feed's column list."""
-
     return extracts.header_check(read_input(spark, source_dir, "feed_lines"))
 
 
 # ---------------------------------------------------------------- streams
 
 
-def _ingest(spark: SparkSession, source_dir: str, warehouse, on_days=None, feeds=("halte", "bus")):
-
+def _ingest(spark: SparkSession, source_dir: str, warehouse, on_days=None, feeds=("halte", "bus"),
+            max_files: int | None = None):
     query = ingest.start_tap_ingest(
-        spark, source_dir, warehouse, new_run_dir(spark, "stream-checkpoint"), on_days=on_days, feeds=feeds
+        spark, source_dir, warehouse, new_run_dir(spark, "stream-checkpoint"), on_days=on_days, feeds=feeds,
+        max_files=max_files,
     )
     ingest.run_to_end(query)
     warehouse.refresh()
 
 
-def stream_tap_ingest(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+def stream_tap_ingest(spark: SparkSession, source_dir: str, warehouse=None,
+                      max_files: int | None = None) -> DataFrame:
     """Stream both feeds into the fact tables, one row per uuid and feed;
-    returns the stored (feed, uuid, src_order)."""
-
+    returns the stored (feed, uuid, src_order). ``max_files`` bounds the files
+    each micro-batch takes."""
     warehouse = warehouse or _fresh_warehouse(spark)
-    _ingest(spark, source_dir, warehouse)
+    _ingest(spark, source_dir, warehouse, max_files=max_files)
     return incremental.stored_keys(warehouse)
 
 
 def _stream_reports(spark: SparkSession, source_dir: str, report: str, warehouse=None) -> DataFrame:
-
     warehouse = warehouse or _fresh_warehouse(spark)
     _ingest(spark, source_dir, warehouse, ingest.report_refresher(*_lookups(spark, source_dir)))
     if not warehouse.exists(f"report_{report}"):
@@ -565,7 +528,6 @@ def stream_report_route(spark: SparkSession, source_dir: str, warehouse=None) ->
 
 def stream_shelter_hourly_load(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Hourly customer taps per shelter kept current by the station stream."""
-
     warehouse = warehouse or _fresh_warehouse(spark)
     ingest.create_hourly_table(warehouse)
     _ingest(spark, source_dir, warehouse, ingest.hourly_refresher(), feeds=("halte",))
@@ -574,7 +536,6 @@ def stream_shelter_hourly_load(spark: SparkSession, source_dir: str, warehouse=N
 
 def stream_validation_quarantine(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Check every streamed tap record; failing rows go to a quarantine table."""
-
     quarantine_dir = quarantine_dir or new_run_dir(spark, "quarantine")
     query = ingest.start_validation_quarantine(
         spark, source_dir, quarantine_dir, new_run_dir(spark, "stream-checkpoint")
@@ -587,7 +548,6 @@ def stream_validation_quarantine(spark: SparkSession, source_dir: str, quarantin
 
 
 def _card_taps(spark: SparkSession, source_dir: str) -> DataFrame:
-
     return journeys.card_taps(
         _customers(spark, source_dir, "halte"),
         _customers(spark, source_dir, "bus"),
@@ -598,33 +558,28 @@ def _card_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 def card_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each card's tap-in paired with its next tap when that is a tap-out:
     origin, destination, duration and fare."""
-
     return journeys.pair_journeys(_card_taps(spark, source_dir))
 
 
 def od_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily journey counts between places and between corridors."""
-
     return journeys.od_matrix(journeys.pair_journeys(_card_taps(spark, source_dir)))
 
 
 def trip_chaining(spark: SparkSession, source_dir: str) -> DataFrame:
     """A card's successive journeys chained into trips with transfers."""
-
     return journeys.chain_trips(journeys.pair_journeys(_card_taps(spark, source_dir)))
 
 
 def shelter_load_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shelter-days scored against the shelter's usual day; ``anomaly`` flags
     strong departures."""
-
     return planning.load_anomalies(planning.shelter_day_counts(_customers(spark, source_dir, "halte")))
 
 
 def forecast_daily_ridership(spark: SparkSession, source_dir: str, last_day=None, horizon: int = 7) -> DataFrame:
     """Taps per day, route and gate forecast for the ``horizon`` days after the
     last day of the route report (or after ``last_day``)."""
-
     history = report_route(spark, source_dir)
     if last_day is None:
         last_day = history.agg(F.max("tanggal")).first()[0]
@@ -636,7 +591,6 @@ def forecast_daily_ridership(spark: SparkSession, source_dir: str, last_day=None
 
 def impute_bus_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted routes of customer bus taps whose bus has no assignment that day."""
-
     routes = checked_broadcast(read_input(spark, source_dir, "routes"))
     halte = attribution.attribute_halte(
         _customers(spark, source_dir, "halte"), read_input(spark, source_dir, "shelter_corridor"), routes
@@ -655,7 +609,6 @@ def impute_bus_route(spark: SparkSession, source_dir: str) -> DataFrame:
 def create_tables(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Check the inputs, then drop and recreate the five empty warehouse
     tables; returns their columns and declared types."""
-
     daily.validate_inputs(read_inputs(spark, source_dir))
     warehouse = warehouse or _fresh_warehouse(spark)
     for feed in ("halte", "bus"):
@@ -677,7 +630,6 @@ def create_tables(spark: SparkSession, source_dir: str, warehouse=None) -> DataF
 def append_transactions(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Append both cleaned feeds, customers or not, to fresh fact tables;
     returns the rows each table holds."""
-
     warehouse = warehouse or _fresh_warehouse(spark)
     for feed in ("halte", "bus"):
         warehouse.create_fact_table(feed)
@@ -694,7 +646,6 @@ def filter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def project_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both cleaned feeds in their stored column order, tagged by feed."""
-
     halte = cleaned_feed(spark, source_dir, "halte").select(*HALTE_FACT_COLUMNS).withColumn("feed", F.lit("halte"))
     bus = cleaned_feed(spark, source_dir, "bus").select(*BUS_FACT_COLUMNS).withColumn("feed", F.lit("bus"))
     return halte.unionByName(bus, allowMissingColumns=True)
@@ -710,7 +661,6 @@ def project_common(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_halte_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer station taps with their shelter's corridor, as text, under
     the name ``route_code_shelter``; null when the shelter is unknown."""
-
     taps = _customers(spark, source_dir, "halte")
     shelters = checked_broadcast(read_input(spark, source_dir, "shelter_corridor").select(
         F.col("shelter_name_var").alias("_s"), F.col("corridor_code").cast("string").alias("route_code_shelter")))
@@ -721,7 +671,6 @@ def join_halte_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_bus_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer bus taps with the route code their bus ran that day (raw
     assignment body numbers); one row per matching assignment."""
-
     taps = _customers(spark, source_dir, "bus")
     a = cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus"))
     return taps.join(
