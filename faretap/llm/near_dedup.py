@@ -31,7 +31,7 @@ MIN_PERCENT = 85
 BINS = 125
 BAND_ROWS = 5
 # Centres of a bucket in each round after the first.
-CENTRES_PER_ROUND = 8
+CENTRES_PER_ROUND = 4
 # Identifiers take 8 bytes, so this many are broadcast; more are joined by shuffle.
 BROADCAST_IDS = 2_000_000
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
