@@ -86,7 +86,10 @@ def with_measures(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     covered = F.aggregate(
         F.transform("__at", lambda p, i: F.least(F.coalesce(F.get("__at", i + 1) - p, F.lit(window)), F.lit(window))),
         F.lit(0).cast("long"), lambda total, n: total + n)
-    return repeated.select(*counted, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    # The part of a random number below 1 is always 0. It keeps a later filter above
+    # this select; pushed below, it would hold every step many times over.
+    held = F.floor(F.rand(0)).cast("long")
+    return repeated.select(*counted, (F.coalesce(covered, F.lit(0)) + held).cast("long").alias("n_repeat_words"))
 
 
 def _verdict(rules: tuple, measures: dict[str, Column]) -> Column:
