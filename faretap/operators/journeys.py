@@ -1,7 +1,7 @@
 """Journeys, origin-destination counts and trips from paired card taps.
 
 A journey is a customer tap-in followed, as the card's very next tap, by a
-tap-out within ``max_minutes``. Its origin and destination are where the two
+tap-out, however long the ride and also across midnight. Its origin and destination are where the two
 taps happened: the shelter name for station taps, the standard body number
 for on-board taps (a bus has no stop in the feed). Shelters also carry their
 corridor. Trips chain a card's successive journeys: the next journey joins
@@ -10,10 +10,9 @@ ended. Chaining "until no more journeys join" is a fixed point that a single
 ordered pass reaches, so it is a running sum over the card's journeys rather
 than repeated joins.
 
-Taps are ordered per card and service day; a journey that crosses midnight
-is not paired. The ordered steps use :mod:`faretap.operators.sequences`, which
-bucket each card-day by minute of the day, so even a card holding a large share of all
-taps is spread over many tasks.
+The ordered steps use :mod:`faretap.operators.sequences`, which bucket each
+card's taps by minute, so even a card holding a large share of all taps is
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from faretap.operators.lookups import checked_broadcast, null_safe_equal
 from faretap.operators.sequences import next_row, prev_row, running_sum
 
-JOURNEY_MAX_MINUTES = 240
 TRANSFER_MINUTES = 60
 
 
@@ -34,6 +32,12 @@ def minute_of_day(ts: Column) -> Column:
     return F.hour(ts) * 60 + F.minute(ts)
 
 
+def minute_number(ts: Column) -> Column:
+    """Minutes from a fixed day to a zone-less timestamp: an ordering bucket that
+    runs on across midnight."""
+    return F.unix_date(F.to_date(ts)) * 1440 + minute_of_day(ts)
+
+
 def card_taps(halte_customers: DataFrame, bus_customers: DataFrame, shelter_corridor: DataFrame) -> DataFrame:
     """Customer taps of both feeds with a card, a time and a direction, each
     with its place (shelter or bus) and, for shelters, the corridor."""
@@ -50,19 +54,21 @@ def card_taps(halte_customers: DataFrame, bus_customers: DataFrame, shelter_corr
     )
 
 
-def pair_journeys(taps: DataFrame, max_minutes: int = JOURNEY_MAX_MINUTES) -> DataFrame:
-    """Tap-ins paired with the card's next tap when that is a tap-out."""
+def pair_journeys(taps: DataFrame, max_minutes: int | None = None) -> DataFrame:
+    """Tap-ins paired with the card's next tap when that is a tap-out, at most
+    ``max_minutes`` later if given."""
     paired = next_row(
         taps,
-        keys=["card_number_var", "tanggal"],
-        bucket=minute_of_day(F.col("waktu_transaksi")),
+        keys=["card_number_var"],
+        bucket=minute_number(F.col("waktu_transaksi")),
         order=["waktu_transaksi", "feed", "src_order"],
         values=["waktu_transaksi", "gate_in_boo", "feed", "place", "corridor", "fare_int"],
     )
     duration = F.timestamp_diff("SECOND", F.col("waktu_transaksi"), F.col("next_waktu_transaksi"))
-    return paired.where(
-        F.col("gate_in_boo") & (F.col("next_gate_in_boo") == F.lit(False)) & (duration <= max_minutes * 60)
-    ).select(
+    journeys = paired.where(F.col("gate_in_boo") & (F.col("next_gate_in_boo") == F.lit(False)))
+    if max_minutes is not None:
+        journeys = journeys.where(duration <= max_minutes * 60)
+    return journeys.select(
         "card_number_var",
         "tanggal",
         F.col("waktu_transaksi").alias("tap_in_time"),

@@ -13,6 +13,8 @@ and key, not per tap, so the single file is written by one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType
@@ -56,23 +58,20 @@ def report_lines(report: str, rows: DataFrame) -> DataFrame:
 def write_lines_file(spark: SparkSession, lines: DataFrame, folder: str, file_name: str) -> str:
     """Write ``lines`` (ordered by ``line_no``) as one text file ``folder/file_name``.
 
-    Spark writes a part file into a staging folder that this call creates;
-    the part file is then moved to its final name and the staging folder
-    removed. An existing target file is never overwritten.
+    Spark writes a part file into a staging folder that this call creates; the
+    part file then takes the final name in one step, in place of the file of an
+    earlier run, and the staging folder is removed. A run that fails before
+    leaves the earlier file whole.
     """
     folder = folder.rstrip("/")
     target = f"{folder}/{file_name}"
-    staging = f"{folder}/_staging_{file_name}"
+    staging = f"{folder}/_staging_{file_name}_{uuid.uuid4().hex[:12]}"
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path_cls = jvm.org.apache.hadoop.fs.Path
     target_path = path_cls(target)
     fs = target_path.getFileSystem(conf)
-    if fs.exists(target_path):
-        raise FileExistsError(f"{target} already exists; publish each run into a new folder")
     staging_path = path_cls(staging)
-    if fs.exists(staging_path):
-        raise FileExistsError(f"{staging} already exists")
     (
         lines.coalesce(1)
         .sortWithinPartitions("line_no")
@@ -83,8 +82,12 @@ def write_lines_file(spark: SparkSession, lines: DataFrame, folder: str, file_na
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    if not fs.rename(parts[0], target_path):
-        raise RuntimeError(f"could not move {parts[0]} to {target}")
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    qualified = fs.makeQualified(target_path)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(qualified.toUri(), conf).rename(
+        fs.makeQualified(parts[0]), qualified, options)
     fs.delete(staging_path, True)
     return target
 

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from faretap import jobs
@@ -62,3 +63,19 @@ def test_stream_reports_and_quarantine_match_batch(spark, data_dir):
     q = sorted_rows(jobs.stream_validation_quarantine(spark, sf))
     bad = sorted_rows(jobs.bad_time_quarantine(spark, sf).select("feed", "src_order"))
     assert {(r[0], r[1]) for r in q if "bad_time" in r[2]} == set(bad)
+
+
+def test_stream_reads_feeds_delivered_as_folders(spark, data_dir, scratch):
+    landing = f"{scratch}/landing"
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/transaksi_halte.parquet")
+    feed.repartition(3).write.parquet(f"{landing}/transaksi_halte.parquet")
+    stream = ingest.both_feeds_stream(spark, landing, feeds=("halte",))
+    query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ckpt").trigger(
+        availableNow=True).start(f"{scratch}/out")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == feed.count()
+
+
+def test_stream_without_any_delivery_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        ingest.both_feeds_stream(spark, f"{scratch}/nowhere")

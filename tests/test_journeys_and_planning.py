@@ -59,6 +59,14 @@ def test_journeys_and_trips(spark):
     assert od[("place", "X", "Y")] == 1 and od[("corridor", "3", "1")] == 1
 
 
+def test_long_rides_and_rides_across_midnight_are_paired(spark):
+    taps = _taps(spark, [("c1", 0, True, "halte", "X", "1", 3500), ("c1", 600, False, "halte", "Y", "2", 0),
+                         ("c1", 950, True, "halte", "Y", "2", 3500), ("c1", 970, False, "halte", "X", "1", 0)])
+    got = sorted((r.tap_in_time, r.duration_s) for r in journeys.pair_journeys(taps).collect())
+    assert got == [(T0, 600 * 60), (T0 + dt.timedelta(minutes=950), 20 * 60)]
+    assert journeys.pair_journeys(taps, max_minutes=60).count() == 1
+
+
 def test_anomaly_flags_only_the_spike(spark):
     rows = [("S1", dt.date(2026, 5, d), 5) for d in range(4, 30) if dt.date(2026, 5, d).weekday() < 5]
     rows = [(s, d, 50 if d == dt.date(2026, 5, 13) else n) for s, d, n in rows]

@@ -82,8 +82,10 @@ def test_csv_quoting_and_formats(spark, scratch):
     assert lines[1] == "2026-05-01,10,  spaced ,False,1,0"
     assert lines[2] == '2026-05-01,R1,"Lingkar ""Malam"", Kota",True,3,10500'
     assert not any(n.startswith("_staging") for n in os.listdir(scratch))
-    with pytest.raises(FileExistsError):
-        write_report_csv(spark, "route", rows, scratch)
+    write_report_csv(spark, "route", rows.where("route_code = '10'"), scratch)
+    with open(path) as fh:
+        assert fh.read().split("\n")[:-1] == lines[:2]
+    assert not any(n.startswith("_staging") for n in os.listdir(scratch))
 
 
 def test_created_tables_declare_lengths_and_wide_measures(spark, data_dir):
