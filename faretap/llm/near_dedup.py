@@ -8,14 +8,17 @@ signature values meet in a bucket.
 
 A bucket does not compare all its members. Each is paired with one centre, so a
 bucket of n documents gives n - 1 pairs, which are checked on the full sets.
-Buckets that then still hold several groups pair the members of different groups
-through further centres, round after round, until a round finds no link. Exact copies are
-reduced to one representative beforehand.
+The centre is the document that shares most buckets with others, since the least
+edited copy of a text is the one that most copies are close to. Buckets that then
+still hold several groups pair the members of different groups through further
+centres, round after round, until a round finds no link. Exact copies are reduced
+to one representative beforehand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -190,41 +193,47 @@ def confirm(pairs: DataFrame, sets: DataFrame, min_percent: int = MIN_PERCENT) -
     return joined.select("a", "b", "left", "right").mapInArrow(run, "a long, b long, linked boolean")
 
 
-def _star_pairs(meetings: DataFrame, labels: DataFrame | None, salts: list[int]) -> DataFrame:
+def _meetings(copies: DataFrame) -> DataFrame:
+    """(doc_id, bucket, standing) for every bucket that several documents share.
+
+    A document's standing is the number of documents in all its buckets. The
+    least edited copy of a text has the highest, as it agrees with most others.
+    """
+    seen = copies.select(F.col("first_id").alias("doc_id"), F.posexplode("bands").alias("band", "bucket"))
+    seen = seen.select("doc_id", F.xxhash64("band", "bucket").alias("bucket"))
+    shared = materialise(seen.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared")
+    standing = seen.join(shared, "bucket").groupBy("doc_id").agg(
+        F.sum("n").alias("standing"), F.collect_list("bucket").alias("buckets"))
+    return materialise(standing.select("doc_id", F.explode("buckets").alias("bucket"), "standing"), "meetings")
+
+
+def _star_pairs(meetings: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
     """Each document of a bucket paired with the bucket's centres.
 
-    Each of ``salts`` scrambles the order of documents and makes the lowest a centre. With
-    ``labels`` (doc_id, component), buckets that lie in one component are done
-    and pairs within a component are left out.
+    At ``turn`` 0 the document with the highest standing is the only centre.
+    Later turns deal the documents into ``CENTRES_PER_ROUND`` parts, differently
+    each time, and take the highest of each part. With ``labels`` (doc_id,
+    component), buckets that lie in one component are done and pairs within a
+    component are left out.
     """
-    if labels is not None:
+    if labels is None:
+        meetings = meetings.withColumn("component", F.col("doc_id"))
+    else:
         meetings = materialise(
             meetings.join(labels, "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")), "meetings")
-        group = F.col("component")
-    else:
-        group = F.col("doc_id")
-    lowest = [F.min(F.col("doc_id").bitwiseXOR(F.lit(salt))).bitwiseXOR(F.lit(salt)) for salt in salts]
+    part = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(CENTRES_PER_ROUND if turn else 1))
+    highest = [F.max(F.when(part == k, F.struct("standing", "doc_id", "component")))
+               for k in range(CENTRES_PER_ROUND if turn else 1)]
     centres = meetings.groupBy("bucket").agg(
-        F.array(*lowest).alias("centres"), F.min(group).alias("low"), F.max(group).alias("high"))
-    centres = materialise(
-        centres.where("low < high").select("bucket", F.explode(F.array_distinct("centres")).alias("centre")), "centres")
-    pairs = meetings.join(centres, "bucket").where("doc_id != centre")
-    if labels is not None:
-        of_centre = labels.select(F.col("doc_id").alias("centre"), F.col("component").alias("other"))
-        pairs = pairs.join(of_centre, "centre", "left").where("component != coalesce(other, centre)")
+        F.array(*highest).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
+    centres = centres.where("low < high").select("bucket", F.explode("centres").alias("c")).where("c is not null")
+    centres = materialise(centres.select("bucket", F.col("c.doc_id").alias("centre"),
+                                         F.col("c.component").alias("other")), "centres")
+    pairs = meetings.join(centres, "bucket").where("component != other")
     return pairs.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
-def _salts(last: int, n: int) -> list[int]:
-    """The ``n`` orders that follow ``last``."""
-    out = []
-    for _ in range(n):
-        last = (last * 0x5851F42D4C957F2D + 0x2545F4914F6CDD1D) % 2**63
-        out.append(last)
-    return out
-
-
 def _few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
@@ -245,27 +254,23 @@ def group_near_copies(documents: DataFrame, min_percent: int = MIN_PERCENT) -> D
         .agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))
     )
     copies = materialise(copies, "representatives")
-    seen = copies.select(F.col("first_id").alias("doc_id"), F.posexplode("bands").alias("band", "bucket"))
-    seen = seen.select("doc_id", F.xxhash64("band", "bucket").alias("bucket"))
-    shared = materialise(seen.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "shared")
-    meetings = materialise(seen.join(shared, "bucket"), "meetings")
+    meetings = _meetings(copies)
 
-    links, tested, labels, salts = None, None, None, _salts(0, 1)
-    while True:
-        pairs = _star_pairs(meetings, labels, salts)
+    links, tested, labels = None, None, None
+    for turn in count():
+        pairs = _star_pairs(meetings, labels, turn)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialise(pairs, "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = full_sets(documents.join(_few(wanted), "doc_id", "left_semi")).dropDuplicates(["doc_id"])
         checked = materialise(confirm(pairs, materialise(sets, "sets"), min_percent), "checked")
+        tested = checked.select("a", "b") if tested is None else tested.union(checked.select("a", "b"))
         found = checked.where("linked").select("a", "b")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        tested = checked.select("a", "b") if tested is None else tested.union(checked.select("a", "b"))
         labels = connected_components(links).withColumnRenamed("node", "doc_id")
-        salts = _salts(salts[-1], CENTRES_PER_ROUND)
 
     groups = copies.select("content", "first_id")
     if labels is not None:
