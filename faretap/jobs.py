@@ -443,14 +443,11 @@ def incremental_report_refresh(spark: SparkSession, source_dir: str, batches: in
 
 def rebuild_report_days(spark: SparkSession, source_dir: str, first_day=None, last_day=None,
                         warehouse=None) -> DataFrame:
-    """Store the facts, then rebuild the reports for tap days in
-    [first_day, last_day] (by default every tap day in the feeds); returns
-    the recomputed card-type rows."""
+    """Rebuild the reports for tap days in [first_day, last_day] (by default
+    every tap day) from the feeds in ``source_dir``; returns the recomputed
+    card-type rows."""
     warehouse = warehouse or _fresh_warehouse(spark)
-    for feed in ("halte", "bus"):
-        if not warehouse.exists(f"dummy_transaksi_{feed}"):
-            warehouse.create_fact_table(feed)
-            warehouse.append_facts(feed, cleaned_feed(spark, source_dir, feed))
+    taps = cleaned_feed(spark, source_dir, "halte"), cleaned_feed(spark, source_dir, "bus")
     if first_day is None or last_day is None:
         span = _customer_taps(spark, source_dir).agg(F.min("tanggal"), F.max("tanggal")).first()
         first_day = first_day or span[0]
@@ -458,7 +455,7 @@ def rebuild_report_days(spark: SparkSession, source_dir: str, first_day=None, la
     if first_day is None:
         return spark.createDataFrame([], "tanggal date, card_type_var string, gate_in_boo boolean, "
                                          "jumlah_pelanggan bigint, total_amount bigint")
-    incremental.rebuild_report_days(warehouse, first_day, last_day, *_lookups(spark, source_dir))
+    incremental.rebuild_report_days(warehouse, first_day, last_day, *_lookups(spark, source_dir), taps)
     return warehouse.report("card_type").where(F.col("tanggal").between(F.lit(first_day), F.lit(last_day)))
 
 

@@ -24,13 +24,14 @@ _checked: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictiona
 
 
 def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows; reads at most one more."""
+    """Whether ``df`` holds at most ``max_rows`` rows. Counts combine in
+    each task, where a limit would send that many rows of every task to one."""
     try:
         known = _checked.setdefault(df, {})
     except TypeError:
         known = {}
     if max_rows not in known:
-        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+        known[max_rows] = df.count() <= max_rows
     return known[max_rows]
 
 

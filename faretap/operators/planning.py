@@ -37,10 +37,19 @@ CELL_DECIMALS = 2
 
 
 def shelter_day_counts(halte_customers: DataFrame) -> DataFrame:
-    return (
+    """Taps of each shelter on each day with taps anywhere, from the shelter's
+    first tap day on; a day on which it had none counts zero."""
+    counts = (
         halte_customers.where(F.col("tanggal").isNotNull() & F.col("shelter_name_var").isNotNull())
         .groupBy("tanggal", "shelter_name_var")
         .agg(F.count(F.lit(1)).cast("bigint").alias("taps"))
+    )
+    days = F.array(*[F.lit(r[0]) for r in counts.select("tanggal").distinct().collect()]).cast("array<date>")
+    first = counts.groupBy("shelter_name_var").agg(F.min("tanggal").alias("_first"))
+    calendar = first.select("shelter_name_var", F.explode(F.filter(days, lambda d: d >= F.col("_first"))).alias("tanggal"))
+    return (
+        calendar.join(counts, ["tanggal", "shelter_name_var"], "left")
+        .fillna(0, ["taps"])
         .withColumn("weekend", F.dayofweek("tanggal").isin(1, 7))
     )
 

@@ -10,7 +10,7 @@ Line numbers are exact without reading a file in one task: every row carries
 its split's start offset and a per-task row counter, a small per-split table
 gives how many lines earlier splits of the same file hold, and the number is
 that offset plus the row's place in its split. The feed position of a record
-is the file's rank by name times 2^32 plus its line number, unless the file
+is the file's rank by path times 2^32 plus its line number, unless the file
 carries a ``src_order`` column of its own.
 
 Lookups (routes, shelters, assignments) are plain headered CSV files and are
@@ -19,16 +19,23 @@ read with Spark's CSV reader, all columns as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faretap.schemas import FEED_INPUTS, INPUT_COLUMNS, NULL_TOKENS, ORDER_COLUMN, RAW_TYPES
 from faretap.sources.extracts import parsed_lines
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def decoded(path: Column) -> Column:
+    """A file's address with its %-escapes resolved; a plus sign is no escape there."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def numbered_lines(spark: SparkSession, path: str, full_path: bool = False) -> DataFrame:
     """(file_name, line_no, line) of every line of the text files at ``path``.
 
+    With ``full_path`` the name holds the folders too, which tells files of the
+    same name apart.
     Lines split on LF only, so a final CR stays on its line.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
@@ -43,7 +50,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     # counted broadcast the join is left to adaptive execution.
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return raw.join(splits, ["_path", "_block"]).select(
-        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
+        (decoded(F.col("_path")) if full_path else decoded(F.regexp_extract("_path", r"([^/]+)$", 1))).alias("file_name"),
         (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).cast("bigint").alias("line_no"),
         "line",
     )
@@ -51,7 +58,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A tap feed from headered CSV files, columns bound by each file's header."""
-    lines = numbered_lines(spark, path)
+    lines = numbered_lines(spark, path, full_path=True)
     rows = parsed_lines(lines, extra=[ORDER_COLUMN]).where(F.col("reason").isNull())
     # Ranking file names orders one row per file (the file list), not lines.
     files = lines.select("file_name").distinct().withColumn(

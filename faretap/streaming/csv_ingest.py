@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faretap.sinks.warehouse import Warehouse
+from faretap.sources.csv_files import decoded
 from faretap.sources.extracts import parsed_lines
 
 RAW_TABLE = "extract_taps"
@@ -28,7 +29,7 @@ def extract_files_stream(spark: SparkSession, landing_dir: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(landing_dir).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"), "value"
+        decoded(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)).alias("file_name"), "value"
     )
 
 

@@ -3,7 +3,7 @@ import os
 from faretap import jobs
 from faretap.plans.daily import run_daily_etl
 from faretap.sinks.warehouse import Warehouse
-from faretap.sources.csv_files import numbered_lines
+from faretap.sources.csv_files import numbered_lines, read_feed_csv
 from faretap.sources.tables import read_input
 from tests.helpers import sorted_rows
 
@@ -64,3 +64,14 @@ def test_daily_refresh_from_csv_equals_parquet(spark, data_dir, scratch):
     assert a == b
     for name in ("card_type", "route", "fare"):
         assert sorted_rows(w_csv.report(name)) == sorted_rows(w_pq.report(name))
+
+
+def test_files_of_one_name_and_names_with_spaces(spark, scratch):
+    for folder in ("north", "south"):
+        os.makedirs(os.path.join(scratch, "two", folder))
+        with open(os.path.join(scratch, "two", folder, "tap 1+1.csv"), "w") as fh:
+            fh.write(f"{HEADER_A}\n{folder},2026-05-01 08:00:00,A,G,1,TapKa,1,1,1,T,True,1.0,1.0,S,False,\n")
+    pattern = os.path.join(scratch, "two", "*", "*.csv")
+    rows = read_feed_csv(spark, pattern, "transaksi_halte").collect()
+    assert {(r.uuid, r.src_order) for r in rows} == {("north", (1 << 32) + 2), ("south", (2 << 32) + 2)} and len(rows) == 2
+    assert {r.file_name for r in numbered_lines(spark, pattern).collect()} == {"tap 1+1.csv"}

@@ -5,6 +5,7 @@ from faretap import jobs
 from faretap.operators.dedup import keep_first
 from faretap.plans import incremental
 from faretap.sinks.warehouse import Warehouse
+from faretap.sources.tables import read_input
 from faretap.streaming import ingest
 from tests.helpers import sorted_rows
 
@@ -79,3 +80,22 @@ def test_stream_reads_feeds_delivered_as_folders(spark, data_dir, scratch):
 def test_stream_without_any_delivery_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         ingest.both_feeds_stream(spark, f"{scratch}/nowhere")
+
+
+def test_only_new_records_name_days(spark, data_dir):
+    w = Warehouse.fresh(spark, "t")
+    incremental.ensure_state_tables(w)
+    raw = read_input(spark, f"{data_dir}/sf0.001", "transaksi_halte")
+    with pytest.raises(RuntimeError), incremental.merging(w, "halte", raw) as days:
+        raise RuntimeError("stopped before the reports were rebuilt")
+    assert days and incremental.merge_batch(w, "halte", raw) == days
+    assert w.row_count("dummy_transaksi_halte") == incremental.stored_keys(w).count()
+    assert incremental.merge_batch(w, "halte", raw) == []
+
+
+def test_rebuild_reads_the_given_feeds(spark, data_dir):
+    w = Warehouse.fresh(spark, "t")
+    jobs.rebuild_report_days(spark, f"{data_dir}/sf0.001", warehouse=w)
+    jobs.rebuild_report_days(spark, f"{data_dir}/sf0.01", warehouse=w)
+    for name, job in (("card_type", jobs.report_card_type), ("fare", jobs.report_fare), ("route", jobs.report_route)):
+        assert sorted_rows(w.report(name)) == sorted_rows(job(spark, f"{data_dir}/sf0.01"))

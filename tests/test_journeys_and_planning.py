@@ -118,3 +118,11 @@ def test_route_imputation_held_out_accuracy(spark, data_dir):
     hit = scored.where(F.col("guess") == F.col("rute_realisasi")).count() / scored.count()
     mode = known.groupBy("rute_realisasi").count().orderBy(F.col("count").desc()).first()["count"] / known.count()
     assert hit > mode
+
+
+def test_closed_shelter_is_flagged(spark):
+    days = [d for d in (dt.date(2026, 5, n) for n in range(4, 30)) if d.weekday() < 5]
+    taps = [(s, d) for s in ("S1", "S2") for d in days for _ in range(5) if (s, d) != ("S1", dt.date(2026, 5, 13))]
+    counts = planning.shelter_day_counts(spark.createDataFrame(taps, "shelter_name_var string, tanggal date"))
+    flagged = [(r.shelter_name_var, r.tanggal, r.taps) for r in planning.load_anomalies(counts).where("anomaly").collect()]
+    assert flagged == [("S1", dt.date(2026, 5, 13), 0)]
