@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faretap.llm.common import materialise
+
 # Fields of an ARC header line by version.
 ARC_FIELDS = {
     "1": ("url", "ip", "date", "type", "length"),
@@ -116,7 +118,7 @@ def mark_revisits(records: DataFrame, order: Column) -> DataFrame:
     has nulls there; the others refer to it. Only the small columns are grouped,
     so payloads do not move unless revisits are too many to broadcast.
     """
-    keys = records.select("record_id", "uri", "date", "payload_digest", order.alias("__order"))
+    keys = materialise(records.select("record_id", "uri", "date", "payload_digest", order.alias("__order")), "payload-keys")
     first = keys.groupBy("payload_digest").agg(
         F.min(F.struct("__order", "record_id", "uri", "date")).alias("__first"), F.count(F.lit(1)).alias("__n"))
     first = first.where("__n > 1").drop("__n")
