@@ -41,6 +41,8 @@ def _update_state(spark: SparkSession, digests: str, schema: StructType, state:
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
         "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+        # Else every state partition reserves some 4 MB of disk, however small it is.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }.items():
         session.conf.set(key, value)
     arrived = session.readStream.schema(schema).parquet(digests)
