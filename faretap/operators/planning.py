@@ -6,9 +6,10 @@
   drag along.
 * The forecast multiplies each route and gate's recent mean day (days without
   taps count as zero) by a weekday factor pooled over the whole network.
-* Route imputation gives bus taps that match no assignment the route their bus
-  ran most often on other days, or else the route that station taps near the
-  same position most often belong to.
+* Route imputation gives bus taps that match no assignment as written the route
+  their bus was assigned that day under another spelling, or else the route it
+  ran most often, or else the route that station taps near the same position
+  most often belong to.
 
 All are aggregates over taps or report rows with windows only over already
 aggregated, per-key-bounded rows.
@@ -147,6 +148,12 @@ def impute_bus_routes(bus_customers: DataFrame, assignments: DataFrame, routes:
     taps = bus_customers.where(F.col("tanggal").isNotNull())
     raw_keys = assignments.select(F.col("tanggal_realisasi").alias("_d"), F.col("bus_body_no").alias("_b")).distinct()
     unmatched = anti_join_null_safe(taps, raw_keys, [("tanggal", "_d"), ("no_body_var_std", "_b")])
+    # The bus's assignment of that day under any spelling (ties: smaller code).
+    same_day = (
+        assignments.select(F.col("tanggal_realisasi").alias("_run_day"),
+                           standardize_body_number("bus_body_no").alias("_run_bus"), "rute_realisasi")
+        .groupBy("_run_day", "_run_bus").agg(F.min("rute_realisasi").alias("by_assignment"))
+    )
     # The route each bus ran on the most days (ties: smaller code).
     runs = (
         assignments.select(standardize_body_number("bus_body_no").alias("_bus"), "rute_realisasi", "tanggal_realisasi")
@@ -168,9 +175,10 @@ def impute_bus_routes(bus_customers: DataFrame, assignments: DataFrame, routes:
         "_lat", "_lon", F.col("route_code").alias("by_position")
     )
     out = unmatched.select("src_order", "tanggal", "no_body_var_std", *cell)
+    out = left_join_null_safe(out, same_day, [("tanggal", "_run_day"), ("no_body_var_std", "_run_bus")])
     out = left_join_null_safe(out, usual, [("no_body_var_std", "_bus")])
     out = out.join(near, ["_lat", "_lon"], "left")
-    predicted = F.coalesce("by_history", "by_position")
+    predicted = F.coalesce("by_assignment", "by_history", "by_position")
     r = checked_broadcast(routes.select(F.col("route_code").alias("_code"), "route_name"))
     out = out.withColumn("predicted_route", predicted).join(r, F.col("predicted_route") == r["_code"], "left")
     return out.select(
@@ -179,7 +187,8 @@ def impute_bus_routes(bus_customers: DataFrame, assignments: DataFrame, routes:
         "no_body_var_std",
         "predicted_route",
         "route_name",
-        F.when(F.col("by_history").isNotNull(), "bus_history")
+        F.when(F.col("by_assignment").isNotNull(), "assignment")
+        .when(F.col("by_history").isNotNull(), "bus_history")
         .when(F.col("by_position").isNotNull(), "position")
         .alias("method"),
     )

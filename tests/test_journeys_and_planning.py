@@ -126,3 +126,16 @@ def test_closed_shelter_is_flagged(spark):
     counts = planning.shelter_day_counts(spark.createDataFrame(taps, "shelter_name_var string, tanggal date"))
     flagged = [(r.shelter_name_var, r.tanggal, r.taps) for r in planning.load_anomalies(counts).where("anomaly").collect()]
     assert flagged == [("S1", dt.date(2026, 5, 13), 0)]
+
+
+def test_route_imputation_prefers_the_assignment_of_the_day(spark):
+    d = [dt.date(2026, 5, n) for n in range(1, 5)]
+    taps = spark.createDataFrame([(1, d[0], "BRT-053", 0.0, 0.0), (2, d[3], "BRT-053", 0.0, 0.0)],
+                                 "src_order long, tanggal date, no_body_var_std string, "
+                                 "p_latitude_flo double, p_longitude_flo double")
+    runs = spark.createDataFrame([(d[0], "BRT53_A", "2"), (d[1], "BRT-053", "1"), (d[2], "BRT-053", "1")],
+                                 "tanggal_realisasi date, bus_body_no string, rute_realisasi string")
+    routes = spark.createDataFrame([("1", "One"), ("2", "Two")], "route_code string, route_name string")
+    stations = spark.createDataFrame([], "p_latitude_flo double, p_longitude_flo double, route_code string")
+    out = planning.impute_bus_routes(taps, runs, routes, stations).orderBy("src_order").collect()
+    assert [(r.predicted_route, r.method) for r in out] == [("2", "assignment"), ("1", "bus_history")]
