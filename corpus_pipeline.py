@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from faretap.llm import exact_dedup, mixing, near_dedup, packing, quality
 from faretap.llm.common import materialise, read_table
 
+# Documents that share so many percent of their word runs are near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules accept."""
@@ -25,7 +28,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return near_dedup.drop_near_copies(docs)
+    return near_dedup.drop_near_copies(docs, NEAR_COPY_PERCENT)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -290,7 +290,7 @@ def find_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     return group_near_copies(read_table(spark, source_dir, "documents"))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near copies, columns unchanged."""
-    gone = group_near_copies(docs).where("not kept").select("doc_id")
+    gone = group_near_copies(docs, min_percent).where("not kept").select("doc_id")
     return docs.join(_few(gone), "doc_id", "left_anti")

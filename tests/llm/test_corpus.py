@@ -90,6 +90,16 @@ def test_near_copies_of_nothing(documents):
     assert near_dedup.drop_near_copies(table).columns == table.columns
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark, documents):
+    words = prose(1, 120).split()
+    edited = [*words[:40], "new", *words[41:80], "newer", *words[81:]]
+    a, b = runs(" ".join(words)), runs(" ".join(edited))
+    assert 0.80 < len(a & b) / len(a | b) < 0.85
+    table = documents([" ".join(words), " ".join(edited), prose(2, 120)])
+    assert {r.doc_id for r in corpus_pipeline.near_copies(spark, table, "").collect()} == {0, 2}
+    assert near_dedup.drop_near_copies(table).count() == 3
+
+
 def test_signature_agreement_estimates_overlap():
     rng = np.random.default_rng(1)
     donors = near_dedup._donors(near_dedup.BINS)
