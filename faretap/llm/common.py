@@ -29,6 +29,14 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``__row``, a number of its own for every row.
+
+    The table is written first, so a row has the same number each time it is read.
+    """
+    return materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often
     ``body`` refers to it (also inside nested lambdas)."""

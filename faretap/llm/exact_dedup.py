@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faretap.llm.common import read_table
+from faretap.llm.common import read_table, with_row_keys
 from faretap.sinks.warehouse import new_run_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -105,8 +105,14 @@ def find_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without exact copies, columns unchanged."""
-    gone = group_copies(docs.select("doc_id", "text")).where("not kept").select("doc_id")
+    """``docs`` with one row of each group of equal texts, columns unchanged.
+
+    The row with the largest doc_id stays. Rows are told apart by a key of their
+    own, since doc_ids may be missing, repeated or shared by different texts.
+    """
+    rows = with_row_keys(docs)
+    gone = group_copies(rows.select(F.struct("doc_id", "__row").alias("doc_id"), "text")).where("not kept")
+    gone = gone.select(F.col("doc_id")["__row"].alias("__row"))
     if gone.count() <= BROADCAST_DIGESTS:
         gone = F.broadcast(gone)
-    return docs.join(gone, "doc_id", "left_anti")
+    return rows.join(gone, "__row", "left_anti").select(*docs.columns)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretap.llm.common import materialise, read_table
+from faretap.llm.common import materialise, read_table, with_row_keys
 from faretap.llm.components import connected_components
 from faretap.llm.tokens import in_slices
 
@@ -291,6 +291,18 @@ def find_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """``docs`` with one document of each group of near copies, columns unchanged."""
-    gone = group_near_copies(docs, min_percent).where("not kept").select("doc_id")
-    return docs.join(_few(gone), "doc_id", "left_anti")
+    """``docs`` with one row of each group of near copies, columns unchanged.
+
+    The row with the smallest doc_id stays. Rows are told apart by a key of their
+    own, since doc_ids may be missing, repeated or shared by different texts.
+    """
+    rows = with_row_keys(docs)
+    groups = group_near_copies(rows.select(F.col("__row").alias("doc_id"), "text"), min_percent)
+    groups = materialise(groups.select(F.col("doc_id").alias("__row"), "component_id"), "row-groups")
+    shared = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component_id")
+    copies = materialise(groups.join(_few(materialise(shared, "shared-groups")), "component_id", "left_semi")
+                         .join(rows.select("__row", "doc_id"), "__row"), "copies")
+    kept = copies.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"].alias("__row"))
+    gone = materialise(copies.join(_few(materialise(kept, "kept-rows")), "__row", "left_anti").select("__row"), "gone")
+    return rows.join(_few(gone), "__row", "left_anti").select(*docs.columns)

@@ -54,6 +54,14 @@ def test_dropping_copies_keeps_columns(documents):
     assert exact_dedup.drop_copies(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, near_dedup.drop_near_copies], ids=["exact", "near"])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    rows = [(5, a), (5, b), (7, b), (8, c), (8, c), (None, d), (None, d), (None, a)]
+    left = drop(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in left.collect()) == sorted([a, b, c, d])
+
+
 # --- near copies ---
 
 def runs(text):
