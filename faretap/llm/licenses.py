@@ -1,15 +1,17 @@
 """License scans: which license notices a document carries.
 
 Fixed phrases are found where their words stand consecutively. Reworded notices
-are found by an exact set-similarity join of text lines with notice templates:
-a line matches when it holds at least ``CONTAINMENT`` of a template's distinct
-words.
-
-The join filters before it compares. Template words are ordered by how many
-documents hold them, rarest first. A line that reaches the threshold must hold
-one of a template's first few (its prefix), must be long enough, and must still
-be able to reach the threshold from the position of that word on. Only what is
-left is compared on whole sets, so the result is that of comparing everything.
+are found by an exact set-similarity join of passages with notice templates: a
+passage is a run of words, across line breaks, of ``PASSAGE`` times the
+template's length, and matches when it holds at least ``CONTAINMENT`` of the
+template's distinct words.
+
+The join filters before it compares. A text is cut into overlapping blocks, so
+that every passage lies whole in the block where it starts. Template words are
+ordered by how many documents hold them, rarest first. A block with a match must
+hold one of a template's first few (its prefix) and enough of its words in all.
+Only in what is left are the passages compared, so the result is that of
+comparing everything.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from faretap.llm.common import let, materialise, null_safe_key, read_table
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CONTAINMENT = 0.92
+# Room for words that a notice adds to its template.
+PASSAGE = 2
 
 PHRASES = {
     "under the mit license": "mit",
@@ -74,20 +78,34 @@ def _needed(words: int, containment: float) -> int:
 
 
 def template_index(notices: tuple, frequency: dict[str, int], containment: float) -> list[tuple]:
-    """(word, label, words, needed, left) for each prefix word of each notice.
+    """(word, label, words, needed, span) for each prefix word of each notice.
 
-    ``needed`` is the least overlap that reaches ``containment``; ``left`` is
-    how many words of the notice stand at or after the prefix word's position.
+    ``needed`` is the least overlap that reaches ``containment``; ``span`` is the
+    length of a passage.
     """
     rows = []
     for label, notice in notices:
         words = sorted(set(notice.split(" ")), key=lambda w: (frequency.get(w, 0), w))
         needed = _needed(len(words), containment)
-        for position, word in enumerate(words[: len(words) - needed + 1]):
-            rows.append((word, label, words, needed, len(words) - position))
+        for word in words[: len(words) - needed + 1]:
+            rows.append((word, label, words, needed, PASSAGE * len(notice.split(" "))))
     return rows
 
 
+def _blocks(words: Column, reach: int) -> Column:
+    """``words`` in blocks that start every ``reach`` words and are twice as long."""
+    last = F.floor((F.greatest(F.size(words), F.lit(1)) - 1) / reach).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(words, k * reach + 1, 2 * reach))
+
+
+def _best_passage(common: Column, block: Column, span: Column, reach: int) -> Column:
+    """The most words of ``common`` that a passage of ``span`` words holds which
+    starts in the first ``reach`` words of ``block``."""
+    starts = F.filter(F.sequence(F.lit(0), F.least(F.size(block), F.lit(reach)) - 1),
+                      lambda i: F.array_contains(common, F.get(block, i)))
+    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(common, F.slice(block, i + 1, span)))))
+
+
 def scan(documents: DataFrame, notices: tuple = NOTICES, phrases: dict[str, str] = PHRASES,
          containment: float = CONTAINMENT) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text) with its license labels.
@@ -121,7 +139,8 @@ def scan(documents: DataFrame, notices: tuple = NOTICES, phrases: dict[str, str]
     index = template_index(notices, {r["word"]: r["n"] for r in words.collect()}, containment)
     prefixes = sorted({row[0] for row in index})
     templates = F.broadcast(spark.createDataFrame(
-        index, "word string, label string, template array<string>, needed int, left_words int"))
+        index, "word string, label string, template array<string>, needed int, span int"))
+    reach = max(row[-1] for row in index)
 
     def inner_words(text: Column) -> Column:
         return F.array_remove(_padded_words(text), "")
@@ -132,17 +151,20 @@ def scan(documents: DataFrame, notices: tuple = NOTICES, phrases: dict[str, str]
 
         return F.concat(*[labelled(phrase, label) for phrase, label in phrases.items()])
 
-    lines = counted.where("__lower is not null").select(
-        "doc_id", "__text", F.explode(F.split("__lower", "\n", -1)).alias("line")).select(
-        "doc_id", "__text", F.array_distinct(inner_words(F.col("line"))).alias("line"))
+    blocks = counted.where("__lower is not null").select(
+        "doc_id", "__text", F.explode(let(inner_words(F.col("__lower")), lambda w: _blocks(w, reach))).alias("block"))
     counted = counted.select("doc_id", "__text", "n_words",
                              F.when(F.col("__lower").isNotNull(), let(inner_words(F.col("__lower")), places)).alias("__base"))
     prefix = F.array(*[F.lit(w) for w in prefixes])
-    candidates = lines.select("*", F.explode(F.array_intersect(prefix, F.col("line"))).alias("word")).join(templates, "word")
-    shared = F.size(F.array_intersect("template", "line"))
+    candidates = (
+        blocks.select("*", F.explode(F.array_intersect(prefix, F.col("block"))).alias("word")).join(templates, "word")
+        .withColumn("common", F.array_intersect("template", "block"))
+        # A block meets a template once, through the rarest word they share.
+        .where((F.size("common") >= F.col("needed")) & (F.get("common", F.lit(0)) == F.col("word")))
+    )
     matched = (
-        candidates.where((F.size("line") >= F.col("needed")) & (F.col("left_words") >= F.col("needed")))
-        .withColumn("shared", shared).where("shared >= needed")
+        candidates.withColumn("shared", _best_passage(F.col("common"), F.col("block"), F.col("span"), reach))
+        .where("shared >= needed")
         .groupBy("doc_id", "__text")
         .agg(F.collect_set("label").alias("found"), F.max(F.col("shared") / F.size("template")).alias("contained"))
         .select(*[k.alias(f"__k{i}") for i, k in enumerate(null_safe_key("doc_id"))],

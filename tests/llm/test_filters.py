@@ -57,6 +57,16 @@ def test_license_phrases_and_reworded_notices(documents):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_license_notices_wrap_over_lines(documents):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files")
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    filler = "some other words\n" * 30
+    texts = [mit, bsd, *["x " * k + filler + mit + "\n" + filler + bsd for k in range(0, 40, 3)]]
+    got = {r.doc_id: r.labels for r in licenses.scan(documents(texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == ["mit", "bsd"] + ["bsd,mit"] * (len(texts) - 2)
+
+
 def test_license_join_equals_comparing_everything(documents):
     """The prefix, length and position filters lose no match."""
     lines = [" ".join(notice.split()[k:]) for _, notice in licenses.NOTICES for k in range(3)]
