@@ -3,8 +3,9 @@
 Fixed phrases are found where their words stand consecutively. Reworded notices
 are found by an exact set-similarity join of passages with notice templates: a
 passage is a run of words, across line breaks, of ``PASSAGE`` times the
-template's length, and matches when it holds at least ``CONTAINMENT`` of the
-template's distinct words.
+template's length, and matches when it holds the template's names and at least
+``CONTAINMENT`` of its distinct words. Where several versions of a license match
+in one place, the one that shares most words counts.
 
 The join filters before it compares. A text is cut into overlapping blocks, so
 that every passage lies whole in the block where it starts. Template words are
@@ -19,15 +20,17 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faretap.llm.common import let, materialise, null_safe_key, read_table
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-CONTAINMENT = 0.92
+CONTAINMENT = 0.75
 # Room for words that a notice adds to its template.
 PASSAGE = 2
+# Passages that start so many words apart or less are one place.
+PLACE_WORDS = 8
 
 PHRASES = {
     "under the mit license": "mit",
@@ -35,22 +38,31 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Label and wording of common notices.
+# Label and wording of common notices, and the words that tell the license from others.
 NOTICES = (
-    ("agpl-3", "licensed under the gnu affero general public license version 3"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by", "licensed under the creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under the creative commons attribution sharealike 4 0 international license"),
-    ("cc0", "dedicated to the public domain under the cc0 1 0 universal dedication"),
-    ("gpl-2", "licensed under the gnu general public license version 2"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("lgpl-3", "licensed under the gnu lesser general public license version 3"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "released under the mit license"),
-    ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
+    ("agpl-3", "licensed under the gnu affero general public license version 3", "affero 3"),
+    ("apache-2", "licensed under the apache license version 2 0", "apache 2"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution"),
+    ("bsl-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+              "and accompanying documentation covered by this license", "organization accompanying"),
+    ("cc-by", "licensed under the creative commons attribution 4 0 international license", "commons attribution"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("cc-by-nc", "licensed under the creative commons attribution noncommercial 4 0 international license",
+     "commons attribution noncommercial"),
+    ("cc-by-sa", "licensed under the creative commons attribution sharealike 4 0 international license",
+     "commons attribution sharealike"),
+    ("cc0", "dedicated to the public domain under the cc0 1 0 universal dedication", "cc0"),
+    ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public 2"),
+    ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public 3"),
+    ("lgpl-2", "licensed under the gnu lesser general public license version 2 1", "lesser 2"),
+    ("lgpl-3", "licensed under the gnu lesser general public license version 3", "lesser 3"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission granted"),
+    ("mit", "released under the mit license", "released mit license"),
+    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla 2"),
 )
+# Licenses whose notices hold most words of another's.
+FAMILIES = {"agpl-3": "gnu", "gpl-2": "gnu", "gpl-3": "gnu", "lgpl-2": "gnu", "lgpl-3": "gnu",
+            "cc-by": "cc", "cc-by-nc": "cc", "cc-by-sa": "cc", "bsl-1": "grant", "mit": "grant"}
 
 
 def lower_ascii(text: Column) -> Column:
@@ -78,17 +90,18 @@ def _needed(words: int, containment: float) -> int:
 
 
 def template_index(notices: tuple, frequency: dict[str, int], containment: float) -> list[tuple]:
-    """(word, label, words, needed, span) for each prefix word of each notice.
+    """(word, label, family, words, names, needed, span) for each prefix word of each notice.
 
     ``needed`` is the least overlap that reaches ``containment``; ``span`` is the
     length of a passage.
     """
     rows = []
-    for label, notice in notices:
+    for label, notice, names in notices:
         words = sorted(set(notice.split(" ")), key=lambda w: (frequency.get(w, 0), w))
         needed = _needed(len(words), containment)
         for word in words[: len(words) - needed + 1]:
-            rows.append((word, label, words, needed, PASSAGE * len(notice.split(" "))))
+            rows.append((word, label, FAMILIES.get(label, label), words, names.split(" "), needed,
+                         PASSAGE * len(notice.split(" "))))
     return rows
 
 
@@ -98,12 +111,14 @@ def _blocks(words: Column, reach: int) -> Column:
     return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(words, k * reach + 1, 2 * reach))
 
 
-def _best_passage(common: Column, block: Column, span: Column, reach: int) -> Column:
-    """The most words of ``common`` that a passage of ``span`` words holds which
-    starts in the first ``reach`` words of ``block``."""
+def _passages(common: Column, names: Column, block: Column, span: Column, reach: int) -> Column:
+    """(start, shared) of the passages of ``span`` words that start with a word of
+    ``common`` in the first ``reach`` words of ``block`` and hold all ``names``."""
     starts = F.filter(F.sequence(F.lit(0), F.least(F.size(block), F.lit(reach)) - 1),
                       lambda i: F.array_contains(common, F.get(block, i)))
-    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(common, F.slice(block, i + 1, span)))))
+    passages = F.transform(starts, lambda i: let(F.slice(block, i + 1, span), lambda p: F.struct(
+        i.alias("start"), F.when(F.size(F.array_except(names, p)) == 0, F.size(F.array_intersect(common, p))).alias("shared"))))
+    return F.filter(passages, lambda p: p["shared"].isNotNull())
 
 
 def scan(documents: DataFrame, notices: tuple = NOTICES, phrases: dict[str, str] = PHRASES,
@@ -117,14 +132,15 @@ def scan(documents: DataFrame, notices: tuple = NOTICES, phrases: dict[str, str]
     """
     spark = documents.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
-    wordings = [(notice, containment) for _, notice in notices] + [(phrase, 1.0) for phrase in phrases]
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for wording, _ in wordings for w in wording.split(" ")})])
+    wordings = [(notice, names, containment) for _, notice, names in notices] + [(phrase, phrase, 1.0) for phrase in phrases]
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for wording, _, _ in wordings for w in wording.split(" ")})])
 
     def may_match(held: Column) -> Column:
         """Whether the document as a whole holds enough words of some wording."""
         return reduce(lambda a, b: a | b, [
-            F.size(F.array_intersect(F.array(*[F.lit(w) for w in words]), held)) >= _needed(len(words), share)
-            for words, share in ((sorted(set(wording.split(" "))), share) for wording, share in wordings)])
+            reduce(lambda a, b: a & b, [F.array_contains(held, name) for name in names.split(" ")])
+            & (F.size(F.array_intersect(F.array(*[F.lit(w) for w in words]), held)) >= _needed(len(words), share))
+            for words, names, share in ((sorted(set(wording.split(" "))), names, share) for wording, names, share in wordings)])
 
     split = documents.select("doc_id", text.alias("text"), _padded_words(F.lower(text)).alias("__words"))
     held = split.select(
@@ -139,7 +155,7 @@ def scan(documents: DataFrame, notices: tuple = NOTICES, phrases: dict[str, str]
     index = template_index(notices, {r["word"]: r["n"] for r in words.collect()}, containment)
     prefixes = sorted({row[0] for row in index})
     templates = F.broadcast(spark.createDataFrame(
-        index, "word string, label string, template array<string>, needed int, span int"))
+        index, "word string, label string, family string, template array<string>, names array<string>, needed int, span int"))
     reach = max(row[-1] for row in index)
 
     def inner_words(text: Column) -> Column:
@@ -152,7 +168,7 @@ def scan(documents: DataFrame, notices: tuple = NOTICES, phrases: dict[str, str]
         return F.concat(*[labelled(phrase, label) for phrase, label in phrases.items()])
 
     blocks = counted.where("__lower is not null").select(
-        "doc_id", "__text", F.explode(let(inner_words(F.col("__lower")), lambda w: _blocks(w, reach))).alias("block"))
+        "doc_id", "__text", F.posexplode(let(inner_words(F.col("__lower")), lambda w: _blocks(w, reach))).alias("at", "block"))
     counted = counted.select("doc_id", "__text", "n_words",
                              F.when(F.col("__lower").isNotNull(), let(inner_words(F.col("__lower")), places)).alias("__base"))
     prefix = F.array(*[F.lit(w) for w in prefixes])
@@ -162,9 +178,13 @@ def scan(documents: DataFrame, notices: tuple = NOTICES, phrases: dict[str, str]
         # A block meets a template once, through the rarest word they share.
         .where((F.size("common") >= F.col("needed")) & (F.get("common", F.lit(0)) == F.col("word")))
     )
+    place = Window.partitionBy("doc_id", "__text", "family").orderBy("start").rangeBetween(-PLACE_WORDS, PLACE_WORDS)
     matched = (
-        candidates.withColumn("shared", _best_passage(F.col("common"), F.col("block"), F.col("span"), reach))
-        .where("shared >= needed")
+        candidates.select("*", F.explode(_passages(F.col("common"), F.col("names"), F.col("block"), F.col("span"), reach)).alias("p"))
+        .where("p.shared >= needed")
+        .select("doc_id", "__text", "family", "label", "template", (F.col("at") * reach + F.col("p.start")).alias("start"),
+                F.col("p.shared").alias("shared"))
+        .withColumn("most", F.max("shared").over(place)).where("shared = most")
         .groupBy("doc_id", "__text")
         .agg(F.collect_set("label").alias("found"), F.max(F.col("shared") / F.size("template")).alias("contained"))
         .select(*[k.alias(f"__k{i}") for i, k in enumerate(null_safe_key("doc_id"))],

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import collections
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from faretap.llm import language, licenses, pii, quality
@@ -67,15 +68,43 @@ def test_license_notices_wrap_over_lines(documents):
     assert [got[i] for i in range(len(texts))] == ["mit", "bsd"] + ["bsd,mit"] * (len(texts) - 2)
 
 
-def test_license_join_equals_comparing_everything(documents):
-    """The prefix, length and position filters lose no match."""
-    lines = [" ".join(notice.split()[k:]) for _, notice in licenses.NOTICES for k in range(3)]
-    got = {r.doc_id: r.labels for r in licenses.scan(documents(lines), phrases={"no such phrase": "none"}, containment=0.8).collect()}
-    for i, line in enumerate(lines):
-        held = set(line.split())
-        expected = {label for label, notice in licenses.NOTICES
-                    if len(held & set(notice.split())) >= 0.8 * len(set(notice.split())) - 1e-9}
-        assert got[i] == ",".join(sorted(expected))
+def best_labels(text, containment):
+    """The labels by comparing every passage with every notice."""
+    words, found = re.findall("[a-z0-9]+", text.lower()), []
+    for label, notice, names in licenses.NOTICES:
+        template = set(notice.split())
+        for i, word in enumerate(words):
+            passage = set(words[i:i + licenses.PASSAGE * len(notice.split())])
+            shared = len(passage & template)
+            if word in template and passage >= set(names.split()) and shared >= containment * len(template) - 1e-9:
+                found.append((licenses.FAMILIES.get(label, label), i, shared, label))
+    return ",".join(sorted({label for family, i, shared, label in found if not any(
+        family == f and abs(i - j) <= licenses.PLACE_WORDS and more > shared for f, j, more, _ in found)}))
+
+
+@pytest.mark.parametrize("containment", [0.8, licenses.CONTAINMENT])
+def test_license_join_equals_comparing_everything(documents, containment):
+    """The prefix and block filters lose no match."""
+    notices = [notice.split() for _, notice, _ in licenses.NOTICES]
+    texts = [" ".join(words[k:]) for words in notices for k in range(4)]
+    texts += [" ".join([*a, *["and"] * gap, *b]) for a in notices for b in notices[::3] for gap in (0, 20, 45)]
+    got = {r.doc_id: r.labels for r in licenses.scan(
+        documents(texts), phrases={"no such phrase": "none"}, containment=containment).collect()}
+    assert [got[i] for i in range(len(texts))] == [best_labels(text, containment) for text in texts]
+
+
+def test_reworded_notices_get_the_license_that_fits_best(documents):
+    expected = {
+        "Distributed under the GNU General Public License version 3": "gpl-3",
+        "Distributed under the GNU Lesser General Public License, version 3": "lgpl-3",
+        "You may use it under the Apache License, Version 2.0": "apache-2",
+        "Shared under the Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "Licensed under the Eclipse Public License version 2.0": "",
+        "Licensed under the GNU General Public License version 3.\n" + "word " * 12
+        + "licensed under the GNU Lesser General Public License version 3": "gpl-3,lgpl-3",
+    }
+    got = {r.doc_id: r.labels for r in licenses.scan(documents(list(expected))).collect()}
+    assert [got[i] for i in range(len(expected))] == list(expected.values())
 
 
 def luhn(digits):
