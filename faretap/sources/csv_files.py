@@ -31,7 +31,7 @@ def decoded(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def numbered_lines(spark: SparkSession, path: str, full_path: bool = False) -> DataFrame:
+def numbered_lines(spark: SparkSession, path: str | list[str], full_path: bool = False) -> DataFrame:
     """(file_name, line_no, line) of every line of the text files at ``path``.
 
     With ``full_path`` the name holds the folders too, which tells files of the

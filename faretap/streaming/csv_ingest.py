@@ -1,8 +1,8 @@
 """Streaming pickup of delivered CSV extract files.
 
-Extract files land in a folder in any order. Each new file is read whole (an
-extract is one delivery, bounded in size), split into numbered lines, and
-parsed with the same rules as the batch extract reader. Readable lines are
+Extract files land in a folder in any order. The stream carries only the paths
+of new files; their numbered lines are read as in the batch extract reader, a
+large file by many tasks, and parsed with the same rules. Readable lines are
 appended to a raw tap table and rejected lines, with their reason, to a
 quarantine table. Both appends are anti-joins on (file_name, line_no), and the
 file source's checkpoint remembers which files were read, so a restart after a
@@ -11,33 +11,32 @@ stop neither loses nor repeats a line.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faretap.sinks.warehouse import Warehouse
-from faretap.sources.csv_files import decoded
+from faretap.sources.csv_files import numbered_lines
 from faretap.sources.extracts import parsed_lines
 
 RAW_TABLE = "extract_taps"
 REJECT_TABLE = "extract_rejects"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def extract_files_stream(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
-    """New files in ``landing_dir`` as (file_name, value) rows, one per file."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    """The ``path`` of each new file in ``landing_dir``; contents are not read."""
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(landing_dir).select(
-        decoded(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)).alias("file_name"), "value"
-    )
+    return reader.load(landing_dir).select("path")
 
 
-def numbered_lines(files: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) of whole-file rows, split on LF."""
-    return files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+def _literal(path: str) -> str:
+    """``path`` with the characters escaped that would make it a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
 def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -61,10 +60,13 @@ def _new_lines(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_extract_batch(warehouse: Warehouse, files: DataFrame) -> None:
-    """Parse one micro-batch of whole files and append new lines."""
+    """Parse the files (path) of one micro-batch and append new lines."""
     warehouse = warehouse.bound_to(files.sparkSession)
     spark = warehouse.spark
-    parsed = parsed_lines(numbered_lines(files)).persist()
+    paths = [_literal(row["path"]) for row in files.collect()]
+    if not paths:
+        return
+    parsed = parsed_lines(numbered_lines(spark, paths)).persist()
     try:
         raw_name, rej_name = warehouse.table(RAW_TABLE), warehouse.table(REJECT_TABLE)
         good = parsed.where(F.col("reason").isNull()).drop("reason")

@@ -5,6 +5,8 @@ from faretap.plans.daily import run_daily_etl
 from faretap.sinks.warehouse import Warehouse
 from faretap.sources.csv_files import numbered_lines, read_feed_csv
 from faretap.sources.tables import read_input
+from faretap.streaming import csv_ingest
+from faretap.streaming.ingest import run_to_end
 from tests.helpers import sorted_rows
 
 HEADER_A = ("uuid,waktu_transaksi,shelter_name_var,terminal_name_var,card_number_var,card_type_var,"
@@ -75,3 +77,21 @@ def test_files_of_one_name_and_names_with_spaces(spark, scratch):
     rows = read_feed_csv(spark, pattern, "transaksi_halte").collect()
     assert {(r.uuid, r.src_order) for r in rows} == {("north", (1 << 32) + 2), ("south", (2 << 32) + 2)} and len(rows) == 2
     assert {r.file_name for r in numbered_lines(spark, pattern).collect()} == {"tap 1+1.csv"}
+
+
+def test_stream_reads_an_extract_in_splits(spark, scratch):
+    landing, name = os.path.join(scratch, "landing"), "taps [1] {a} 50%+.csv"
+    os.makedirs(landing)
+    with open(os.path.join(landing, name), "w") as fh:
+        fh.write(HEADER_A + "\n")
+        fh.writelines(f"u{i},too short\n" for i in range(2, 1002))
+    assert csv_ingest.extract_files_stream(spark, landing).columns == ["path"]
+    warehouse = Warehouse.fresh(spark, "t")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        run_to_end(csv_ingest.start_extract_ingest(spark, landing, warehouse, os.path.join(scratch, "checkpoint")))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    warehouse.refresh()
+    rejects = spark.table(warehouse.table(csv_ingest.REJECT_TABLE)).collect()
+    assert sorted(map(tuple, rejects)) == [(name, i, "field_count") for i in range(2, 1002)]
