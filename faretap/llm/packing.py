@@ -29,8 +29,9 @@ from faretap.llm.tokens import in_slices, vocabulary_path, word_tokenizer
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 BLOCK_PIECES = 50_000
-# Fillings tried per sequence and sequences tried per block before the best
-# solution so far is taken.
+# Fillings tried per sequence, and returns to an earlier choice per block before
+# the best solution so far is taken. Steps onward are not counted, so the search
+# completes a solution however many sequences the block needs.
 FILLINGS_PER_NODE = 6
 SEARCH_NODES = 2_000
 # Above this many pieces the full sequences of the first solution stay as they are.
@@ -120,7 +121,6 @@ def complete_bins(lengths: list[int], capacity: int, nodes: int = SEARCH_NODES)
                 best = [filling for filling, _ in path]
                 choices = []
                 continue
-            nodes -= 1
             largest = present.bit_length() - 1
             move([largest], -1)
             fillings = _fillings(present, counts, capacity - largest, FILLINGS_PER_NODE) if present else [[]]
@@ -133,6 +133,7 @@ def complete_bins(lengths: list[int], capacity: int, nodes: int = SEARCH_NODES)
             path.append((filling, rest))
             choices = None
         elif path:
+            nodes -= 1
             filling, choices = path.pop()
             move(filling, 1)
             waste -= capacity - sum(filling)

@@ -199,6 +199,13 @@ def test_bin_completion_finds_the_fewest_sequences():
     assert len(packing.complete_bins(hard, 15)) == 4
 
 
+def test_bin_completion_finishes_in_large_blocks():
+    lengths = [1032, 528, 520, 496, 496] * 3_000
+    packed = packing.complete_bins(lengths, 2048)
+    assert sorted(n for sequence in packed for n in sequence) == sorted(lengths)
+    assert max(map(sum, packed)) <= 2048 and len(packed) < len(packing.best_fit_decreasing(lengths, 2048))
+
+
 def test_packed_pieces_hold_the_tokenizer_ids(documents):
     texts = [None, "", "It's 10 o'clock, isn't it?", "Ünïcode and \x7f marks <|endoftext|>.", prose(1, 900), prose(2, 4000), "a," * 500]
     tokenizer = Tokenizer.from_file(vocabulary_path())
