@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from faretap.llm.common import materialise, read_table, with_row_keys
 from faretap.llm.components import connected_components
 from faretap.llm.tokens import in_slices
+from faretap.llm.words import bytes_outside, hashed_words, mix64
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
@@ -39,61 +40,14 @@ CENTRES_PER_ROUND = 4
 BROADCAST_IDS = 2_000_000
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-
-
-def mix64(x: np.ndarray) -> np.ndarray:
-    """A bijective 64-bit scrambling of ``x``."""
-    x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
-    x = x ^ (x >> np.uint64(27))
-    x = x * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word of ``texts`` (A-Z lowered), and how many words each
-    text has. Works on the bytes of all texts at once: a word's hash is the
-    difference of two prefix sums, scaled back to the word's start."""
-    texts = texts.cast(pa.large_string())
-    data_buffer, offsets = texts.buffers()[2], np.frombuffer(texts.buffers()[1], np.int64)
-    offsets = offsets[texts.offset:texts.offset + len(texts) + 1]
-    if data_buffer is None or offsets[-1] == offsets[0]:
-        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
-    data = np.frombuffer(data_buffer, np.uint8)[offsets[0]:offsets[-1]]
-    borders = offsets - offsets[0]
-    upper = (data >= 65) & (data <= 90)
-    data = data + (upper.view(np.uint8) << 5)
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_SPACE[data]
-    begins = inside[:-1].copy()
-    begins[1:] &= ~inside[:-2]
-    begins[borders[:-1][borders[:-1] < len(data)]] |= inside[borders[:-1][borders[:-1] < len(data)]]
-    starts = np.flatnonzero(begins)
-    stops = np.zeros(len(data) + 1, bool)
-    stops[1:] = inside[:-1] & ~inside[1:]
-    stops[borders[1:]] |= np.concatenate([[False], inside[:-1]])[borders[1:]]
-    ends = np.flatnonzero(stops)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    inverse = _powers(pow(_BASE, -1, 2**64), len(data))
-    hashes = mix64((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    counts = np.diff(np.searchsorted(starts, borders))
-    return hashes, counts
+# Words are divided by ASCII white space.
+WORD_BYTES = bytes_outside((0x20, 0x20), (0x09, 0x0D))
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The sorted distinct hashes of the word runs of each text. A text with
     fewer words than a run is one run; a text without words has none."""
-    hashes, counts = word_hashes(texts)
+    hashes, counts, _, _ = hashed_words(texts, WORD_BYTES)
     runs = np.zeros(len(hashes), np.uint64)
     for k in range(words):
         shifted = hashes[k:] if k else hashes

@@ -11,10 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-# Words a task process remembers; beyond this it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-# Texts encoded at a time; their word arrays take some ten times their size.
+# Words a task process remembers, and their characters; beyond this it starts afresh.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_CHARS = 10_000_000
+# Rows handled at a time, and their bytes; arrays on them take some ten times their size.
 SLICE_ROWS = 2_000
+SLICE_BYTES = 4_000_000
 # Words given to the tokenizer as one text, with this character between them.
 JOINED_WORDS = 200
 MARK = "\x7f"
@@ -46,16 +48,18 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self._slot: dict[str, int] = {}
+        self._chars = 0
         self._ids = np.empty(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
     def _slots(self, words: list[str]) -> np.ndarray:
-        if len(self._slot) + len(words) > REMEMBERED_WORDS and self._slot:
+        if len(self._slot) > REMEMBERED_WORDS or self._chars > REMEMBERED_CHARS:
             self._forget()
         known = self._slot
         new = [w for w in words if w not in known]
         if new:
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+            self._chars += sum(map(len, new))
             flat, ends = self._encode_words(new)
             self._ends = np.concatenate([self._ends, ends + len(self._ids)])
             self._ids = np.concatenate([self._ids, flat])
@@ -98,11 +102,28 @@ class WordTokenizer:
         return ids, out_starts
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[list[pa.Array]]:
-    """The columns of ``batches``, a bounded number of rows at a time."""
+def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
+    """Bytes of text and binary values in each row of ``batch``."""
+    total = np.zeros(batch.num_rows, np.int64)
+    for column in batch.columns:
+        if pa.types.is_string(column.type) or pa.types.is_binary(column.type) or pa.types.is_large_string(column.type):
+            total += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    return total
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS,
+              size: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
+    """The columns of ``batches``, at most ``rows`` rows and ``size`` bytes at a
+    time. A row larger than that comes alone."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows).columns
+        ends = np.cumsum(_row_bytes(batch))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            fitting = int(np.searchsorted(ends, before + size, side="right"))
+            stop = min(max(fitting, start + 1), start + rows)
+            yield batch.slice(start, stop - start).columns
+            start = stop
 
 
 @cache

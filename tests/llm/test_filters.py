@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faretap.llm import language, licenses, pii, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LONG = " ".join(f"word{i} of the story" for i in range(30))
+LONG = " ".join(f"word{i} of story{i} and" for i in range(30))
 ODD = [None, "", " \n\t ", "one", "a b a b a b", "x\ny\nx\n\nx", LONG, LONG, "# $ % & | < >\nthe", "é ñ   wide",
        "same line here\n" * 40, "a b c d a b c", LONG + "\n" + "!!! " * 200]
 
