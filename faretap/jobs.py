@@ -10,11 +10,14 @@ is given they use a fresh folder under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faretap.functions import is_customer, parse_tap_time, standardize_body_number
-from faretap.operators import attribution, cleaning, journeys, planning, quality, reports, ridership
+from faretap.functions.pseudonyms import token
+from faretap.operators import attribution, buses, cards, cleaning, journeys, planning, quality, reports, ridership, segments
 from faretap.operators.dedup import keep_first
 from faretap.operators.lookups import checked_broadcast, is_bounded, null_safe_equal
 from faretap.plans import daily, incremental
@@ -544,10 +547,14 @@ def stream_validation_quarantine(spark: SparkSession, source_dir: str, quarantin
 # ---------------------------------------------------------------- journeys and planning
 
 
+def _located_bus_taps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buses.locate_taps(_customers(spark, source_dir, "bus"), read_input(spark, source_dir, "bus_stop_visits"))
+
+
 def _card_taps(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.card_taps(
         _customers(spark, source_dir, "halte"),
-        _customers(spark, source_dir, "bus"),
+        _located_bus_taps(spark, source_dir),
         read_input(spark, source_dir, "shelter_corridor"),
     )
 
@@ -568,6 +575,70 @@ def trip_chaining(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.chain_trips(journeys.pair_journeys(_card_taps(spark, source_dir)))
 
 
+def infer_alightings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where riders got off after tap-ins without a tap-out, from where their card
+    is used next."""
+    return journeys.ride_ends(_card_taps(spark, source_dir)).where("basis != 'tap_out'").drop("visit_id")
+
+
+def locate_bus_taps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stop where each customer on-board tap's bus last arrived."""
+    return _located_bus_taps(spark, source_dir).select(ORDER_COLUMN, "visit_id", "stop_name")
+
+
+def bus_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Riders on board each bus as it leaves each stop."""
+    riders = journeys.ride_ends(_card_taps(spark, source_dir)).where("feed = 'bus'")
+    return buses.bus_loads(read_input(spark, source_dir, "bus_stop_visits"), riders.select("visit_id", "destination"))
+
+
+def stop_waits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long riders wait at each stop for the next bus of each route, per day."""
+    return buses.stop_waits(read_input(spark, source_dir, "bus_stop_visits"),
+                            cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus")))
+
+
+def route_productivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assigned buses of each route and day against the customers they carried."""
+    return buses.route_productivity(_customers(spark, source_dir, "bus"),
+                                    cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus")))
+
+
+def card_balance_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, top-ups, unrecorded charges and wrongly booked fares."""
+    cols = ["feed", ORDER_COLUMN, "card_number_var", "tanggal", "waktu_transaksi", "balance_before_int", "fare_int",
+            "balance_after_int"]
+    return cards.balance_audit(_customer_rows_both(spark, source_dir, cols))
+
+
+def card_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly cohorts of new cards and how many still travel in later weeks."""
+    return cards.retention(_customer_rows_both(spark, source_dir, ["card_number_var", "tanggal"]))
+
+
+def rider_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every card in one of five segments by the hours at which it travels."""
+    return segments.rider_segments(_customer_rows_both(spark, source_dir, ["card_number_var", "waktu_transaksi"]))
+
+
+def pseudonymize_taps(spark: SparkSession, source_dir: str, secret: str | None = None, warehouse=None) -> DataFrame:
+    """Both cleaned feeds for outside analysts, with tokens for card numbers and ids,
+    written as table ``released_taps``. The same ``secret`` gives the same tokens in
+    every run; without one, the run takes a random secret that nobody keeps."""
+    warehouse = warehouse or _fresh_warehouse(spark)
+    secret = secret or secrets.token_hex(32)
+
+    def one(feed: str) -> DataFrame:
+        taps = cleaned_feed(spark, source_dir, feed)
+        place = {"shelter_name_var": F.lit(None).cast("string")} if feed == "bus" else {"no_body_var_std": F.lit(None).cast("string")}
+        return taps.withColumns(place).select(
+            F.lit(feed).alias("feed"), ORDER_COLUMN, token("uuid", secret, "uuid").alias("uuid_token"),
+            token("card_number_var", secret, "card").alias("card_token"), "waktu_transaksi", "shelter_name_var",
+            "no_body_var_std", "card_type_var", "fare_int", "gate_in_boo", "is_pelanggan")
+
+    return warehouse.write_table("released_taps", _both_feeds(one))
+
+
 def shelter_load_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shelter-days scored against the shelter's usual day; ``anomaly`` flags
     strong departures."""

@@ -36,6 +36,7 @@ FEED_COLUMNS = {"halte": HALTE_COLUMNS, "bus": BUS_COLUMNS}
 RAW_TYPES = {
     "src_order": "bigint",
     "line_no": "bigint",
+    "visit_id": "bigint",
     "balance_before_int": "int",
     "fare_int": "int",
     "balance_after_int": "int",
@@ -115,6 +116,7 @@ INPUT_COLUMNS = {
     "transaksi_halte": [ORDER_COLUMN] + HALTE_COLUMNS,
     "transaksi_bus": [ORDER_COLUMN] + BUS_COLUMNS,
     "feed_lines": ["file_name", "line_no", "line"],
+    "bus_stop_visits": ["visit_id", "arrived_at", "bus_body_no", "stop_name"],
 }
 INPUT_NAMES = ["routes", "shelter_corridor", "realisasi_bus", "transaksi_halte", "transaksi_bus"]
 FEED_INPUTS = {"halte": "transaksi_halte", "bus": "transaksi_bus"}

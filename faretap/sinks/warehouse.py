@@ -56,6 +56,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{_uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that several
+    steps share one computation and a lost executor costs a read."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_length_checks(df: DataFrame, feed: str) -> DataFrame:
     """Fail the load on any text value longer than its fact column.
 
@@ -106,6 +114,11 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
+    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace table ``name`` with ``rows`` and return it."""
+        rows.write.mode("overwrite").format("parquet").saveAsTable(self.table(name))
+        return self.spark.table(self.table(name))
+
     # ------------------------------------------------------------ facts
 
     def create_fact_table(self, feed: str) -> None:
