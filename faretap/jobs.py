@@ -19,10 +19,10 @@ from faretap.functions import is_customer, parse_tap_time, standardize_body_numb
 from faretap.functions.pseudonyms import token
 from faretap.operators import attribution, buses, cards, cleaning, journeys, planning, quality, reports, ridership, segments
 from faretap.operators.dedup import keep_first
-from faretap.operators.lookups import checked_broadcast, is_bounded, null_safe_equal
+from faretap.operators.lookups import checked_broadcast, is_bounded, left_join_null_safe, null_safe_equal
 from faretap.plans import daily, incremental
 from faretap.schemas import BUS_FACT_COLUMNS, FACT_TABLES, HALTE_FACT_COLUMNS, ORDER_COLUMN, REPORT_TABLES
-from faretap.sinks.csv_report import write_report_csv
+from faretap.sinks.csv_report import report_records, write_report_csv
 from faretap.sinks.warehouse import Warehouse, new_run_dir
 from faretap.sources import extracts
 from faretap.sources.csv_files import numbered_lines
@@ -65,20 +65,39 @@ def _routed(spark: SparkSession, source_dir: str, standardize: bool = False,
 # ---------------------------------------------------------------- reports
 
 
-def report_card_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily customer taps and revenue per card type and gate direction."""
-    return reports.report_card_type(_customer_taps(spark, source_dir))
+def computed_report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Report ``name`` (card_type, fare or route) computed from the inputs, not written."""
+    if name == "route":
+        return reports.report_route(_routed(spark, source_dir))
+    build = reports.report_card_type if name == "card_type" else reports.report_fare
+    return build(_customer_taps(spark, source_dir))
 
 
-def report_fare(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily customer taps and revenue per fare level and gate direction."""
-    return reports.report_fare(_customer_taps(spark, source_dir))
+def _publish(spark: SparkSession, source_dir: str, name: str, warehouse, csv_dir: str | None) -> DataFrame:
+    """Write a report as table and as ``report_<name>.csv``; returns the table."""
+    warehouse = warehouse or _fresh_warehouse(spark)
+    warehouse.replace_report(name, computed_report(spark, source_dir, name))
+    report = warehouse.report(name)
+    write_report_csv(spark, name, report, csv_dir or new_run_dir(spark, "reports"))
+    return report
+
+
+def report_card_type(spark: SparkSession, source_dir: str, warehouse=None, csv_dir: str | None = None) -> DataFrame:
+    """Daily customer taps and revenue per card type and gate direction, written as
+    table and CSV file."""
+    return _publish(spark, source_dir, "card_type", warehouse, csv_dir)
+
+
+def report_fare(spark: SparkSession, source_dir: str, warehouse=None, csv_dir: str | None = None) -> DataFrame:
+    """Daily customer taps and revenue per fare level and gate direction, written as
+    table and CSV file."""
+    return _publish(spark, source_dir, "fare", warehouse, csv_dir)
 
 
-def report_route(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily customer taps and revenue per route and gate direction; bus taps
-    match assignments by the raw assignment body number."""
-    return reports.report_route(_routed(spark, source_dir))
+def report_route(spark: SparkSession, source_dir: str, warehouse=None, csv_dir: str | None = None) -> DataFrame:
+    """Daily customer taps and revenue per route and gate direction, written as table
+    and CSV file; bus taps match assignments by the raw assignment body number."""
+    return _publish(spark, source_dir, "route", warehouse, csv_dir)
 
 
 def report_route_standardized(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,9 +281,11 @@ def validate_fact_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def bad_time_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivered records whose tap time is missing or unparseable."""
-    return _both_feeds(lambda f: quality.bad_time_rows(_raw(spark, source_dir, f), f))
+def bad_time_quarantine(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Delivered records whose tap time is missing or unparseable, written as table
+    ``bad_time_quarantine``."""
+    rows = _both_feeds(lambda f: quality.bad_time_rows(_raw(spark, source_dir, f), f))
+    return (warehouse or _fresh_warehouse(spark)).write_table("bad_time_quarantine", rows)
 
 
 # ---------------------------------------------------------------- ridership
@@ -349,6 +370,12 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse=None, csv_dir
     return daily.load_warehouse(spark, daily.clean_transactions(read_inputs(spark, source_dir)), warehouse, csv_dir)
 
 
+def publish_release(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Both fact tables and the three reports as one checked release that replaces
+    the former one at a single moment, or not at all."""
+    return daily.publish_release(spark, source_dir, warehouse or _fresh_warehouse(spark))
+
+
 def replace_reports(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Replace each report table with freshly computed rows."""
     warehouse = warehouse or _fresh_warehouse(spark)
@@ -359,18 +386,13 @@ def replace_reports(spark: SparkSession, source_dir: str, warehouse=None) -> Dat
 
 
 def csv_report_sink(spark: SparkSession, source_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Write report_<name>.csv for each report; returns every line of the
-    written files, read back with its line number."""
+    """Write report_<name>.csv for each report; returns the header and records of the
+    written files, read back and numbered."""
     csv_dir = csv_dir or new_run_dir(spark, "reports")
     c = daily.clean_transactions(read_inputs(spark, source_dir))
     for name, rows in daily.build_reports(c.halte, c.bus, c.assignments, c.routes, c.shelter_corridor).items():
         write_report_csv(spark, name, rows, csv_dir)
-    lines = numbered_lines(spark, f"{csv_dir}/report_*.csv")
-    return lines.where(F.col("line") != "").select(
-        F.regexp_extract("file_name", r"^report_(.*)\.csv$", 1).alias("report"),
-        F.col("line_no").cast("int").alias("line_no"),
-        "line",
-    )
+    return report_records(numbered_lines(spark, f"{csv_dir}/report_*.csv"))
 
 
 def _store_facts(spark: SparkSession, source_dir: str, feed: str, warehouse=None) -> DataFrame:
@@ -648,7 +670,7 @@ def shelter_load_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_daily_ridership(spark: SparkSession, source_dir: str, last_day=None, horizon: int = 7) -> DataFrame:
     """Taps per day, route and gate forecast for the ``horizon`` days after the
     last day of the route report (or after ``last_day``)."""
-    history = report_route(spark, source_dir)
+    history = computed_report(spark, source_dir, "route")
     if last_day is None:
         last_day = history.agg(F.max("tanggal")).first()[0]
     if last_day is None:
@@ -726,14 +748,24 @@ def project_common(spark: SparkSession, source_dir: str) -> DataFrame:
     return _customer_taps(spark, source_dir).select(*cols)
 
 
-def join_halte_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer station taps with their shelter's corridor, as text, under
-    the name ``route_code_shelter``; null when the shelter is unknown."""
+def _with_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
     taps = _customers(spark, source_dir, "halte")
     shelters = checked_broadcast(read_input(spark, source_dir, "shelter_corridor").select(
         F.col("shelter_name_var").alias("_s"), F.col("corridor_code").cast("string").alias("route_code_shelter")))
-    return taps.join(shelters, null_safe_equal(taps["shelter_name_var"], shelters["_s"]), "left").select(
-        ORDER_COLUMN, "shelter_name_var", "route_code_shelter")
+    return taps.join(shelters, null_safe_equal(taps["shelter_name_var"], shelters["_s"]), "left")
+
+
+def join_halte_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer station taps with their shelter's corridor, as text, under
+    the name ``route_code_shelter``; null when the shelter is unknown."""
+    return _with_corridor(spark, source_dir).select(ORDER_COLUMN, "shelter_name_var", "route_code_shelter")
+
+
+def rename_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer station taps under the names the reports use: the shelter's corridor
+    as ``route_code_shelter``, the fare as ``tarif``."""
+    return _with_corridor(spark, source_dir).withColumnRenamed("fare_int", "tarif").select(
+        ORDER_COLUMN, "route_code_shelter", "tarif")
 
 
 def join_bus_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -741,11 +773,8 @@ def join_bus_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     assignment body numbers); one row per matching assignment."""
     taps = _customers(spark, source_dir, "bus")
     a = cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus"))
-    return taps.join(
-        a,
-        null_safe_equal(taps["tanggal"], a["tanggal_realisasi"]) & null_safe_equal(taps["no_body_var_std"], a["bus_body_no"]),
-        "left",
-    ).select(ORDER_COLUMN, "tanggal", "no_body_var_std", "rute_realisasi")
+    pairs = [("tanggal", "tanggal_realisasi"), ("no_body_var_std", "bus_body_no")]
+    return left_join_null_safe(taps, a, pairs).select(ORDER_COLUMN, "tanggal", "no_body_var_std", "rute_realisasi")
 
 
 def fill_unknown_route(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretap.functions import standardize_body_number
-from faretap.operators.lookups import checked_broadcast, has_null_key, is_bounded, null_safe_equal
+from faretap.operators.lookups import checked_broadcast, has_null_key, is_bounded, left_join_null_safe, null_safe_equal
 from faretap.operators.sql_fragments import KEPT_FEEDS_SQL, routed_sql, service_day_sql
 from faretap.schemas import UNKNOWN_ROUTE
 
@@ -70,30 +70,14 @@ def attribute_bus(
     """Customer bus taps (with ``tanggal`` and ``no_body_var_std``) joined to
     the route their bus ran that day; unmatched taps get UNKNOWN.
 
-    A null key matches only a null key. A null-safe join would hash every tap
-    with a null day or body number to one task, so when the assignments hold
-    no null key (checked on that small side) those taps skip the join and the
-    rest use a plain equi-join.
+    A null key matches only a null key.
     """
     lookup = assignment_routes(assignments, routes, standardize_assignments)
-    day, bus = bus_customers["tanggal"], bus_customers["no_body_var_std"]
     # A standardised body number is null exactly when the raw one is, so the
     # raw assignment columns tell whether the lookup has a null key.
-    if not has_null_key(assignments, ["tanggal_realisasi", "bus_body_no"]):
-        keyed = bus_customers.where(day.isNotNull() & bus.isNotNull())
-        joined = keyed.join(
-            lookup, (keyed["tanggal"] == lookup["_day"]) & (keyed["no_body_var_std"] == lookup["_bus"]), "left"
-        ).drop("_day", "_bus")
-        unkeyed = bus_customers.where(day.isNull() | bus.isNull()).withColumns(
-            {"route_code": F.lit(None).cast("string"), "route_name": F.lit(None).cast("string")}
-        )
-        return _fill_unknown(joined.unionByName(unkeyed))
-    joined = bus_customers.join(
-        lookup,
-        null_safe_equal(day, lookup["_day"]) & null_safe_equal(bus, lookup["_bus"]),
-        "left",
-    ).drop("_day", "_bus")
-    return _fill_unknown(joined)
+    null_keys = has_null_key(assignments, ["tanggal_realisasi", "bus_body_no"])
+    joined = left_join_null_safe(bus_customers, lookup, [("tanggal", "_day"), ("no_body_var_std", "_bus")], null_keys)
+    return _fill_unknown(joined.drop("_day", "_bus"))
 
 
 def shelter_routes(shelter_corridor: DataFrame, routes: DataFrame) -> DataFrame:
@@ -180,6 +164,11 @@ SELECT h.src_order, h.shelter_name_var, CAST(s.corridor_code AS VARCHAR) AS rout
 FROM (SELECT * FROM halte_kept WHERE is_pelanggan) h
 LEFT JOIN shelter_corridor s ON s.shelter_name_var IS NOT DISTINCT FROM h.shelter_name_var"""
 
+RENAME_COLUMNS_SQL = f"""WITH {KEPT_FEEDS_SQL}
+SELECT h.src_order, CAST(s.corridor_code AS VARCHAR) AS route_code_shelter, h.fare_int AS tarif
+FROM (SELECT * FROM halte_kept WHERE is_pelanggan) h
+LEFT JOIN shelter_corridor s ON s.shelter_name_var IS NOT DISTINCT FROM h.shelter_name_var"""
+
 FILL_UNKNOWN_ROUTE_SQL = f"""WITH {KEPT_FEEDS_SQL}, {routed_sql()}
 SELECT tanggal, route_code, route_name, gate_in_boo, fare_int, uuid FROM routed"""
 

@@ -10,10 +10,13 @@ after ``max_rows + 1`` rows, so checking a large table costs little.
 from __future__ import annotations
 
 import weakref
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faretap.schemas import ORDER_COLUMN
+
 # Lookups up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -61,52 +64,35 @@ def null_safe_equal(left: Column, right: Column) -> Column:
     return left.eqNullSafe(right)
 
 
-def anti_join_null_safe(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Rows of ``left`` with no row of ``right`` equal on every pair of keys,
-    where a null key matches only a null key.
+def _null_safe_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], how: str, null_keys: bool | None) -> DataFrame:
+    """A join where a null key matches only a null key.
 
-    A null-safe join hashes every null-key row to one task. When ``right``
-    has no null key (checked once per DataFrame), a row of ``left`` with a
-    null key can match nothing, so those rows bypass the join and the rest
-    use a plain equi-join.
+    A null-safe comparison sends all rows with a null key to one task. When
+    ``right`` has no null key (``null_keys``, checked if not given), such a row can
+    match nothing. A plain comparison then gives the same result, and one more key,
+    the hash of a column of many values where a key is null, spreads these rows over
+    all tasks.
     """
-    if has_null_key(right, [r for _, r in pairs]):
-        cond = None
-        for lk, rk in pairs:
-            c = null_safe_equal(left[lk], right[rk])
-            cond = c if cond is None else cond & c
-        return left.join(right, cond, "left_anti")
-    null_left = F.lit(False)
-    for lk, _ in pairs:
-        null_left = null_left | F.col(lk).isNull()
-    keyed = left.where(~null_left)
-    cond = None
-    for lk, rk in pairs:
-        c = keyed[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    return keyed.join(right, cond, "left_anti").unionByName(left.where(null_left))
-
-
-def left_join_null_safe(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Left join where a null key matches only a null key, without sending all
-    null-key rows of ``left`` to one task when ``right`` has no null key: those
-    rows skip the join and get null ``right`` columns."""
-    if has_null_key(right, [r for _, r in pairs]):
-        cond = None
-        for lk, rk in pairs:
-            c = null_safe_equal(left[lk], right[rk])
-            cond = c if cond is None else cond & c
-        return left.join(right, cond, "left")
-    null_left = F.lit(False)
-    for lk, _ in pairs:
-        null_left = null_left | F.col(lk).isNull()
-    keyed = left.where(~null_left)
-    cond = None
-    for lk, rk in pairs:
-        c = keyed[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    joined = keyed.join(right, cond, "left")
-    unkeyed = left.where(null_left).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    )
-    return joined.unionByName(unkeyed)
+    def any_null(df: DataFrame, columns: list[str]) -> Column:
+        return reduce(lambda a, b: a | b, [df[c].isNull() for c in columns])
+
+    if has_null_key(right, [r for _, r in pairs]) if null_keys is None else null_keys:
+        return left.join(right, reduce(lambda a, b: a & b, [null_safe_equal(left[lk], right[rk]) for lk, rk in pairs]), how)
+    varied = ORDER_COLUMN if ORDER_COLUMN in left.columns else left.columns[0]
+    keyed = left.withColumn("_spread", F.when(any_null(left, [lk for lk, _ in pairs]), F.xxhash64(varied)).otherwise(0))
+    lookup = right.withColumn("_whole", F.when(any_null(right, [rk for _, rk in pairs]), 1).otherwise(0).cast("bigint"))
+    same = reduce(lambda a, b: a & b, [keyed[lk] == lookup[rk] for lk, rk in pairs])
+    return keyed.join(lookup, same & (keyed["_spread"] == lookup["_whole"]), how).drop("_spread", "_whole")
+
+
+def anti_join_null_safe(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]],
+                        null_keys: bool | None = None) -> DataFrame:
+    """Rows of ``left`` with no row of ``right`` equal on every pair of keys, where a
+    null key matches only a null key."""
+    return _null_safe_join(left, right, pairs, "left_anti", null_keys)
+
+
+def left_join_null_safe(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]],
+                        null_keys: bool | None = None) -> DataFrame:
+    """Left join on pairs of keys where a null key matches only a null key."""
+    return _null_safe_join(left, right, pairs, "left", null_keys)

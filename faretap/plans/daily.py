@@ -5,9 +5,8 @@ whole feeds, rebuilds the three report tables from the stored facts, and
 publishes each report as a CSV file. Every run rebuilds every target from the
 full inputs, so reruns on the same inputs give equal tables.
 
-Order matters for safety: all inputs are resolved and every assignment day is
-parsed before any table is dropped, so a missing or malformed input leaves the
-previous tables in place. Reports are computed from the stored fact tables,
+Every table is built beside the current one and takes its place once all are
+complete, so a missing or malformed input leaves the previous tables in place. Reports are computed from the stored fact tables,
 which cuts the lineage after the dedup shuffle: the expensive cleaning runs
 once per run, not once per report.
 """
@@ -19,14 +18,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretap.operators import attribution, cleaning, reports
+from faretap.operators import attribution, cleaning, quality, reports
 from faretap.operators.sql_fragments import KEPT_FEEDS_SQL
-from faretap.schemas import FACT_TABLES, REPORT_TABLES
+from faretap.schemas import BUS_FACT_COLUMNS, FACT_TABLES, HALTE_FACT_COLUMNS, ORDER_COLUMN, REPORT_TABLES
 from faretap.sinks.csv_report import write_report_csv
+from faretap.sinks.releases import Releases
 from faretap.sinks.warehouse import Warehouse
 from faretap.sources.tables import Inputs, input_row_counts, read_inputs
 
 
+# The tables of a full refresh.
+TARGETS = [FACT_TABLES["halte"], FACT_TABLES["bus"], *REPORT_TABLES.values()]
+
+
 @dataclass
 class CleanedInputs:
     """Cleaned feeds (fact shape, feed position kept) and parsed assignments."""
@@ -94,25 +98,35 @@ def load_warehouse(
 ) -> DataFrame:
     """Store both feeds, then build, replace and publish each report.
 
-    Returns (target, rows): rows each table holds afterwards.
+    All tables are built beside the current ones and take their place at the end, so
+    a load that fails, on an over-long value for example, leaves the current tables
+    whole. Returns (target, rows): rows each table holds afterwards.
     """
-    for feed, df in (("halte", cleaned.halte), ("bus", cleaned.bus)):
-        warehouse.create_fact_table(feed)
-        warehouse.append_facts(feed, df)
-    built = build_reports(
-        warehouse.facts("halte"),
-        warehouse.facts("bus"),
-        cleaned.assignments,
-        cleaned.routes,
-        cleaned.shelter_corridor,
-        standardize_assignments,
-    )
-    for name, rows in built.items():
-        warehouse.replace_report(name, rows)
-        if csv_dir is not None:
+    loading = warehouse.beside()
+    try:
+        for feed, df in (("halte", cleaned.halte), ("bus", cleaned.bus)):
+            loading.create_fact_table(feed)
+            loading.append_facts(feed, df)
+        built = build_reports(
+            loading.facts("halte"),
+            loading.facts("bus"),
+            cleaned.assignments,
+            cleaned.routes,
+            cleaned.shelter_corridor,
+            standardize_assignments,
+        )
+        for name, rows in built.items():
+            loading.replace_report(name, rows)
+        warehouse.take_over(loading, list(FACT_TABLES.values()))
+        for name in built:
+            # A renamed table loses its partitions, and a report is small enough to copy.
+            warehouse.replace_report(name, loading.report(name))
+    finally:
+        loading.drop(TARGETS)
+    if csv_dir is not None:
+        for name in built:
             write_report_csv(spark, name, warehouse.report(name), csv_dir)
-    targets = [FACT_TABLES["halte"], FACT_TABLES["bus"]] + [REPORT_TABLES[n] for n in built]
-    return written_rows(warehouse, targets)
+    return written_rows(warehouse, TARGETS)
 
 
 def written_rows(warehouse: Warehouse, targets: list[str], label: str = "target") -> DataFrame:
@@ -138,10 +152,37 @@ def run_daily_etl(
     """Full refresh: validate inputs, reset and load facts, publish reports."""
     inputs = read_inputs(spark, source_dir, fmt)
     validate_inputs(inputs)
+    return load_warehouse(spark, clean_transactions(inputs), warehouse, csv_dir)
+
+
+def publish_release(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The five tables of the full refresh as one release of ``warehouse``.
+
+    They are built beside the current release and checked: a text longer than its
+    warehouse column keeps the release from being published. Returns (target, rows,
+    published): the rows built for each table and whether the release is current.
+    """
+    inputs = read_inputs(spark, source_dir)
+    validate_inputs(inputs)
     cleaned = clean_transactions(inputs)
-    for report in REPORT_TABLES:
-        warehouse.create_report_table(report)
-    return load_warehouse(spark, cleaned, warehouse, csv_dir)
+    releases = Releases(warehouse)
+    release = releases.begin()
+    facts = {
+        "halte": releases.add(release, FACT_TABLES["halte"], cleaned.halte.select(*HALTE_FACT_COLUMNS)),
+        "bus": releases.add(release, FACT_TABLES["bus"], cleaned.bus.select(*BUS_FACT_COLUMNS)),
+    }
+    built = build_reports(facts["halte"], facts["bus"], cleaned.assignments, cleaned.routes, cleaned.shelter_corridor)
+    for name, rows in built.items():
+        releases.add(release, REPORT_TABLES[name], rows)
+    counts = [(t, releases.table_of(release, t).count()) for t in TARGETS]
+    passed = all(
+        quality.fact_length_violations(rows.withColumn(ORDER_COLUMN, F.lit(None).cast("bigint")), feed).isEmpty()
+        for feed, rows in facts.items())
+    if passed:
+        releases.switch(release, TARGETS)
+    else:
+        releases.withdraw(release, TARGETS)
+    return spark.createDataFrame([(t, n, passed) for t, n in counts], "target string, rows bigint, published boolean")
 
 
 # ---------------------------------------------------------------- SQL statements of the refresh
@@ -166,6 +207,7 @@ RUN_DAILY_ETL_SQL = " UNION ALL ".join(
     _FACT_COUNTS + [_count_sql(name, sql) for name, sql in _REPORT_SOURCES.items()]
 )
 LOAD_WAREHOUSE_SQL = RUN_DAILY_ETL_SQL
+PUBLISH_RELEASE_SQL = f"SELECT *, true AS published FROM ({RUN_DAILY_ETL_SQL})"
 REPLACE_REPORTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})" for name, sql in _REPORT_SOURCES.items()
 )

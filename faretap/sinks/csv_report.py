@@ -97,6 +97,20 @@ def write_report_csv(spark: SparkSession, report: str, rows: DataFrame, folder:
     return write_lines_file(spark, report_lines(report, rows), folder, f"report_{report}.csv")
 
 
+def report_records(lines: DataFrame) -> DataFrame:
+    """(report, line_no, line) of the numbered lines of report files, where a text
+    with line breaks is one record again: while a quote is open, the next line
+    belongs to it. The windows run over one report each, a few rows per day."""
+    so_far = Window.partitionBy("file_name").orderBy("line_no")
+    quotes = F.regexp_count("line", F.lit('"'))
+    closed = F.coalesce(F.sum(quotes).over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 0
+    numbered = lines.withColumn("_closed", closed).withColumn("_record", F.count_if(F.col("_closed")).over(so_far))
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    return numbered.groupBy("file_name", "_record").agg(F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("line")).where(
+        "line != ''").select(
+            F.regexp_extract("file_name", r"^report_(.*)\.csv$", 1).alias("report"), F.col("_record").cast("int").alias("line_no"), "line")
+
+
 # ---------------------------------------------------------------- SQL statement of the rendered lines
 
 

@@ -83,6 +83,9 @@ def with_length_checks(df: DataFrame, feed: str) -> DataFrame:
 class Warehouse:
     """Fact and report tables of one catalog database."""
 
+    # Follows the name of every table.
+    suffix = ""
+
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
@@ -101,6 +104,7 @@ class Warehouse:
         other = object.__new__(Warehouse)
         other.spark = spark
         other.database = self.database
+        other.suffix = self.suffix
         return other
 
     def refresh(self) -> None:
@@ -109,10 +113,31 @@ class Warehouse:
             self.spark.catalog.refreshTable(f"{self.database}.{t.name}")
 
     def table(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+        return f"`{self.database}`.`{name}{self.suffix}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return self.spark.catalog.tableExists(f"{self.database}.{name}{self.suffix}")
+
+    # ------------------------------------------------------------ loading beside the current tables
+
+    def beside(self) -> "Warehouse":
+        """The same database with other names for its tables, in which a load can
+        build them while the current ones stay in use."""
+        other = self.bound_to(self.spark)
+        other.suffix = f"__{_uuid.uuid4().hex[:12]}"
+        return other
+
+    def take_over(self, loaded: "Warehouse", names: list[str]) -> None:
+        """Put tables without partitions that ``loaded`` (from :meth:`beside`) built in
+        place of the current ones, one after the other; see
+        :mod:`faretap.sinks.releases` for a switch of all at one moment."""
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
+            self.spark.sql(f"ALTER TABLE {loaded.table(name)} RENAME TO {self.table(name)}")
+
+    def drop(self, names: list[str]) -> None:
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace table ``name`` with ``rows`` and return it."""

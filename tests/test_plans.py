@@ -15,16 +15,18 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
+REPORTS = ["card_type", "fare", "route"]
 JOBS = [
-    "report_card_type", "report_fare", "report_route", "report_route_standardized", "dedup_keep_first",
+    "report_route_standardized", "dedup_keep_first",
     "duplicate_uuid_summary", "unmatched_bus_taps", "card_activity", "approx_distinct_cards_daily",
     "csv_scan", "card_journeys", "trip_chaining", "impute_bus_route",
 ]
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", REPORTS + JOBS)
 def test_no_python_in_plan(spark, data_dir, name):
-    text = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    sf = f"{data_dir}/sf0.001"
+    text = plan_text(jobs.computed_report(spark, sf, name) if name in REPORTS else getattr(jobs, name)(spark, sf))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in text
 
@@ -36,7 +38,7 @@ def test_dedup_is_an_aggregate_not_a_window(spark, data_dir):
 
 
 def test_route_report_broadcasts_lookups_and_prunes_columns(spark, data_dir):
-    text = plan_text(jobs.report_route(spark, f"{data_dir}/sf0.001"))
+    text = plan_text(jobs.computed_report(spark, f"{data_dir}/sf0.001", "route"))
     assert "BroadcastHashJoin" in text
     assert "SinglePartition" not in text
     # the bus feed scan reads only the columns the report needs
@@ -45,7 +47,7 @@ def test_route_report_broadcasts_lookups_and_prunes_columns(spark, data_dir):
 
 
 def test_customer_filter_reaches_the_scan(spark, data_dir):
-    text = plan_text(jobs.report_card_type(spark, f"{data_dir}/sf0.001"))
+    text = plan_text(jobs.computed_report(spark, f"{data_dir}/sf0.001", "card_type"))
     assert "PushedFilters: [IsNotNull(gate_in_boo)" in text or "IsNotNull(gate_in_boo)" in text
 
 
