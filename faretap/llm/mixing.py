@@ -110,7 +110,7 @@ def mix(documents: DataFrame, size: Column, seed: int = 0, budget_share: float =
     gives an empty result. Rows with the same doc_id and source are taken
     equally often. Columns of these names in the input are replaced.
     """
-    own = ["size", "source_size", "weight", "target", "repeats"]
+    own = ["size", "source_size", "target", "repeats"]
     sized = documents.drop(*own).withColumn("size", size).withColumn(
         "__bucket", F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(SAMPLE_BUCKETS)).cast("int")
     )
@@ -121,22 +121,26 @@ def mix(documents: DataFrame, size: Column, seed: int = 0, budget_share: float =
             F.array_sort(F.collect_list(F.struct(F.col("__bucket").alias("bucket"), "words"))).alias("buckets"),
         )
     )
-    plan = capped_targets(cycled_weights(sources, cycle), budget_share, max_epochs)
+    sources = materialise(sources, "mix-sources")
+    # The windows over all sources see a name and a size of each, not its buckets.
+    targets = capped_targets(cycled_weights(sources.select("source", "source_size"), cycle), budget_share, max_epochs)
+    targets = targets.select(F.col("source").alias("__source"), "target")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     plan = (
-        plan.withColumn("whole", epochs.cast("long"))
+        sources.join(targets, F.col("source").eqNullSafe(F.col("__source")))
+        .withColumn("whole", epochs.cast("long"))
         .withColumn("room", F.col("target") - F.col("whole") * F.col("source_size"))
-        .select(F.col("source").alias("__source"), "source_size", "target", "whole",
-                _sampled_buckets(F.col("buckets"), F.col("room")).alias("taken"))
+        .select("__source", "source_size", "target", F.col("whole").alias("__whole"),
+                _sampled_buckets(F.col("buckets"), F.col("room")).alias("__taken"))
     )
     plan = materialise(plan, "mix-plan")
     if plan.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    sampled = F.array_contains("taken", F.col("__bucket")) & (F.col("size") > 0)
+    sampled = F.array_contains("__taken", F.col("__bucket")) & (F.col("size") > 0)
     return (
         sized.join(plan, F.col("source").eqNullSafe(F.col("__source")))
-        .withColumn("repeats", F.col("whole") + sampled.cast("long"))
-        .drop("__bucket", "__source", "whole", "taken")
+        .withColumn("repeats", F.col("__whole") + sampled.cast("long"))
+        .drop("__bucket", "__source", "__whole", "__taken")
     )
 
 
@@ -150,7 +154,9 @@ def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeat_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: a document taken twice is two rows."""
-    mixed = mix(docs, word_count(F.col("text")))
+    """``docs`` as the mix takes them: a document taken twice is two rows. Columns
+    stay as they are, whatever their names."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("words"))
+    mixed = mix(rows, F.col("words"))
     copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats").cast("int")))
-    return mixed.select(*docs.columns, copies.alias("__copy")).drop("__copy")
+    return mixed.select("row", copies).select("row.*")

@@ -303,3 +303,13 @@ def test_pipeline_stages_keep_their_promises(spark, documents, scratch):
         docs = spark.read.parquet(path)
         sizes.append(docs.select("doc_id").distinct().count())
     assert sizes[:3] == [14, 13, 12] and "sequence_id" in docs.columns
+
+
+def test_mix_keeps_columns_of_any_name(spark, documents):
+    table = documents(["one two three"] * 40, source="a")
+    for name in ("weight", "taken", "whole", "size", "target", "repeats", "row", "words"):
+        table = table.withColumn(name, F.lit(f"mine {name}"))
+    got = mixing.repeat_documents(spark, table)
+    assert got.columns == table.columns
+    rows = got.collect()
+    assert len(rows) > 40 and all(r[name] == f"mine {name}" for r in rows for name in ("weight", "taken", "size", "row"))
