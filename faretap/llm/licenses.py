@@ -3,9 +3,10 @@
 Fixed phrases are found where their words stand consecutively. Reworded notices
 are found by an exact set-similarity join of passages with notice templates: a
 passage is a run of words, across line breaks, of ``PASSAGE`` times the
-template's length, and matches when it holds the template's names and at least
-``CONTAINMENT`` of its distinct words. Where several versions of a license match
-in one place, the one that shares most words counts.
+template's length, and matches when it holds at least ``CONTAINMENT`` of its
+distinct words. Short notices of different licenses differ by a word or two, so
+there the words that name the license are needed too. Where several versions of a
+license match in one place, the one that shares most words counts.
 
 The join filters before it compares. A text is cut into overlapping blocks, so
 that every passage lies whole in the block where it starts. Template words are
@@ -38,11 +39,11 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Label and wording of common notices, and the words that tell the license from others.
+# Label and wording of common notices, and the words that tell a short one from others.
 NOTICES = (
     ("agpl-3", "licensed under the gnu affero general public license version 3", "affero 3"),
     ("apache-2", "licensed under the apache license version 2 0", "apache 2"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ""),
     ("bsl-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
               "and accompanying documentation covered by this license", "organization accompanying"),
     ("cc-by", "licensed under the creative commons attribution 4 0 international license", "commons attribution"),
@@ -56,7 +57,7 @@ NOTICES = (
     ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public 3"),
     ("lgpl-2", "licensed under the gnu lesser general public license version 2 1", "lesser 2"),
     ("lgpl-3", "licensed under the gnu lesser general public license version 3", "lesser 3"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission granted"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ""),
     ("mit", "released under the mit license", "released mit license"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla 2"),
 )
@@ -100,7 +101,7 @@ def template_index(notices: tuple, frequency: dict[str, int], containment: float
         words = sorted(set(notice.split(" ")), key=lambda w: (frequency.get(w, 0), w))
         needed = _needed(len(words), containment)
         for word in words[: len(words) - needed + 1]:
-            rows.append((word, label, FAMILIES.get(label, label), words, names.split(" "), needed,
+            rows.append((word, label, FAMILIES.get(label, label), words, names.split(), needed,
                          PASSAGE * len(notice.split(" "))))
     return rows
 
@@ -138,7 +139,7 @@ def scan(documents: DataFrame, notices: tuple = NOTICES, phrases: dict[str, str]
     def may_match(held: Column) -> Column:
         """Whether the document as a whole holds enough words of some wording."""
         return reduce(lambda a, b: a | b, [
-            reduce(lambda a, b: a & b, [F.array_contains(held, name) for name in names.split(" ")])
+            reduce(lambda a, b: a & b, [F.array_contains(held, name) for name in names.split()], F.lit(True))
             & (F.size(F.array_intersect(F.array(*[F.lit(w) for w in words]), held)) >= _needed(len(words), share))
             for words, names, share in ((sorted(set(wording.split(" "))), names, share) for wording, names, share in wordings)])
 

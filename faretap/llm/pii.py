@@ -3,10 +3,12 @@
 E-mail addresses, IP addresses, card and phone numbers are matched by pattern
 and checked. They then serve as seeds: what stands before a seed and the
 seed's shape form a lexical pattern ("mail", "a@a.a"), and a pattern that mostly
-introduces known identifiers is trusted to introduce others. Patterns and the
-strings they introduce form a graph over the whole corpus, scored in rounds: a
-pattern by the share of its strings that are known, a string by its best
-pattern. Strings that only trusted patterns reveal become spans of kind ``id``.
+introduces known identifiers is trusted to introduce others. A string that a
+trusted pattern reveals counts as known from then on, so it can make further
+patterns trusted. Patterns and the strings they introduce form a graph over the
+whole corpus, scored in rounds until no more patterns become trusted: a pattern by
+the share of its strings that are known, a string by whether a trusted pattern
+introduces it. Strings that only trusted patterns reveal become spans of kind ``id``.
 
 All of it is built-in functions, joins and aggregates. One pass over the texts
 keeps only spans and candidate strings; the graph works on those.
@@ -32,11 +34,10 @@ KINDS = ("email", "ip", "card", "phone", "id")
 CANDIDATE = r"(?<![A-Za-z0-9@._%+/-])(?=[A-Za-z._%+/-]*+[0-9@])[A-Za-z0-9@._%+/-]{6,}+"
 CONTEXT_CHARS = 60
 
-# A pattern is trusted when so many different seeds follow it and so large a share
-# of all strings it introduces is known.
-MIN_SEEDS = 3
+# A pattern is trusted when so many different known strings follow it and so large a
+# share of all strings it introduces is known.
+MIN_KNOWN = 3
 MIN_SHARE = 0.6
-ROUNDS = 3
 SUM_CHUNK = 256
 
 
@@ -115,30 +116,32 @@ def span_list(spans: Column) -> Column:
 
 
 def _patterns(candidate: Column) -> Column:
-    """The lexical patterns of a candidate: one and two words before it, with
-    its shape. Without a word before it there is none."""
+    """The lexical patterns of a candidate: one and two words before it with its
+    shape, and two words before it with only whether it holds letters. Without a
+    word before it there is none."""
     shape = F.regexp_replace(F.regexp_replace(candidate["found"], "[0-9]+", "9"), "[A-Za-z]+", "a")
+    loose = F.when(candidate["found"].rlike("[A-Za-z]"), "with letters").otherwise("without letters")
     words = F.filter(F.split(F.lower(candidate["before"]), r"[^\p{L}]+", -1), lambda w: w != "")
+    kinds = F.array(*[F.struct(F.lit(n).alias("n"), form.alias("form")) for n, form in ((1, shape), (2, shape), (2, loose))])
     return let(words, lambda w: F.transform(
-        F.filter(F.array(F.lit(1), F.lit(2)), lambda n: F.size(w) >= n),
-        lambda n: F.concat_ws(" ", F.slice(w, -n, n), shape)))
+        F.filter(kinds, lambda k: F.size(w) >= k["n"]), lambda k: F.concat_ws(" ", F.slice(w, -k["n"], k["n"]), k["form"])))
 
 
-def trusted_patterns(edges: DataFrame, min_seeds: int = MIN_SEEDS, min_share: float = MIN_SHARE,
-                     rounds: int = ROUNDS) -> DataFrame:
+def trusted_patterns(edges: DataFrame, min_known: int = MIN_KNOWN, min_share: float = MIN_SHARE) -> DataFrame:
     """The patterns of ``edges`` (pattern, found, seed) that introduce known
-    identifiers, after ``rounds`` rounds of scoring patterns and strings in turn."""
-    known = edges.groupBy("found").agg(F.max(F.col("seed").cast("double")).alias("score"))
-    patterns = None
-    for _ in range(rounds):
+    identifiers. What is known or trusted stays so, so the rounds end."""
+    known = edges.groupBy("found").agg(F.max("seed").alias("known"))
+    trusted = -1
+    while True:
         scored = edges.join(known, "found").groupBy("pattern").agg(
-            F.avg("score").alias("share"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-        patterns = scored.where((F.col("share") >= min_share) & (F.col("seeds") >= min_seeds)).select("pattern", "share")
-        offered = edges.join(patterns, "pattern", "left").groupBy("found").agg(
-            F.max(F.col("seed").cast("double")).alias("seed"), F.max("share").alias("share"))
-        known = offered.select("found", F.greatest("seed", F.coalesce("share", F.lit(0.0))).alias("score"))
-        known = materialise(known, "identifier-scores")
-    return patterns.select("pattern")
+            F.avg(F.col("known").cast("int")).alias("share"), F.count_if("known").alias("known"))
+        patterns = materialise(
+            scored.where((F.col("share") >= min_share) & (F.col("known") >= min_known)).select("pattern"), "trusted-patterns")
+        before, trusted = trusted, patterns.count()
+        if trusted == before:
+            return patterns
+        known = edges.join(patterns.withColumn("trusted", F.lit(True)), "pattern", "left").groupBy("found").agg(
+            F.max(F.col("seed") | F.coalesce("trusted", F.lit(False))).alias("known"))
 
 
 def find(documents: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -31,6 +32,12 @@ ARC_FIELDS = {
     "1": ("url", "ip", "date", "type", "length"),
     "2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"),
 }
+# A header line by its fields. Addresses and types can hold spaces; the fields between
+# and after them can't.
+ARC_LINES = {
+    fields: re.compile(" ".join({"url": "(.+)", "type": "(.*)", "date": "([0-9]{4,14})"}.get(f, r"(\S+)") for f in fields) + "$")
+    for fields in ARC_FIELDS.values()
+}
 RECORD_SCHEMA = ("record_id string, uri string, date string, http_headers string, "
                  "payload binary, payload_digest string, payload_bytes long")
 READ_SCHEMA = ("record_id string, record_type string, uri string, date string, refers_to string, "
@@ -64,21 +71,29 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """(offset, header fields, block) of every record after the version block."""
-    stream = io.BytesIO(content)
+    """(offset, header fields, block) of every record after the version block.
+
+    Archives may be compressed, whole or record by record. Records whose header line
+    lacks a field are passed over.
+    """
+    stream = io.BytesIO(gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content)
     fields = ARC_FIELDS["1"]
     while line := stream.readline():
         if not line.strip():
             continue
         offset = stream.tell() - len(line)
-        values = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
-        block = stream.read(int(values[-1]))
+        text = line.decode("utf-8", "replace").rstrip("\r\n")
+        length = text.rpartition(" ")[2]
+        if not length.isascii() or not length.isdigit():
+            # Not a header line; the next one that is takes up the archive again.
+            continue
+        block = stream.read(int(length))
         if line.startswith(b"filedesc://"):
-            fields = ARC_FIELDS[block.split(b" ", 1)[0].decode()]
+            fields = ARC_FIELDS.get(block.split(b" ", 1)[0].decode("latin-1"), fields)
             continue
-        if len(values) != len(fields):
-            raise ValueError(f"ARC header line at byte {offset} has {len(values)} fields, expected {len(fields)}")
-        yield offset, dict(zip(fields, values, strict=True)), block
+        header = ARC_LINES[fields].match(text)
+        if header:
+            yield offset, dict(zip(fields, header.groups(), strict=True)), block
 
 
 def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Deduplication, mixing, packing, archives and shards on small made-up tables."""
 
 import collections
+import gzip
 import itertools
 import os
 import random
@@ -313,3 +314,14 @@ def test_mix_keeps_columns_of_any_name(spark, documents):
     assert got.columns == table.columns
     rows = got.collect()
     assert len(rows) > 40 and all(r[name] == f"mine {name}" for r in rows for name in ("weight", "taken", "size", "row"))
+
+
+def test_arc_headers_with_spaces_and_compressed_archives():
+    """A made-up archive with a type that holds a space, and a record without one field."""
+    version = b"1 0 Made up\n"
+    content = b"filedesc://a.arc 0.0.0.0 20260501000000 text/plain %d\n%s\n" % (len(version), version)
+    content += b"http://a.b/c d 1.2.3.4 20260501083000 text/html; charset=utf-8 5\nhello\n"
+    content += b"http://bad.b/ 20260501083000 3\nbad\nnot a header\nhttp://e.f/ 1.2.3.4 20260501 text/html 2\nok\n"
+    expected = [("http://a.b/c d", "text/html; charset=utf-8", b"hello"), ("http://e.f/", "text/html", b"ok")]
+    for archive in (content, gzip.compress(content), gzip.compress(content[:70]) + gzip.compress(content[70:])):
+        assert [(h["url"], h["type"], block) for _, h, block in warc.arc_records(archive)] == expected

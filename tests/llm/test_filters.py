@@ -203,3 +203,20 @@ def test_code_lengths_are_those_of_escaping_byte_by_byte(spark, documents):
         else:
             total += 8
     assert abs(models.total_bits(pa.array([probe]))[0, 0] - total) < 1e-3
+
+
+def test_discovered_identifiers_make_further_patterns_trusted(documents):
+    """All numbers and sentences are made up."""
+    known = [f"our client number 10.20.30.{i} is on file" for i in range(8)]
+    unseen = [f"our client number 10.20.30.99{i} is on file" for i in range(4)]
+    again = [f"this passport code 10.20.30.99{i} was read" for i in range(5)]
+    clean = [f"we sold {n}00000 tons of it" for n in range(1, 9)]
+    got = {r.doc_id: r for r in pii.find(documents(known + unseen + again + clean)).collect()}
+    assert all(len(got[i].spans) == 1 for i in range(17))
+    assert all(got[i].spans == [] for i in range(17, 25))
+
+
+def test_long_notice_with_a_changed_word_is_found(documents):
+    mit = "Permission is hereby given, free of charge, to any person obtaining a copy of this software"
+    texts = [mit, "Licensed under the license of this software, version 2.0", "the software is free of charge to any person"]
+    assert {r.doc_id: r.labels for r in licenses.scan(documents(texts)).collect()} == {0: "mit", 1: "", 2: ""}
