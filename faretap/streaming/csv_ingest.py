@@ -23,6 +23,7 @@ from faretap.sources.extracts import parsed_lines
 
 RAW_TABLE = "extract_taps"
 REJECT_TABLE = "extract_rejects"
+REJECT_COLUMNS = ["file_name", "line_no", "reason", "file_path"]
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -43,20 +44,26 @@ def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
 
 
+def _named_twice(parsed: DataFrame) -> DataFrame:
+    """``parsed`` lines whose ``file_name`` is the full path: the path moves to
+    ``file_path``, which tells files of the same name apart."""
+    return parsed.withColumns({"file_path": F.col("file_name"), "file_name": F.regexp_extract("file_name", r"([^/]+)$", 1)})
+
+
 def ensure_tables(warehouse: Warehouse) -> None:
     spark = warehouse.spark
-    probe = parsed_lines(spark.createDataFrame([], "file_name string, line_no bigint, line string"))
+    probe = _named_twice(parsed_lines(spark.createDataFrame([], "file_name string, line_no bigint, line string")))
     if not warehouse.exists(RAW_TABLE):
         _empty_like(spark, probe.drop("reason")).write.format("parquet").saveAsTable(warehouse.table(RAW_TABLE))
     if not warehouse.exists(REJECT_TABLE):
-        _empty_like(spark, probe.select("file_name", "line_no", "reason")).write.format("parquet").saveAsTable(
+        _empty_like(spark, probe.select(*REJECT_COLUMNS)).write.format("parquet").saveAsTable(
             warehouse.table(REJECT_TABLE)
         )
 
 
 def _new_lines(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    keys = stored.select("file_name", "line_no")
-    return batch.join(keys, ["file_name", "line_no"], "left_anti")
+    keys = stored.select("file_path", "line_no")
+    return batch.join(keys, ["file_path", "line_no"], "left_anti").select(*stored.columns)
 
 
 def merge_extract_batch(warehouse: Warehouse, files: DataFrame) -> None:
@@ -66,13 +73,12 @@ def merge_extract_batch(warehouse: Warehouse, files: DataFrame) -> None:
     paths = [_literal(row["path"]) for row in files.collect()]
     if not paths:
         return
-    parsed = parsed_lines(numbered_lines(spark, paths)).persist()
+    parsed = _named_twice(parsed_lines(numbered_lines(spark, paths, full_path=True))).persist()
     try:
         raw_name, rej_name = warehouse.table(RAW_TABLE), warehouse.table(REJECT_TABLE)
         good = parsed.where(F.col("reason").isNull()).drop("reason")
-        cols = spark.table(raw_name).columns
-        _new_lines(good, spark.table(raw_name)).select(*cols).write.insertInto(raw_name)
-        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+        _new_lines(good, spark.table(raw_name)).write.insertInto(raw_name)
+        bad = parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
         _new_lines(bad, spark.table(rej_name)).write.insertInto(rej_name)
     finally:
         parsed.unpersist()

@@ -8,6 +8,8 @@ from faretap.sources.tables import read_input
 from faretap.streaming import csv_ingest
 from faretap.streaming.ingest import run_to_end
 from tests.helpers import sorted_rows
+from faretap.schemas import HALTE_COLUMNS
+from faretap.streaming.csv_ingest import RAW_TABLE, start_extract_ingest
 
 HEADER_A = ("uuid,waktu_transaksi,shelter_name_var,terminal_name_var,card_number_var,card_type_var,"
             "balance_before_int,fare_int,balance_after_int,transcode_txt,gate_in_boo,p_latitude_flo,"
@@ -95,3 +97,17 @@ def test_stream_reads_an_extract_in_splits(spark, scratch):
     warehouse.refresh()
     rejects = spark.table(warehouse.table(csv_ingest.REJECT_TABLE)).collect()
     assert sorted(map(tuple, rejects)) == [(name, i, "field_count") for i in range(2, 1002)]
+
+
+def test_files_of_the_same_name_are_both_read(spark, scratch):
+    """Two made-up deliveries whose files differ in their folder only."""
+    warehouse = Warehouse.fresh(spark, "t")
+    header = ",".join(HALTE_COLUMNS)
+    for day in (1, 2):
+        os.makedirs(f"{scratch}/landing/day={day}")
+        with open(f"{scratch}/landing/day={day}/tap.csv", "w") as file:
+            file.write(f"{header}\nid{day}" + "," * (len(HALTE_COLUMNS) - 1) + "\n")
+        run_to_end(start_extract_ingest(spark, f"{scratch}/landing", warehouse, f"{scratch}/checkpoint"))
+    warehouse.refresh()
+    rows = spark.table(warehouse.table(RAW_TABLE)).select("file_name", "line_no", "uuid").collect()
+    assert sorted(tuple(r) for r in rows) == [("tap.csv", 2, "id1"), ("tap.csv", 2, "id2")]
