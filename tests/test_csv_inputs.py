@@ -95,7 +95,7 @@ def test_stream_reads_an_extract_in_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     warehouse.refresh()
-    rejects = spark.table(warehouse.table(csv_ingest.REJECT_TABLE)).collect()
+    rejects = spark.table(warehouse.table(csv_ingest.REJECT_TABLE)).select("file_name", "line_no", "reason").collect()
     assert sorted(map(tuple, rejects)) == [(name, i, "field_count") for i in range(2, 1002)]
 
 
