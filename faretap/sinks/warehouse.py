@@ -13,6 +13,8 @@ on a cluster is shared storage.
 from __future__ import annotations
 
 import uuid as _uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the ``with`` block only."""
+    former = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, former)
+
+
 def with_length_checks(df: DataFrame, feed: str) -> DataFrame:
     """Fail the load on any text value longer than its fact column.
 
@@ -182,17 +195,24 @@ class Warehouse:
     def replace_report_days(self, report: str, rows: DataFrame, days: list) -> None:
         """Replace the listed days of a report table with ``rows``.
 
-        The day partitions are dropped, then the new rows appended; other days
-        are not touched. Readers between the two steps see those days empty.
+        The new rows are written aside and put in place of the old ones when all
+        are there; only then are listed days dropped that have no rows any more.
+        Other days are not touched.
         """
         name = self.table(REPORT_TABLES[report])
         if not self.exists(REPORT_TABLES[report]):
             self.create_report_table(report)
-        if days:
-            specs = ", ".join(f"PARTITION (tanggal = DATE'{day}')" for day in days)
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
         data_cols = [c for c in report_columns(report) if c != "tanggal"]
-        rows.select(*data_cols, "tanggal").repartition("tanggal").write.insertInto(name)
+        rows = rows.select(*data_cols, "tanggal").repartition("tanggal").persist()
+        try:
+            filled = {r[0] for r in rows.select("tanggal").distinct().collect()}
+            with _setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                rows.write.insertInto(name, overwrite=True)
+        finally:
+            rows.unpersist()
+        specs = ", ".join(f"PARTITION (tanggal = DATE'{day}')" for day in days if day not in filled)
+        if specs:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
     def report(self, report: str) -> DataFrame:
         keys = REPORT_KEYS[report]

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from faretap.plans import incremental
 from faretap.sinks.warehouse import Warehouse
 from faretap.sources.tables import read_input
 from faretap.streaming import ingest
-from tests.helpers import sorted_rows
+from tests.helpers import feed_df, sorted_rows
 
 
 def test_batched_merge_equals_full_dedup_and_is_idempotent(spark, data_dir):
@@ -99,3 +101,43 @@ def test_rebuild_reads_the_given_feeds(spark, data_dir):
     jobs.rebuild_report_days(spark, f"{data_dir}/sf0.01", warehouse=w)
     for name, job in (("card_type", jobs.report_card_type), ("fare", jobs.report_fare), ("route", jobs.report_route)):
         assert sorted_rows(w.report(name)) == sorted_rows(job(spark, f"{data_dir}/sf0.01"))
+
+
+def test_small_and_large_deliveries_find_their_stored_keys(spark, monkeypatch):
+    def delivery(uuids, start):
+        return feed_df(spark, "bus", [{"uuid": u, "src_order": start + i} for i, u in enumerate(uuids)])
+
+    for looked_up in (100, 0):
+        monkeypatch.setattr(incremental, "LOOKED_UP_KEYS", looked_up)
+        w = Warehouse.fresh(spark, "t")
+        incremental.ensure_state_tables(w, ledger_buckets=4)
+        incremental.merge_batch(w, "bus", delivery(["a", None, "", "a:b"], 1))
+        incremental.merge_batch(w, "halte", feed_df(spark, "halte", [{"uuid": "c", "src_order": 1}]))
+        incremental.merge_batch(w, "bus", delivery(["", "c", None, "a", "a:b", "bus"], 10))
+        assert sorted_rows(incremental.stored_keys(w)) == sorted(
+            [("bus", "a", 1), ("bus", None, 2), ("bus", "", 3), ("bus", "a:b", 4), ("halte", "c", 1), ("bus", "c", 11),
+             ("bus", "bus", 15)], key=repr)
+        assert w.facts("bus").count() == 6
+
+
+def test_ledger_is_read_in_place(spark):
+    w = Warehouse.fresh(spark, "t")
+    incremental.ensure_state_tables(w, ledger_buckets=16)
+    incremental.merge_batch(w, "bus", feed_df(spark, "bus", [{"uuid": str(i), "src_order": i} for i in range(400)]))
+    ledger = spark.table(w.table(incremental.LEDGER_TABLE))
+    assert ledger.where("tap_key = 'bus:7'").rdd.getNumPartitions() == 1 < ledger.rdd.getNumPartitions()
+    keys = ledger.select(F.concat("tap_key", F.lit("x")).alias("tap_key"))
+    plan = incremental.without_stored(keys, ledger)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Bucketed: true" in plan
+
+
+def test_replacing_days_leaves_the_other_days(spark):
+    def rows(*days):
+        return spark.createDataFrame([(dt.date(2026, 5, d), kind, True, 1, 1) for d, kind in days],
+                                     "tanggal date, card_type_var string, gate_in_boo boolean, "
+                                     "jumlah_pelanggan bigint, total_amount bigint")
+
+    w = Warehouse.fresh(spark, "t")
+    w.replace_report_days("card_type", rows((1, "old"), (2, "old"), (3, "old")), [dt.date(2026, 5, d) for d in (1, 2, 3)])
+    w.replace_report_days("card_type", rows((2, "new")), [dt.date(2026, 5, 2), dt.date(2026, 5, 3)])
+    assert [(r.tanggal.day, r.card_type_var) for r in w.report("card_type").collect()] == [(1, "old"), (2, "new")]
