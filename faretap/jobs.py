@@ -573,10 +573,10 @@ def _located_bus_taps(spark: SparkSession, source_dir: str) -> DataFrame:
     return buses.locate_taps(_customers(spark, source_dir, "bus"), read_input(spark, source_dir, "bus_stop_visits"))
 
 
-def _card_taps(spark: SparkSession, source_dir: str) -> DataFrame:
+def _card_taps(spark: SparkSession, source_dir: str, bus_taps: DataFrame | None = None) -> DataFrame:
     return journeys.card_taps(
         _customers(spark, source_dir, "halte"),
-        _located_bus_taps(spark, source_dir),
+        _located_bus_taps(spark, source_dir) if bus_taps is None else bus_taps,
         read_input(spark, source_dir, "shelter_corridor"),
     )
 
@@ -593,8 +593,12 @@ def od_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_chaining(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A card's successive journeys chained into trips with transfers."""
-    return journeys.chain_trips(journeys.pair_journeys(_card_taps(spark, source_dir)))
+    """A card's successive journeys chained into trips with transfers; on-board
+    taps take the route their bus was assigned that day."""
+    runs = planning.routes_of_the_day(cleaning.clean_assignments(read_input(spark, source_dir, "realisasi_bus")))
+    bus_taps = left_join_null_safe(_located_bus_taps(spark, source_dir), runs.withColumnRenamed("by_assignment", "corridor"),
+                                   [("tanggal", "_run_day"), ("no_body_var_std", "_run_bus")])
+    return journeys.chain_trips(journeys.pair_journeys(_card_taps(spark, source_dir, bus_taps)))
 
 
 def infer_alightings(spark: SparkSession, source_dir: str) -> DataFrame:

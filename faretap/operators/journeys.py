@@ -34,7 +34,8 @@ ORDER = ["waktu_transaksi", "feed", "src_order"]
 def card_taps(halte_customers: DataFrame, bus_customers: DataFrame, shelter_corridor: DataFrame) -> DataFrame:
     """Customer taps of both feeds with a card, a time and a direction, each
     with its place and, for shelters, the corridor. On-board taps come with the
-    ``visit_id`` and ``stop_name`` of their bus's last arrival."""
+    ``visit_id`` and ``stop_name`` of their bus's last arrival, and may bring the
+    route of their bus as ``corridor``."""
     shelters = checked_broadcast(
         shelter_corridor.select(F.col("shelter_name_var").alias("_s"), F.col("corridor_code").cast("string").alias("corridor"))
     )
@@ -42,8 +43,8 @@ def card_taps(halte_customers: DataFrame, bus_customers: DataFrame, shelter_corr
     cols = ["card_number_var", "tanggal", "waktu_transaksi", "src_order", "gate_in_boo", "fare_int"]
     h = halte.select(*cols, F.lit("halte").alias("feed"), F.col("shelter_name_var").alias("place"), "corridor",
                      F.lit(None).cast("bigint").alias("visit_id"))
-    b = bus_customers.select(*cols, F.lit("bus").alias("feed"), F.col("stop_name").alias("place"),
-                             F.lit(None).cast("string").alias("corridor"), "visit_id")
+    route = F.col("corridor") if "corridor" in bus_customers.columns else F.lit(None).cast("string").alias("corridor")
+    b = bus_customers.select(*cols, F.lit("bus").alias("feed"), F.col("stop_name").alias("place"), route, "visit_id")
     return h.unionByName(b).where(
         F.col("card_number_var").isNotNull() & F.col("waktu_transaksi").isNotNull() & F.col("gate_in_boo").isNotNull()
     )
@@ -121,7 +122,8 @@ def od_matrix(journeys: DataFrame) -> DataFrame:
 
 def chain_trips(journeys: DataFrame, transfer_minutes: int = TRANSFER_MINUTES) -> DataFrame:
     """Trips of successive journeys with at most ``transfer_minutes`` between
-    one journey's tap-out and the next one's tap-in."""
+    one journey's tap-out and the next one's tap-in, with the different routes on
+    which their journeys began."""
     keys = ["card_number_var"]
     bucket = minute_number(F.col("tap_in_time"))
     order = ["tap_in_time", "tap_out_time", "origin", "destination"]
@@ -140,6 +142,7 @@ def chain_trips(journeys: DataFrame, transfer_minutes: int = TRANSFER_MINUTES) -
         F.min_by("origin", "tap_in_time").alias("origin"),
         F.max_by("destination", "tap_out_time").alias("destination"),
         F.sum("fare").cast("bigint").alias("fare"),
+        F.array_sort(F.collect_set("origin_corridor")).alias("routes"),
     )
 
 

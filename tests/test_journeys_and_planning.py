@@ -6,8 +6,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from faretap import jobs
-from faretap.operators import journeys, planning
+from faretap.functions import standardize_body_number
+from faretap.operators import attribution, cleaning, journeys, planning
 from faretap.operators.sequences import next_row, prev_row, running_sum
+from faretap.sources.tables import read_input
 from tests.helpers import sorted_rows
 
 T0 = dt.datetime(2026, 5, 1, 8, 0, 0)
@@ -55,6 +57,7 @@ def test_journeys_and_trips(spark):
     assert got == [("KLG-001", "Z", 25 * 60, 3500), ("X", "Y", 30 * 60, 3500), ("Z", "X", 20 * 60, 3500)]
     trips = sorted((r.trip_no, r.journeys, r.transfers, r.origin, r.destination) for r in journeys.chain_trips(j).collect())
     assert trips == [(1, 2, 1, "X", "Z"), (2, 1, 0, "Z", "X")]
+    assert sorted(r.routes for r in journeys.chain_trips(j).collect()) == [["1"], ["3"]]
     od = {(r.level, r.origin, r.destination): r.journeys for r in journeys.od_matrix(j).collect()}
     assert od[("place", "X", "Y")] == 1 and od[("corridor", "3", "1")] == 1
 
@@ -95,29 +98,63 @@ def test_forecast_beats_flat_mean_on_held_out_week(spark, data_dir):
     assert err["ours"] <= 0.5 * err["total"]
 
 
-def test_route_imputation_held_out_accuracy(spark, data_dir):
-    """Buses whose assignment is known: their usual route (from all days)
-    should name the assigned route far more often than the most common route."""
-    from faretap.functions import standardize_body_number
-    from faretap.operators import cleaning
-    from faretap.sources.tables import read_input
-
+def test_forecast_over_two_years_beats_the_last_weeks_mean(spark, data_dir):
+    history = spark.read.parquet(f"{data_dir}/sf0.01/report_history.parquet")
+    keys = ["tanggal", "route_code", "route_name", "gate_in_boo"]
+    errors = {"ours": 0.0, "flat": 0.0}
+    for cut in (dt.date(2025, 9, 14), dt.date(2026, 3, 1)):
+        until = history.where(F.col("tanggal") <= cut)
+        forecast = planning.forecast_ridership(until, cut, 7)
+        flat = until.where(F.col("tanggal") > cut - dt.timedelta(days=28)).groupBy(*keys[1:]).agg(
+            (F.sum("jumlah_pelanggan") / 28).alias("flat"))
+        actual = history.where(F.col("tanggal").between(cut + dt.timedelta(days=1), cut + dt.timedelta(days=7)))
+        row = actual.join(forecast, keys, "left").join(flat, keys[1:], "left").fillna(0).agg(
+            F.sum(F.abs(F.col("jumlah_pelanggan") - F.col("forecast_taps"))).alias("ours"),
+            F.sum(F.abs(F.col("jumlah_pelanggan") - F.col("flat"))).alias("flat")).first()
+        errors = {k: errors[k] + row[k] for k in errors}
+    assert errors["ours"] < errors["flat"]
+
+
+def test_route_imputation_finds_hidden_assignments(spark, data_dir):
+    """A fifth of the bus-days lose their assignment; their taps must get it back far
+    more often than by naming the most common route."""
     sf = f"{data_dir}/sf0.1"
-    assign = cleaning.clean_assignments(read_input(spark, sf, "realisasi_bus")).withColumn(
-        "_bus", standardize_body_number("bus_body_no"))
-    taps = jobs._customers(spark, sf, "bus").where(F.col("tanggal").isNotNull())
-    known = taps.join(assign, (taps["tanggal"] == assign["tanggal_realisasi"]) & (taps["no_body_var_std"] == assign["_bus"]))
-    predicted = jobs.impute_bus_route(spark, sf)
-    imputed_share = predicted.where(F.col("predicted_route").isNotNull()).count() / max(predicted.count(), 1)
-    assert imputed_share > 0.9
-    # Score the history rule on taps with a known route, as if unknown.
-    runs = assign.groupBy("_bus", "rute_realisasi").agg(F.count_distinct("tanggal_realisasi").alias("d"))
-    usual = runs.withColumn("r", F.row_number().over(Window.partitionBy("_bus").orderBy(F.col("d").desc(), "rute_realisasi"))).where("r = 1")
-    scored = known.select("no_body_var_std", "rute_realisasi").join(
-        usual.select(F.col("_bus").alias("no_body_var_std"), F.col("rute_realisasi").alias("guess")), "no_body_var_std")
-    hit = scored.where(F.col("guess") == F.col("rute_realisasi")).count() / scored.count()
-    mode = known.groupBy("rute_realisasi").count().orderBy(F.col("count").desc()).first()["count"] / known.count()
-    assert hit > mode
+    assigned = cleaning.clean_assignments(read_input(spark, sf, "realisasi_bus"))
+    bus_day = F.xxhash64("tanggal_realisasi", standardize_body_number("bus_body_no"))
+    hidden, known = assigned.where(F.pmod(bus_day, F.lit(5)) == 0), assigned.where(F.pmod(bus_day, F.lit(5)) != 0)
+    taps = jobs._customers(spark, sf, "bus")
+    stations = attribution.attribute_halte(jobs._customers(spark, sf, "halte"), read_input(spark, sf, "shelter_corridor"),
+                                           read_input(spark, sf, "routes"))
+    predicted = planning.impute_bus_routes(taps, known, read_input(spark, sf, "routes"), stations)
+    truth = planning.routes_of_the_day(hidden)
+    scored = predicted.join(truth, (F.col("tanggal") == F.col("_run_day")) & (F.col("no_body_var_std") == F.col("_run_bus")))
+    scored = scored.select("predicted_route", "by_assignment").persist()
+    most_common = scored.groupBy("by_assignment").count().agg(F.max("count")).first()[0]
+    assert scored.where("predicted_route = by_assignment").count() > 2 * most_common
+    scored.unpersist()
+
+
+def test_position_is_read_by_hour(spark):
+    day = dt.date(2026, 5, 1)
+    at = {h: dt.datetime(2026, 5, 1, h) for h in (8, 12, 20)}
+    taps = spark.createDataFrame([(n, day, "NEW-001", -6.7, 107.6, at[h]) for n, h in enumerate((8, 12, 20))],
+                                 "src_order long, tanggal date, no_body_var_std string, p_latitude_flo double, "
+                                 "p_longitude_flo double, waktu_transaksi timestamp_ntz")
+    stations = spark.createDataFrame([(-6.7, 107.6, "1", at[8])] * 3 + [(-6.7, 107.6, "2", at[20])] * 2,
+                                     "p_latitude_flo double, p_longitude_flo double, route_code string, "
+                                     "waktu_transaksi timestamp_ntz")
+    runs = spark.createDataFrame([], "tanggal_realisasi date, bus_body_no string, rute_realisasi string")
+    routes = spark.createDataFrame([("1", "One"), ("2", "Two")], "route_code string, route_name string")
+    out = planning.impute_bus_routes(taps, runs, routes, stations).orderBy("src_order").collect()
+    assert [(r.predicted_route, r.method) for r in out] == [("1", "position"), ("1", "position"), ("2", "position")]
+
+
+def test_shelter_with_few_days_can_be_flagged(spark):
+    rows = [("New", dt.date(2026, 5, d), n) for d, n in ((4, 20), (5, 21), (6, 400))]
+    rows += [("Old", dt.date(2026, 5, d), 100 + d % 3 * 10) for d in (4, 5, 6, 7, 8, 11, 12, 13)]
+    counts = spark.createDataFrame(rows, "shelter_name_var string, tanggal date, taps bigint").withColumn("weekend", F.lit(False))
+    flagged = [(r.shelter_name_var, r.taps) for r in planning.load_anomalies(counts).where("anomaly").collect()]
+    assert flagged == [("New", 400)]
 
 
 def test_closed_shelter_is_flagged(spark):
@@ -132,10 +169,11 @@ def test_route_imputation_prefers_the_assignment_of_the_day(spark):
     d = [dt.date(2026, 5, n) for n in range(1, 5)]
     taps = spark.createDataFrame([(1, d[0], "BRT-053", 0.0, 0.0), (2, d[3], "BRT-053", 0.0, 0.0)],
                                  "src_order long, tanggal date, no_body_var_std string, "
-                                 "p_latitude_flo double, p_longitude_flo double")
+                                 "p_latitude_flo double, p_longitude_flo double").withColumn("waktu_transaksi", F.lit(T0))
     runs = spark.createDataFrame([(d[0], "BRT53_A", "2"), (d[1], "BRT-053", "1"), (d[2], "BRT-053", "1")],
                                  "tanggal_realisasi date, bus_body_no string, rute_realisasi string")
     routes = spark.createDataFrame([("1", "One"), ("2", "Two")], "route_code string, route_name string")
-    stations = spark.createDataFrame([], "p_latitude_flo double, p_longitude_flo double, route_code string")
+    stations = spark.createDataFrame([], "p_latitude_flo double, p_longitude_flo double, route_code string, "
+                                         "waktu_transaksi timestamp_ntz")
     out = planning.impute_bus_routes(taps, runs, routes, stations).orderBy("src_order").collect()
     assert [(r.predicted_route, r.method) for r in out] == [("2", "assignment"), ("1", "bus_history")]
