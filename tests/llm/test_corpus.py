@@ -48,6 +48,34 @@ def test_exact_copies_across_deliveries(documents, scratch):
     assert second == {10: (10, 2), 11: (11, 1)}
 
 
+def test_repeated_delivery_counts_once(documents, scratch, monkeypatch):
+    def stopped(*args):
+        raise RuntimeError("stopped after the delivery was written")
+
+    def deliver(texts, first_id, name):
+        found = exact_dedup.group_copies(documents(texts, first_id=first_id), state_dir=f"{scratch}/state", delivery=name)
+        return {r.doc_id: (r.keep_id, r.group_size) for r in found.collect()}
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(exact_dedup, "_update_state", stopped)
+        deliver(["a", "b"], 0, "2026-05-01")
+    for _ in range(2):
+        assert deliver(["a", "b"], 0, "2026-05-01") == {0: (0, 1), 1: (1, 1)}
+    assert deliver(["b", "c"], 10, "2026-05-02") == {10: (10, 2), 11: (11, 1)}
+
+
+def test_earlier_texts_are_compared_in_full(spark, documents, scratch):
+    """The digest is made to clash for all texts of one length."""
+    def length(text):
+        return F.length(text).cast("string")
+
+    documents(["aa", "bb", "c"]).write.parquet(f"{scratch}/first day")
+    first = spark.read.parquet(f"{scratch}/first day")
+    exact_dedup.group_copies(first, length, f"{scratch}/state", "01").collect()
+    second = exact_dedup.group_copies(documents(["bb", "dd", "eee"], first_id=10), length, f"{scratch}/state", "02")
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in second.collect()} == {10: (10, 2), 11: (11, 1), 12: (12, 1)}
+
+
 def test_dropping_copies_keeps_columns(documents):
     table = documents(["a", "a", "b"]).withColumn("digest", F.lit(1)).withColumn("kept", F.lit(2))
     left = exact_dedup.drop_copies(table)
