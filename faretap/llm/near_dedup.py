@@ -9,16 +9,16 @@ signature values meet in a bucket.
 A bucket does not compare all its members. Each is paired with one centre, so a
 bucket of n documents gives n - 1 pairs, which are checked on the full sets.
 The centre is the document that shares most buckets with others, since the least
-edited copy of a text is the one that most copies are close to. Buckets that then
-still hold several groups pair the members of different groups through further
-centres, round after round, until a round finds no link. Exact copies are reduced
-to one representative beforehand.
+edited copy of a text is the one that most copies are close to. In buckets that then
+still hold several groups, the signatures of members of different groups are
+compared in cells of bounded size, and only pairs whose signatures could belong to
+near copies are checked as well, so no pair of a bucket is left out. Exact copies
+are reduced to one representative beforehand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,15 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 BINS = 125
 BAND_ROWS = 5
-# Centres of a bucket in each round after the first.
-CENTRES_PER_ROUND = 4
+# Values of the longer signature that rules pairs out, one byte each, and the bins
+# an empty one may ask. On average two signatures agree in a share that equals the
+# similarity of the sets. Its standard deviation is 0.02, also for short texts; pairs
+# further below the threshold than five of these are not checked.
+MARKS = 500
+MARK_ATTEMPTS = 512
+AGREEMENT_MARGIN = 0.1
+# Documents of a bucket whose signatures one cell compares with those of as many others.
+CELL_DOCUMENTS = 1_000
 # Identifiers take 8 bytes, so this many are broadcast; more are joined by shuffle.
 BROADCAST_IDS = 2_000_000
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -75,14 +82,18 @@ def signature(shingles: np.ndarray, bins: int, donors: np.ndarray) -> np.ndarray
     """The densified one-permutation signature of a non-empty set."""
     values = np.full(bins, EMPTY)
     np.minimum.at(values, (shingles % np.uint64(bins)).astype(np.int64), shingles // np.uint64(bins))
-    empty = np.flatnonzero(values == EMPTY)
-    if len(empty):
-        filled = values != EMPTY
-        usable = filled[donors[empty]]
-        source = donors[empty, np.argmax(usable, axis=1)]
-        none = ~usable.any(axis=1)
-        source[none] = np.flatnonzero(filled)[0]
-        values[empty] = values[source]
+    filled = values != EMPTY
+    empty = np.flatnonzero(~filled)
+    for asked in range(0, donors.shape[1], 32):
+        if not len(empty):
+            return values
+        sources = donors[empty, asked:asked + 32]
+        usable = filled[sources]
+        first = np.argmax(usable, axis=1)
+        found = usable[np.arange(len(empty)), first]
+        values[empty[found]] = values[sources[found, first[found]]]
+        empty = empty[~found]
+    values[empty] = values[np.flatnonzero(filled)[0]]
     return values
 
 
@@ -161,31 +172,85 @@ def _meetings(copies: DataFrame) -> DataFrame:
     return materialise(standing.select("doc_id", F.explode("buckets").alias("bucket"), "standing"), "meetings")
 
 
-def _star_pairs(meetings: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Each document of a bucket paired with the bucket's centres.
+def _star_pairs(meetings: DataFrame) -> DataFrame:
+    """Each document of a bucket paired with the one of the highest standing."""
+    centres = materialise(
+        meetings.groupBy("bucket").agg(F.max_by("doc_id", F.struct("standing", "doc_id")).alias("centre")), "centres")
+    pairs = meetings.join(centres, "bucket").where("doc_id != centre")
+    return pairs.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+
+
+def signature_marks(documents: DataFrame, bins: int = MARKS) -> DataFrame:
+    """(doc_id, size, marks): the number of runs and one byte for each value of
+    the signature, for documents with words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        donors = _donors(bins, MARK_ATTEMPTS)
+        for doc_ids, texts in in_slices(batches):
+            sets = shingle_sets(texts)
+            marks = [mix64(signature(s, bins, donors)).astype(np.uint8).tobytes() if len(s) else None for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(marks, pa.binary())],
+                names=["doc_id", "size", "marks"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, marks binary")
 
-    At ``turn`` 0 the document with the highest standing is the only centre.
-    Later turns deal the documents into ``CENTRES_PER_ROUND`` parts, differently
-    each time, and take the highest of each part. With ``labels`` (doc_id,
-    component), buckets that lie in one component are done and pairs within a
-    component are left out.
+
+def _agreeing_pairs(cells: DataFrame, min_percent: int) -> DataFrame:
+    """(a, b) of different components in one cell whose sizes and signatures
+    allow a link. ``cells`` has the lists doc_id, component, size, marks and
+    side; where both sides occur, only pairs across them are new."""
+    share = min_percent / 100 - AGREEMENT_MARGIN
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, seconds = [], []
+            for row in range(batch.num_rows):
+                ids, component, size, side = (batch.column(k)[row].values.to_numpy() for k in range(4))
+                marks = np.frombuffer(b"".join(batch.column(4)[row].as_py()), np.uint8).reshape(len(ids), -1)
+                crossing = side.min() != side.max()
+                for i in range(len(ids) - 1):
+                    rest = slice(i + 1, None)
+                    open_ = (component[rest] != component[i]) & (
+                        100 * np.minimum(size[rest], size[i]) >= min_percent * np.maximum(size[rest], size[i]))
+                    if crossing:
+                        open_ &= side[rest] != side[i]
+                    others = np.flatnonzero(open_) + i + 1
+                    others = others[(marks[others] == marks[i]).mean(axis=1) >= share] if len(others) else others
+                    firsts.append(np.minimum(ids[others], ids[i]))
+                    seconds.append(np.maximum(ids[others], ids[i]))
+            if firsts:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(firsts)), pa.array(np.concatenate(seconds))], names=["a", "b"])
+
+    return cells.select("doc_id", "component", "size", "side", "marks").mapInArrow(run, "a long, b long").distinct()
+
+
+def _remaining_pairs(documents: DataFrame, meetings: DataFrame, labels: DataFrame, min_percent: int,
+                     cell_documents: int = CELL_DOCUMENTS) -> DataFrame:
+    """Pairs (a, b) that share a bucket, lie in different components of
+    ``labels`` (doc_id, component) and may be near copies.
+
+    A bucket's documents are dealt into parts of about ``cell_documents``; each
+    two parts, and each part with itself, form a cell that one row holds.
     """
-    if labels is None:
-        meetings = meetings.withColumn("component", F.col("doc_id"))
-    else:
-        meetings = materialise(
-            meetings.join(labels, "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")), "meetings")
-    part = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(CENTRES_PER_ROUND if turn else 1))
-    highest = [F.max(F.when(part == k, F.struct("standing", "doc_id", "component")))
-               for k in range(CENTRES_PER_ROUND if turn else 1)]
-    centres = meetings.groupBy("bucket").agg(
-        F.array(*highest).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
-    centres = centres.where("low < high").select("bucket", F.explode("centres").alias("c")).where("c is not null")
-    centres = materialise(centres.select("bucket", F.col("c.doc_id").alias("centre"),
-                                         F.col("c.component").alias("other")), "centres")
-    pairs = meetings.join(centres, "bucket").where("component != other")
-    return pairs.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    placed = meetings.join(labels, "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    placed = materialise(placed, "placed")
+    mixed = placed.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.count(F.lit(1)) / cell_documents).alias("parts")).where("low < high").select("bucket", "parts")
+    members = materialise(placed.join(mixed, "bucket"), "mixed-buckets")
+    wanted = members.select("doc_id").distinct()
+    marks = materialise(signature_marks(documents.join(_few(wanted), "doc_id", "left_semi")), "marks")
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    cells = (
+        members.join(marks.dropDuplicates(["doc_id"]), "doc_id")
+        .withColumn("side", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .groupBy("bucket", F.least("side", "other").alias("p"), F.greatest("side", "other").alias("q"))
+        .agg(*(F.collect_list(c).alias(c) for c in ("doc_id", "component", "size", "side", "marks")))
+    )
+    return _agreeing_pairs(cells, min_percent)
 
 
 def _few(ids: DataFrame) -> DataFrame:
@@ -210,28 +275,22 @@ def group_near_copies(documents: DataFrame, min_percent: int = MIN_PERCENT) -> D
     copies = materialise(copies, "representatives")
     meetings = _meetings(copies)
 
-    links, tested, labels = None, None, None
-    for turn in count():
-        pairs = _star_pairs(meetings, labels, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+    def linked(pairs: DataFrame) -> DataFrame:
         pairs = materialise(pairs, "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = full_sets(documents.join(_few(wanted), "doc_id", "left_semi")).dropDuplicates(["doc_id"])
-        checked = materialise(confirm(pairs, materialise(sets, "sets"), min_percent), "checked")
-        tested = checked.select("a", "b") if tested is None else tested.union(checked.select("a", "b"))
-        found = checked.where("linked").select("a", "b")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = connected_components(links).withColumnRenamed("node", "doc_id")
+        return materialise(confirm(pairs, materialise(sets, "sets"), min_percent).where("linked").select("a", "b"), "links")
+
+    def components(links: DataFrame) -> DataFrame:
+        return connected_components(links).withColumnRenamed("node", "doc_id")
+
+    links = linked(_star_pairs(meetings))
+    links = links.union(linked(_remaining_pairs(documents, meetings, components(links), min_percent)))
+    labels = components(links)
 
     groups = copies.select("content", "first_id")
-    if labels is not None:
-        groups = groups.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-        groups = groups.select("content", F.coalesce("component", "first_id").alias("component_id"))
-    else:
-        groups = groups.withColumnRenamed("first_id", "component_id")
+    groups = groups.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
+    groups = groups.select("content", F.coalesce("component", "first_id").alias("component_id"))
     return (
         sketches.join(materialise(groups, "groups"), "content", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
