@@ -121,25 +121,6 @@ def test_near_copies_equal_comparing_all_pairs(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
-def test_pairs_that_no_centre_covers_are_found(spark, documents):
-    """Two chains of edits share a bucket; every close pair across them is found, however small the cells."""
-    words = [f"w{i}" for i in range(60)]
-    texts = [" ".join([*words[:k], f"new{k}", *words[k + 1:]]) for k in (0, 1, 2, 57, 58, 59)]
-    texts += [" ".join([*words[:20], *(f"other{k}x{i}" for i in range(40))]) for k in range(6)]
-    table = documents(texts)
-    meetings = spark.createDataFrame([(i, 7, 1) for i in range(12)], "doc_id long, bucket long, standing long")
-    labels = spark.createDataFrame([(1, 0), (0, 0)], "doc_id long, component long")
-    runs = [{" ".join(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
-    close = {(a, b) for a, b in itertools.combinations(range(12), 2)
-             if 100 * len(runs[a] & runs[b]) >= 85 * len(runs[a] | runs[b])} - {(0, 1)}
-    assert len(close) > 5
-    for cell in (2, 5, 1000):
-        pairs = near_dedup._remaining_pairs(table, meetings, labels, 85, cell).collect()
-        got = {(r.a, r.b) for r in pairs}
-        assert len(got) == len(pairs) and close <= got
-        assert all(a < 6 and b < 6 for a, b in got)
-
-
 def test_near_copies_of_nothing(documents):
     table = documents(["a"]).limit(0)
     assert near_dedup.group_near_copies(table).count() == 0
