@@ -2,7 +2,8 @@ import datetime as dt
 
 from faretap.operators import attribution, cleaning, reports
 from faretap.operators.dedup import keep_first
-from tests.helpers import feed_df
+from faretap.plans import daily
+from tests.helpers import feed_df, sorted_rows
 
 
 def brute_keep_first(rows):
@@ -136,6 +137,26 @@ def test_bus_null_keys_match_only_null_keys(spark):
     assert got == {"n1": "R2", "k1": "R1", "t1": "UNKNOWN"}
 
 
+def test_reports_of_counts_equal_reports_of_taps(spark):
+    halte_rows = [{"uuid": None if i == 0 else f"u{i}", "src_order": i, "fare_int": [None, 0, 3500][i % 3],
+                   "card_type_var": [None, "TapKa"][i % 2], "shelter_name_var": [None, "Halte A", "Halte B", "Halte A"][i % 4],
+                   "gate_in_boo": [True, False, None][i % 5 % 3]} for i in range(40)]
+    bus_rows = [{"uuid": f"u{i}", "src_order": i, "no_body_var": [None, "KLG4590", "ABC12"][i % 3]} for i in range(20)]
+    h, b = _taps(spark, halte_rows, bus_rows)
+    # Two assignments of one bus and day: each of its taps counts for both routes.
+    assignments = spark.createDataFrame(
+        [(dt.date(2026, 5, 1), "KLG-4590", "R1"), (dt.date(2026, 5, 1), "KLG-4590", "R2"), (dt.date(2026, 5, 1), None, "R1")],
+        "tanggal_realisasi date, bus_body_no string, rute_realisasi string")
+    routes = spark.createDataFrame([("R1", "One"), ("R2", "Two")], "route_code string, route_name string")
+    shelters = spark.createDataFrame([("Halte A", "R2", "Two")], "shelter_name_var string, corridor_code string, corridor_name string")
+    built = daily.build_reports(h, b, assignments, routes, shelters)
+    taps = cleaning.customer_taps(h, b)
+    routed = attribution.routed_taps(cleaning.customer_rows(h), cleaning.customer_rows(b), assignments, routes, shelters)
+    assert sorted_rows(built["card_type"]) == sorted_rows(reports.report_card_type(taps))
+    assert sorted_rows(built["fare"]) == sorted_rows(reports.report_fare(taps))
+    assert sorted_rows(built["route"]) == sorted_rows(reports.report_route(routed))
+
+
 def test_null_safe_anti_join_both_paths(spark):
     from faretap.operators.lookups import anti_join_null_safe
 

@@ -46,6 +46,12 @@ def test_route_report_broadcasts_lookups_and_prunes_columns(spark, data_dir):
     assert bus_scan and all("card_number_var" not in line and "p_latitude_flo" not in line for line in bus_scan)
 
 
+@pytest.mark.parametrize("name", ["reconcile_reports"])
+def test_feeds_are_not_read_again_for_each_report(spark, data_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert "transaksi_" not in text and "uuid" not in text
+
+
 def test_customer_filter_reaches_the_scan(spark, data_dir):
     text = plan_text(jobs.computed_report(spark, f"{data_dir}/sf0.001", "card_type"))
     assert "PushedFilters: [IsNotNull(gate_in_boo)" in text or "IsNotNull(gate_in_boo)" in text
