@@ -46,7 +46,7 @@ def test_route_report_broadcasts_lookups_and_prunes_columns(spark, data_dir):
     assert bus_scan and all("card_number_var" not in line and "p_latitude_flo" not in line for line in bus_scan)
 
 
-@pytest.mark.parametrize("name", ["build_reports", "reconcile_reports", "order_reports"])
+@pytest.mark.parametrize("name", ["build_reports", "reconcile_reports", "order_reports", "forecast_daily_ridership"])
 def test_feeds_are_not_read_again_for_each_report(spark, data_dir, name):
     text = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert "transaksi_" not in text and "uuid" not in text
