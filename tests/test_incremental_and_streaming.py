@@ -131,6 +131,13 @@ def test_ledger_is_read_in_place(spark):
     assert "ShuffledHashJoin" in plan and "Bucketed: true" in plan
 
 
+def test_rebuild_finds_its_days_without_dedup(spark, data_dir, monkeypatch):
+    cleaned = []
+    monkeypatch.setattr(jobs, "cleaned_feed", lambda s, d, f, clean=jobs.cleaned_feed: cleaned.append(f) or clean(s, d, f))
+    jobs.rebuild_report_days(spark, f"{data_dir}/sf0.001")
+    assert cleaned == ["halte", "bus"]
+
+
 def test_replacing_days_leaves_the_other_days(spark):
     def rows(*days):
         return spark.createDataFrame([(dt.date(2026, 5, d), kind, True, 1, 1) for d, kind in days],
