@@ -131,6 +131,20 @@ def test_ledger_is_read_in_place(spark):
     assert "ShuffledHashJoin" in plan and "Bucketed: true" in plan
 
 
+@pytest.mark.parametrize("name", ["incremental_fact_merge"])
+def test_only_keys_are_compared_with_the_ledger(spark, data_dir, monkeypatch, name):
+    compared = []
+
+    def compare(batch, stored, without_stored=incremental.without_stored):
+        compared.append((batch.columns, batch.rdd.getNumPartitions()))
+        return without_stored(batch, stored)
+
+    monkeypatch.setattr(incremental, "without_stored", compare)
+    deliveries = {"batches": 1} if name.startswith("incremental") else {}
+    getattr(jobs, name)(spark, f"{data_dir}/sf0.001", **deliveries)
+    assert compared == [(["tap_key", "src_order", "tanggal"], incremental.LEDGER_BUCKETS)] * 2
+
+
 def test_rebuild_finds_its_days_without_dedup(spark, data_dir, monkeypatch):
     cleaned = []
     monkeypatch.setattr(jobs, "cleaned_feed", lambda s, d, f, clean=jobs.cleaned_feed: cleaned.append(f) or clean(s, d, f))
