@@ -131,7 +131,8 @@ def test_ledger_is_read_in_place(spark):
     assert "ShuffledHashJoin" in plan and "Bucketed: true" in plan
 
 
-@pytest.mark.parametrize("name", ["incremental_fact_merge", "stream_tap_ingest", "stream_report_card_type", "stream_report_fare", "stream_report_route"])
+@pytest.mark.parametrize("name", ["incremental_fact_merge", "stream_tap_ingest", "stream_report_card_type",
+                                  "stream_report_fare", "stream_report_route", "incremental_report_refresh"])
 def test_only_keys_are_compared_with_the_ledger(spark, data_dir, monkeypatch, name):
     compared = []
 
