@@ -6,6 +6,8 @@ import io
 import pytest
 
 from faretap import jobs
+from faretap.operators import cleaning
+from faretap.sources.tables import read_input
 
 
 def plan_text(df) -> str:
@@ -37,6 +39,20 @@ def test_dedup_is_an_aggregate_not_a_window(spark, data_dir):
     assert "partial_min" in text
 
 
+def exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_dedup_shuffles_each_record_once(spark, data_dir):
+    raw = read_input(spark, f"{data_dir}/sf0.001", "transaksi_halte")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large feeds
+        assert exchanges(cleaning.clean_feed(raw, "halte")) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_route_report_broadcasts_lookups_and_prunes_columns(spark, data_dir):
     text = plan_text(jobs.computed_report(spark, f"{data_dir}/sf0.001", "route"))
     assert "BroadcastHashJoin" in text
