@@ -146,6 +146,23 @@ def test_only_keys_are_compared_with_the_ledger(spark, data_dir, monkeypatch, na
     assert compared == [(["tap_key", "src_order", "tanggal"], incremental.LEDGER_BUCKETS)] * 2
 
 
+@pytest.mark.parametrize("name", ["stream_report_card_type"])
+def test_streamed_taps_take_one_shuffle_of_keys_and_little_room(spark, data_dir, monkeypatch, name):
+    shuffles = []
+
+    def compare(batch, stored, without_stored=incremental.without_stored):
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(plan.count("Exchange hashpartitioning(tap_key"))
+        return without_stored(batch, stored)
+
+    monkeypatch.setattr(incremental, "without_stored", compare)
+    w = Warehouse.fresh(spark, "t")
+    getattr(jobs, name)(spark, f"{data_dir}/sf0.001", warehouse=w)
+    assert shuffles == [1, 1]
+    files = spark.table(w.table(incremental.LEDGER_TABLE)).inputFiles() + w.facts("halte").inputFiles()
+    assert files and all(".zstd." in f for f in files)
+
+
 def test_rebuild_finds_its_days_without_dedup(spark, data_dir, monkeypatch):
     cleaned = []
     monkeypatch.setattr(jobs, "cleaned_feed", lambda s, d, f, clean=jobs.cleaned_feed: cleaned.append(f) or clean(s, d, f))
