@@ -146,7 +146,7 @@ def test_only_keys_are_compared_with_the_ledger(spark, data_dir, monkeypatch, na
     assert compared == [(["tap_key", "src_order", "tanggal"], incremental.LEDGER_BUCKETS)] * 2
 
 
-@pytest.mark.parametrize("name", ["stream_report_card_type", "stream_report_fare"])
+@pytest.mark.parametrize("name", ["stream_report_card_type", "stream_report_fare", "stream_report_route"])
 def test_streamed_taps_take_one_shuffle_of_keys_and_little_room(spark, data_dir, monkeypatch, name):
     shuffles = []
 
