@@ -7,6 +7,8 @@ import pytest
 
 from faretap import jobs
 from faretap.operators import cleaning
+from faretap.plans import daily
+from faretap.sinks.warehouse import stored
 from faretap.sources.tables import read_input
 
 
@@ -53,6 +55,18 @@ def test_dedup_shuffles_each_record_once(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_ordered_reports_shuffle_taps_once_and_their_counts_once(spark, data_dir, monkeypatch):
+    shuffles = []
+    monkeypatch.setattr(daily, "stored", lambda df, label: shuffles.append(exchanges(df)) or stored(df, label))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large feeds
+        jobs.order_reports(spark, f"{data_dir}/sf0.001")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert shuffles == [2, 2]
+
+
 def test_route_report_broadcasts_lookups_and_prunes_columns(spark, data_dir):
     text = plan_text(jobs.computed_report(spark, f"{data_dir}/sf0.001", "route"))
     assert "BroadcastHashJoin" in text
