@@ -4,6 +4,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from faretap.functions import is_customer, parse_service_day, parse_tap_time, standardize_body_number
 
@@ -42,6 +43,11 @@ def python_rule(v):
     return s
 
 
+def test_body_number_evaluates_each_step_at_most_twice(spark):
+    df = spark.createDataFrame([("KLG 45",)], "v string").select(standardize_body_number("v").alias("s"))
+    assert df._jdf.queryExecution().analyzed().toString().lower().count("upper(") in (1, 2)
+
+
 def test_body_number_vectors(spark):
     df = spark.createDataFrame([(a,) for a, _ in BODY_CASES], "v string")
     got = [r[0] for r in df.select(standardize_body_number("v")).collect()]

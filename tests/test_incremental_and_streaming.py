@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from faretap import jobs
 from faretap.operators.dedup import keep_first
@@ -163,6 +164,22 @@ def test_streamed_taps_take_one_shuffle_of_keys_and_little_room(spark, data_dir,
     assert files and all(".zstd." in f for f in files)
 
 
+def test_report_days_are_written_in_no_more_tasks_than_days(spark, monkeypatch):
+    kept = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *a: kept.append(df.rdd.getNumPartitions()) or persist(df, *a))
+    day = dt.date(2026, 5, 1)
+    rows = spark.createDataFrame([(day, "CityCard", True, 1, 1)], "tanggal date, card_type_var string, "
+                                 "gate_in_boo boolean, jumlah_pelanggan bigint, total_amount bigint")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        Warehouse.fresh(spark, "t").replace_report_days("card_type", rows, [day])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert kept == [1]
+
+
 def test_rebuild_finds_its_days_without_dedup(spark, data_dir, monkeypatch):
     cleaned = []
     monkeypatch.setattr(jobs, "cleaned_feed", lambda s, d, f, clean=jobs.cleaned_feed: cleaned.append(f) or clean(s, d, f))
