@@ -7,6 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from faretap import jobs
 from faretap.operators.dedup import keep_first
 from faretap.plans import incremental
+from faretap.schemas import LOOKUP_COLUMNS
 from faretap.sinks.warehouse import Warehouse
 from faretap.sources.tables import read_input
 from faretap.streaming import ingest
@@ -164,6 +165,23 @@ def test_streamed_taps_take_one_shuffle_of_keys_and_little_room(spark, data_dir,
     assert files and all(".zstd." in f for f in files)
 
 
+@pytest.mark.parametrize("name", ["stream_report_fare"])
+def test_streamed_repeats_are_sent_out_packed(spark, scratch, monkeypatch, name):
+    sent = []
+    monkeypatch.setattr(incremental, "checked_broadcast", lambda df: sent.append(df.count()) or F.broadcast(df))
+    for feed in ("halte", "bus"):
+        taps = [{"uuid": str(i // 2), "src_order": i} for i in range(-64, 576)]
+        feed_df(spark, feed, taps).write.parquet(f"{scratch}/transaksi_{feed}.parquet")
+    for lookup, columns in LOOKUP_COLUMNS.items():
+        spark.createDataFrame([], ", ".join(f"{c} string" for c in columns)).write.parquet(f"{scratch}/{lookup}.parquet")
+    w = Warehouse.fresh(spark, "t")
+    report = getattr(jobs, name)(spark, scratch, warehouse=w)
+    assert sent == [10, 10]  # 320 repeated records of each feed
+    assert report.agg(F.sum("jumlah_pelanggan")).first()[0] == 640
+    assert {r[2] % 2 for r in incremental.stored_keys(w).collect()} == {0}
+    assert w.facts("halte").count() == w.facts("bus").count() == 320
+
+
 def test_report_days_are_written_in_no_more_tasks_than_days(spark, monkeypatch):
     kept = []
     persist = DataFrame.persist
