@@ -165,7 +165,7 @@ def test_streamed_taps_take_one_shuffle_of_keys_and_little_room(spark, data_dir,
     assert files and all(".zstd." in f for f in files)
 
 
-@pytest.mark.parametrize("name", ["stream_report_fare"])
+@pytest.mark.parametrize("name", ["stream_report_fare", "stream_report_route"])
 def test_streamed_repeats_are_sent_out_packed(spark, scratch, monkeypatch, name):
     sent = []
     monkeypatch.setattr(incremental, "checked_broadcast", lambda df: sent.append(df.count()) or F.broadcast(df))
