@@ -182,6 +182,14 @@ def test_streamed_repeats_are_sent_out_packed(spark, scratch, monkeypatch, name)
     assert w.facts("halte").count() == w.facts("bus").count() == 320
 
 
+def test_streamed_records_are_not_kept_whole(spark, data_dir, monkeypatch):
+    kept = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *a: kept.append(df.columns) or persist(df, *a))
+    jobs.stream_report_route(spark, f"{data_dir}/sf0.001")
+    assert kept and not [columns for columns in kept if "card_number_var" in columns]
+
+
 def test_report_days_are_written_in_no_more_tasks_than_days(spark, monkeypatch):
     kept = []
     persist = DataFrame.persist
